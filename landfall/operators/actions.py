@@ -85,3 +85,39 @@ def id_events(landed: DataFrame, id_type: str, carry: list[str] | None = None) -
         (F.col("id_type") == id_type) & valid_id(F.col("item_id"))
     )
     return clicks.unionByName(listed.select(*carry, "kind", "item_id"))
+
+
+# --- reference SQL (DuckDB) over a view ``landed`` of landed rows -----------------------
+
+EXPLODE_ORDER_PAY_IDS_SQL = """
+WITH lists AS (
+  SELECT session_id, user_id, action_time_ms, dt, 'order' AS kind, 'category' AS id_type, order_category_ids AS ids
+  FROM landed WHERE order_category_ids IS NOT NULL
+  UNION ALL
+  SELECT session_id, user_id, action_time_ms, dt, 'order', 'product', order_product_ids FROM landed WHERE order_product_ids IS NOT NULL
+  UNION ALL
+  SELECT session_id, user_id, action_time_ms, dt, 'pay', 'category', pay_category_ids FROM landed WHERE pay_category_ids IS NOT NULL
+  UNION ALL
+  SELECT session_id, user_id, action_time_ms, dt, 'pay', 'product', pay_product_ids FROM landed WHERE pay_product_ids IS NOT NULL
+), items AS (
+  SELECT session_id, user_id, action_time_ms, dt, kind, id_type,
+         trim(unnest(string_split(ids, ','))) AS item,
+         unnest(generate_series(1, len(string_split(ids, ',')))) AS position
+  FROM lists
+)
+SELECT session_id, user_id, action_time_ms, dt, kind, id_type, CAST(item AS INTEGER) AS item_id,
+       CAST(position AS INTEGER) AS position
+FROM items
+WHERE regexp_full_match(item, '[+-]?[0-9]+') AND TRY_CAST(item AS INTEGER) IS NOT NULL
+"""
+
+# (kind, id_type, item_id) events: clicks plus listed order / pay ids, null and -1 dropped.
+ID_EVENTS_SQL = f"""
+SELECT 'click' AS kind, 'category' AS id_type, click_category_id AS item_id, user_id, session_id FROM landed
+WHERE click_category_id IS NOT NULL AND click_category_id <> -1
+UNION ALL
+SELECT 'click', 'product', click_product_id, user_id, session_id FROM landed
+WHERE click_product_id IS NOT NULL AND click_product_id <> -1
+UNION ALL
+SELECT kind, id_type, item_id, user_id, session_id FROM ({EXPLODE_ORDER_PAY_IDS_SQL}) WHERE item_id <> -1
+"""

@@ -132,3 +132,64 @@ def validate_messages(topic: DataFrame) -> DataFrame:
         "msg_value",
     )
 
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Plain SQL statements of what the decoding and landing compute, over a view
+# ``action_messages`` of the topic table. Numbers in JSON go through a double
+# and are truncated toward zero; dt / hr come from action_time truncated to
+# whole seconds, in UTC.
+
+_SQL_NUM = "CAST(trunc(CAST(json_extract_string(v, '$.{k}') AS DOUBLE)) AS {t})"
+
+DECODED_MESSAGES_SQL = (
+    "SELECT msg_partition, msg_offset, msg_ts, "
+    + _SQL_NUM.format(k="date", t="BIGINT") + " AS date, "
+    + _SQL_NUM.format(k="user_id", t="INTEGER") + " AS user_id, "
+    + "json_extract_string(v, '$.session_id') AS session_id, "
+    + _SQL_NUM.format(k="page_id", t="INTEGER") + " AS page_id, "
+    + _SQL_NUM.format(k="action_time", t="BIGINT") + " AS action_time, "
+    + "json_extract_string(v, '$.search_keyword') AS search_keyword, "
+    + _SQL_NUM.format(k="click_category_id", t="INTEGER") + " AS click_category_id, "
+    + _SQL_NUM.format(k="click_product_id", t="INTEGER") + " AS click_product_id, "
+    + "json_extract_string(v, '$.order_category_ids') AS order_category_ids, "
+    + "json_extract_string(v, '$.order_product_ids') AS order_product_ids, "
+    + "json_extract_string(v, '$.pay_category_ids') AS pay_category_ids, "
+    + "json_extract_string(v, '$.pay_product_ids') AS pay_product_ids, "
+    + _SQL_NUM.format(k="city_id", t="INTEGER") + " AS city_id "
+    + "FROM (SELECT msg_partition, msg_offset, msg_ts, decode(msg_value) AS v FROM action_messages "
+    + "WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0)"
+)
+
+_SQL_SECONDS = "make_timestamp(CAST(trunc(action_time / 1000.0) AS BIGINT) * 1000000)"
+
+LANDED_ROWS_SQL = (
+    "SELECT user_id, session_id, page_id, action_time AS action_time_ms, search_keyword, "
+    "click_category_id, click_product_id, order_category_ids, order_product_ids, "
+    "pay_category_ids, pay_product_ids, city_id, "
+    f"strftime({_SQL_SECONDS}, '%Y-%m-%d') AS dt, strftime({_SQL_SECONDS}, '%H') AS hr "
+    f"FROM ({DECODED_MESSAGES_SQL})"
+)
+
+DECODE_ACTION_JSON_SQL = (
+    "SELECT msg_partition, msg_offset, date, user_id, session_id, page_id, action_time, search_keyword, "
+    "click_category_id, click_product_id, order_category_ids, order_product_ids, pay_category_ids, "
+    f"pay_product_ids, city_id FROM ({DECODED_MESSAGES_SQL})"
+)
+
+PROJECT_LANDING_COLUMNS_SQL = (
+    "SELECT msg_partition, msg_offset, user_id, session_id, page_id, action_time AS action_time_ms, "
+    "search_keyword, click_category_id, click_product_id, order_category_ids, order_product_ids, "
+    f"pay_category_ids, pay_product_ids, city_id FROM ({DECODED_MESSAGES_SQL})"
+)
+
+DERIVE_DT_HR_SQL = (
+    f"SELECT msg_partition, msg_offset, strftime({_SQL_SECONDS}, '%Y-%m-%d') AS dt, "
+    f"strftime({_SQL_SECONDS}, '%H') AS hr FROM ({DECODED_MESSAGES_SQL})"
+)
+
+EPOCH_MILLIS_TO_TIME_SQL = (
+    "SELECT msg_partition, msg_offset, "
+    "to_timestamp(CAST(trunc(action_time / 1000.0) AS BIGINT)) AS event_time "
+    f"FROM ({DECODED_MESSAGES_SQL})"
+)

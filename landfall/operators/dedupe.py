@@ -15,3 +15,12 @@ def dedupe_landed_actions(landed: DataFrame) -> DataFrame:
     value repeated very often never reaches one task in full.
     """
     return landed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# Reference SQL (DuckDB) over a view ``landed`` of landed rows.
+DEDUPE_LANDED_ACTIONS_SQL = """
+SELECT user_id, session_id, page_id, action_time_ms, search_keyword, click_category_id, click_product_id,
+       order_category_ids, order_product_ids, pay_category_ids, pay_product_ids, city_id, dt, hr,
+       count(*) AS copies
+FROM landed GROUP BY ALL
+"""

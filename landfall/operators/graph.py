@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,29 +65,90 @@ def product_co_click_pairs(landed: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+# Largest edge list solved inside one task; larger graphs iterate in Spark.
+SMALL_GRAPH_EDGES = 2_000_000
+
+
+def _pagerank_arrays(src, dst, weight, damping: float, tol: float, max_iter: int):
+    import numpy as np
+
+    nodes, idx = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    n = len(nodes)
+    s_idx, d_idx = idx[: len(src)], idx[len(src) :]
+    out = np.bincount(s_idx, weights=weight, minlength=n)
+    p = weight / out[s_idx]
+    dangling = out == 0
+    rank = np.full(n, 1.0 / n)
+    for _ in range(max_iter):
+        contrib = np.bincount(d_idx, weights=rank[s_idx] * p, minlength=n)
+        new = (1.0 - damping) / n + damping * (contrib + rank[dangling].sum() / n)
+        delta = np.abs(new - rank).max()
+        rank = new
+        if delta <= tol:
+            break
+    return nodes, rank
+
+
+def _pagerank_small(edges: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
+    import pandas as pd
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes, rank = _pagerank_arrays(
+            pdf["src"].to_numpy(), pdf["dst"].to_numpy(), pdf["weight"].to_numpy(dtype="float64"),
+            damping, tol, max_iter,
+        )
+        return pd.DataFrame({"page_id": nodes.astype("int32"), "rank": rank})
+
+    return (
+        edges.select(F.lit(0).alias("_g"), "src", "dst", "weight")
+        .groupBy("_g")
+        .applyInPandas(solve, schema="page_id int, rank double")
+    )
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 10_000,
-    checkpoint_every: int = 20,
+    small_graph_edges: int = SMALL_GRAPH_EDGES,
 ) -> DataFrame:
     """PageRank of a weighted directed graph (src, dst, weight).
 
     Each node passes its rank to its successors in proportion to edge weight;
     nodes without outgoing edges spread theirs evenly over all nodes; the
-    teleport is uniform. Iterates in Spark until no rank moves by more than
-    ``tol``. Each round is one join and one aggregation over the edges; the
-    only value brought to the driver per round is a pair of scalars (the
-    largest change and the rank mass of dangling nodes). Lineage is cut with
-    ``checkpoint()`` every ``checkpoint_every`` rounds.
+    teleport is uniform. Iterates until no rank moves by more than ``tol``.
+
+    The edge list is already aggregated per (src, dst). When it is checked to
+    hold at most ``small_graph_edges`` edges, the power iteration runs inside
+    one task on those edges; otherwise every round is a distributed join and
+    aggregation (see :func:`pagerank_distributed`).
+    """
+    from landfall.settings import row_count_at_most
+
+    if row_count_at_most(edges, small_graph_edges):
+        return _pagerank_small(edges, damping, tol, max_iter)
+    return pagerank_distributed(edges, damping, tol, max_iter)
+
+
+def pagerank_distributed(
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 10_000
+) -> DataFrame:
+    """PageRank with every round in Spark: one join and one aggregation over the edges.
+
+    The only values brought to the driver per round are two scalars (the
+    largest change and the rank mass of dangling nodes); each round's ranks are
+    checkpointed to the shared folder, which cuts the lineage.
     """
+    from landfall.settings import shared_dir
+
+    shared_dir(edges.sparkSession)
     spark = edges.sparkSession
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))
         .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
@@ -97,7 +157,7 @@ def pagerank(
     trans = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     dangling_flag = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
         "node", F.lit(True).alias("dangling")
@@ -105,11 +165,11 @@ def pagerank(
     ranks = (
         nodes.join(dangling_flag, "node", "left")
         .select("node", F.coalesce("dangling", F.lit(False)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for i in range(max_iter):
+    for _ in range(max_iter):
         contrib = (
             ranks.select(F.col("node").alias("src"), "rank")
             .join(trans, "src")
@@ -117,24 +177,16 @@ def pagerank(
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         spread = damping * dangling_mass / n
-        new = (
-            ranks.join(contrib, "node", "left")
-            .select(
-                "node",
-                "dangling",
-                (F.lit(base + spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
-        )
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        new = ranks.join(contrib, "node", "left").select(
+            "node",
+            "dangling",
+            (F.lit(base + spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old"),
+        ).checkpoint(eager=True)
         stats = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"),
         ).first()
-        ranks.unpersist()
         ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] <= tol:
@@ -145,3 +197,15 @@ def pagerank(
 def page_transition_pagerank(landed: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of pages over the weighted graph of page-to-page jumps within sessions."""
     return pagerank(page_jump_edges(landed), damping=damping, tol=tol)
+
+
+# Reference SQL (DuckDB) over a view ``landed`` of landed rows.
+PRODUCT_CO_CLICK_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT session_id, click_product_id AS p FROM landed
+           WHERE session_id IS NOT NULL AND click_product_id <> -1),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS sessions
+          FROM s a JOIN s b ON a.session_id = b.session_id AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, sessions, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY sessions DESC, product_a, product_b) AS rank FROM pairs
+) WHERE rank <= 100
+"""

@@ -145,3 +145,74 @@ def orphan_lookup_ids(landed: DataFrame, cities: DataFrame, products: DataFrame)
     missing_city = city_refs.join(known_city, "id", "left_anti").select(F.lit("city").alias("id_type"), "id", "rows")
     missing_prod = prod_refs.join(known_prod, "id", "left_anti").select(F.lit("product").alias("id_type"), "id", "rows")
     return missing_city.unionByName(missing_prod)
+
+
+# --- reference SQL (DuckDB) over views ``landed``, ``city_info`` and ``product_info`` ----
+
+ENRICH_ACTIONS_WITH_LOOKUPS_SQL = """
+SELECT l.*, c.city_name, c.area, p.product_name, p.seller_type
+FROM landed l LEFT JOIN city_info c ON l.city_id = c.city_id
+LEFT JOIN product_info p ON l.click_product_id = p.product_id
+"""
+
+CITY_ACTION_COUNTS_SQL = """
+SELECT CAST(c.city_id AS INTEGER) AS city_id, c.city_name, c.area,
+       count(l.city_id) AS actions,
+       count(*) FILTER (WHERE l.search_keyword IS NOT NULL) AS searches,
+       count(*) FILTER (WHERE l.click_category_id IS NOT NULL AND l.click_category_id <> -1) AS clicks,
+       count(*) FILTER (WHERE l.order_category_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE l.pay_category_ids IS NOT NULL) AS pays
+FROM city_info c LEFT JOIN landed l ON l.city_id = c.city_id
+GROUP BY 1, 2, 3
+"""
+
+SELLER_TYPE_CLICK_SHARE_SQL = """
+WITH clicks AS (SELECT p.seller_type, p.product_id, count(l.click_product_id) AS n
+                FROM product_info p LEFT JOIN landed l ON l.click_product_id = p.product_id GROUP BY 1, 2)
+SELECT seller_type, sum(n) AS clicks, count(*) FILTER (WHERE n > 0) AS products,
+       CASE WHEN sum(sum(n)) OVER () > 0 THEN sum(n) / sum(sum(n)) OVER () ELSE 0.0 END AS share
+FROM clicks GROUP BY seller_type
+"""
+
+ORPHAN_LOOKUP_IDS_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM landed),
+items AS (
+  SELECT rid, trim(unnest(string_split(order_product_ids, ','))) AS item FROM r WHERE order_product_ids IS NOT NULL
+  UNION ALL
+  SELECT rid, trim(unnest(string_split(pay_product_ids, ','))) FROM r WHERE pay_product_ids IS NOT NULL
+),
+prod AS (
+  SELECT rid, click_product_id AS id FROM r
+  UNION
+  SELECT rid, TRY_CAST(item AS INTEGER) FROM items WHERE regexp_full_match(item, '[+-]?[0-9]+')
+)
+SELECT 'city' AS id_type, city_id AS id, count(*) AS rows FROM landed
+WHERE city_id <> -1 AND city_id NOT IN (SELECT city_id FROM city_info) GROUP BY city_id
+UNION ALL
+SELECT 'product', id, count(*) FROM prod
+WHERE id IS NOT NULL AND id <> -1 AND id NOT IN (SELECT product_id FROM product_info) GROUP BY id
+"""
+
+AREA_TOP_CLICKED_PRODUCTS_SQL = """
+WITH k AS (
+  SELECT c.area, c.city_id, c.city_name, p.product_id, p.product_name, count(*) AS n
+  FROM landed l JOIN city_info c ON l.city_id = c.city_id JOIN product_info p ON l.click_product_id = p.product_id
+  WHERE l.click_product_id <> -1 GROUP BY 1, 2, 3, 4, 5),
+prod AS (SELECT area, product_id, product_name, sum(n) AS clicks,
+                row_number() OVER (PARTITION BY area ORDER BY sum(n) DESC, product_id) AS rank
+         FROM k GROUP BY 1, 2, 3),
+top AS (SELECT * FROM prod WHERE rank <= 3),
+ranked AS (SELECT k.*, t.clicks, row_number() OVER (PARTITION BY k.area, k.product_id ORDER BY n DESC, city_id) AS cr
+           FROM k JOIN top t USING (area, product_id)),
+parts AS (SELECT area, product_id, least(cr, 3) AS slot, CASE WHEN cr <= 2 THEN city_name ELSE 'others' END AS label,
+                 sum(n) AS part, any_value(clicks) AS clicks
+          FROM ranked GROUP BY 1, 2, 3, 4),
+texts AS (SELECT area, product_id, slot,
+                 label || ' ' || CAST((part * 2000 + clicks) // (clicks * 2) // 10 AS VARCHAR) || '.'
+                 || CAST((part * 2000 + clicks) // (clicks * 2) % 10 AS VARCHAR) || '%' AS text
+          FROM parts)
+SELECT t.area, CAST(t.rank AS INTEGER) AS rank, CAST(t.product_id AS INTEGER) AS product_id, t.product_name, t.clicks,
+       string_agg(x.text, ', ' ORDER BY x.slot) AS city_remark
+FROM top t JOIN texts x USING (area, product_id)
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.actions import id_events, valid_id
+from landfall.operators.actions import ID_EVENTS_SQL, id_events, valid_id
 from landfall.schemas import MISSING_INT
 
 
@@ -121,3 +121,66 @@ def keyword_heavy_hitters(landed: DataFrame, threshold: float = 0.01) -> DataFra
     )
     total = searches.count()
     return counts.filter(F.col("approx_searches") >= F.lit(threshold * total))
+
+
+# --- reference SQL (DuckDB) over a view ``landed`` of landed rows -----------------------
+
+_CATEGORY_COUNTS_SQL = f"""
+SELECT item_id AS category_id,
+       count(*) FILTER (WHERE kind = 'click') AS click_count,
+       count(*) FILTER (WHERE kind = 'order') AS order_count,
+       count(*) FILTER (WHERE kind = 'pay') AS pay_count
+FROM ({ID_EVENTS_SQL}) WHERE id_type = 'category' GROUP BY item_id
+"""
+
+TOP_HOT_CATEGORIES_SQL = f"""
+SELECT category_id, CAST(rank AS INTEGER) AS rank, click_count, order_count, pay_count FROM (
+  SELECT *, row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rank
+  FROM ({_CATEGORY_COUNTS_SQL})
+) WHERE rank <= 10
+"""
+
+TOP_SESSIONS_PER_HOT_CATEGORY_SQL = f"""
+WITH hot AS (SELECT category_id FROM ({TOP_HOT_CATEGORIES_SQL})),
+clicks AS (
+  SELECT click_category_id AS category_id, session_id, count(*) AS clicks FROM landed
+  WHERE session_id IS NOT NULL AND click_category_id IN (SELECT category_id FROM hot)
+  GROUP BY 1, 2
+)
+SELECT category_id, CAST(rank AS INTEGER) AS rank, session_id, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, session_id) AS rank FROM clicks
+) WHERE rank <= 10
+"""
+
+SEARCH_KEYWORD_TOP_SQL = """
+SELECT dt, CAST(rank AS INTEGER) AS rank, keyword, searches FROM (
+  SELECT dt, keyword, searches, row_number() OVER (PARTITION BY dt ORDER BY searches DESC, keyword) AS rank
+  FROM (SELECT dt, search_keyword AS keyword, count(*) AS searches FROM landed
+        WHERE search_keyword IS NOT NULL AND dt IS NOT NULL GROUP BY 1, 2)
+) WHERE rank <= 10
+"""
+
+PRODUCT_CLICK_TO_PAY_RATE_SQL = f"""
+SELECT item_id AS product_id,
+       count(*) FILTER (WHERE kind = 'click') AS clicks,
+       count(*) FILTER (WHERE kind = 'order') AS orders,
+       count(*) FILTER (WHERE kind = 'pay') AS pays,
+       CASE WHEN count(*) FILTER (WHERE kind = 'click') > 0
+            THEN count(*) FILTER (WHERE kind = 'pay') / count(*) FILTER (WHERE kind = 'click') END AS pay_per_click
+FROM ({ID_EVENTS_SQL}) WHERE id_type = 'product' GROUP BY item_id
+"""
+
+CATEGORY_FUNNEL_SQL = f"""
+SELECT item_id AS category_id,
+       count(DISTINCT user_id) FILTER (WHERE kind = 'click') AS click_users,
+       count(DISTINCT user_id) FILTER (WHERE kind = 'order') AS order_users,
+       count(DISTINCT user_id) FILTER (WHERE kind = 'pay') AS pay_users
+FROM ({ID_EVENTS_SQL}) WHERE id_type = 'category' AND user_id IS NOT NULL AND user_id <> -1
+GROUP BY item_id
+"""
+
+APPROX_KEYWORD_HEAVY_HITTERS_SQL = """
+SELECT search_keyword AS keyword, count(*) AS approx_searches FROM landed
+WHERE search_keyword IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM landed WHERE search_keyword IS NOT NULL)
+"""

@@ -121,3 +121,55 @@ def landed_partition_stats(landed: DataFrame) -> DataFrame:
         F.min("action_time_ms").alias("min_action_ms"),
         F.max("action_time_ms").alias("max_action_ms"),
     )
+
+
+# --- reference SQL (DuckDB) over a view ``landed`` of landed rows -----------------------
+
+SESSION_SUMMARY_SQL = """
+SELECT session_id, count(*) AS actions,
+       count(DISTINCT user_id) FILTER (WHERE user_id <> -1) AS users,
+       min(action_time_ms) FILTER (WHERE action_time_ms >= 0) AS first_ms,
+       max(action_time_ms) FILTER (WHERE action_time_ms >= 0) AS last_ms,
+       max(action_time_ms) FILTER (WHERE action_time_ms >= 0)
+         - min(action_time_ms) FILTER (WHERE action_time_ms >= 0) AS duration_ms,
+       count(DISTINCT page_id) FILTER (WHERE page_id <> -1) AS pages,
+       count(*) FILTER (WHERE search_keyword IS NOT NULL) AS searches,
+       count(*) FILTER (WHERE click_category_id IS NOT NULL AND click_category_id <> -1) AS clicks,
+       count(*) FILTER (WHERE order_category_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE pay_category_ids IS NOT NULL) AS pays
+FROM landed WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+_STEPS_SQL = """
+SELECT session_id, page_id,
+       lead(page_id, 1) OVER w AS next1, lead(page_id, 2) OVER w AS next2,
+       lead(session_id, 1) OVER w AS s1, lead(session_id, 2) OVER w AS s2
+FROM landed WHERE session_id IS NOT NULL AND action_time_ms IS NOT NULL
+WINDOW w AS (PARTITION BY session_id ORDER BY action_time_ms, page_id)
+"""
+
+PAGE_JUMP_CONVERSION_RATE_SQL = f"""
+WITH flow(from_page, to_page) AS (VALUES (1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7)),
+visits AS (SELECT page_id AS from_page, count(*) AS visits FROM landed
+           WHERE session_id IS NOT NULL AND action_time_ms IS NOT NULL GROUP BY 1),
+jumps AS (SELECT page_id AS from_page, next1 AS to_page, count(*) AS jumps FROM ({_STEPS_SQL})
+          WHERE s1 IS NOT NULL GROUP BY 1, 2)
+SELECT f.from_page, f.to_page, coalesce(v.visits, 0) AS visits, coalesce(j.jumps, 0) AS jumps,
+       CASE WHEN coalesce(v.visits, 0) > 0 THEN coalesce(j.jumps, 0) / v.visits END AS rate
+FROM flow f LEFT JOIN visits v USING (from_page) LEFT JOIN jumps j USING (from_page, to_page)
+"""
+
+TOP_PAGE_PATHS_SQL = f"""
+SELECT page1, page2, page3, paths, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY paths DESC, page1, page2, page3) AS rank FROM (
+    SELECT page_id AS page1, next1 AS page2, next2 AS page3, count(*) AS paths FROM ({_STEPS_SQL})
+    WHERE s2 IS NOT NULL GROUP BY 1, 2, 3)
+) WHERE rank <= 20
+"""
+
+LANDED_PARTITION_STATS_SQL = """
+SELECT dt, hr, count(*) AS rows, count(DISTINCT user_id) FILTER (WHERE user_id <> -1) AS users,
+       count(DISTINCT session_id) AS sessions, min(action_time_ms) AS min_action_ms,
+       max(action_time_ms) AS max_action_ms
+FROM landed GROUP BY dt, hr
+"""

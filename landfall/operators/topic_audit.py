@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.messages import decoded_columns, is_tombstone
 from landfall.functions.times import partition_dt, partition_hr
-from landfall.operators.decode import without_tombstones
+from landfall.operators.decode import DECODED_MESSAGES_SQL, LANDED_ROWS_SQL, without_tombstones
 
 
 def topic_partition_offsets(topic: DataFrame) -> DataFrame:
@@ -97,3 +97,37 @@ def reconcile_topic_and_landed(topic: DataFrame, landed_table: DataFrame) -> Dat
         got.alias("landed"),
         (got - exp).alias("difference"),
     )
+
+
+# --- reference SQL (DuckDB) over a view ``action_messages`` of the topic ------------------
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT msg_partition, count(*) AS messages, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
+       min(msg_ts) AS first_ts, max(msg_ts) AS last_ts,
+       count(*) FILTER (WHERE msg_value IS NULL OR octet_length(msg_value) = 0) AS tombstones
+FROM action_messages GROUP BY msg_partition
+"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = f"""
+WITH g AS (
+  SELECT msg_value, count(*) AS copies, arg_min(msg_partition, (msg_ts, msg_partition, msg_offset)) AS first_partition,
+         arg_min(msg_offset, (msg_ts, msg_partition, msg_offset)) AS first_offset, min(msg_ts) AS first_ts,
+         max(msg_ts) AS last_ts
+  FROM action_messages WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0
+  GROUP BY msg_value HAVING count(*) >= 2)
+SELECT g.first_partition, g.first_offset, g.first_ts, g.last_ts, g.copies, d.session_id, d.action_time
+FROM g JOIN ({DECODED_MESSAGES_SQL}) d ON d.msg_partition = g.first_partition AND d.msg_offset = g.first_offset
+"""
+
+EVENT_LATENESS_BY_HOUR_SQL = f"""
+WITH d AS (SELECT *, epoch_ms(msg_ts) - action_time AS lateness_ms,
+                  make_timestamp(CAST(trunc(action_time / 1000.0) AS BIGINT) * 1000000) AS t
+           FROM ({DECODED_MESSAGES_SQL}) WHERE action_time IS NOT NULL)
+SELECT strftime(t, '%Y-%m-%d') AS dt, strftime(t, '%H') AS hr, count(*) AS rows,
+       count(*) FILTER (WHERE lateness_ms > 3600000) AS late_rows, max(lateness_ms) AS max_lateness_ms,
+       max(msg_ts) AS last_arrival
+FROM d GROUP BY 1, 2
+"""
+
+EXPECTED_ROWS_PER_HOUR_SQL = f"SELECT dt, hr, count(*) AS expected FROM ({LANDED_ROWS_SQL}) GROUP BY dt, hr"

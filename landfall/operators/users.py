@@ -92,3 +92,40 @@ def user_action_profile(landed: DataFrame) -> DataFrame:
         "last_ms",
         (-F.col("best.neg")).cast("int").alias("top_city_id"),
     )
+
+
+# --- reference SQL (DuckDB) over a view ``landed`` of landed rows -----------------------
+
+_ACTIVE_SQL = "SELECT * FROM landed WHERE dt IS NOT NULL AND action_time_ms >= 0 AND user_id <> -1"
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT dt, count(*) AS users, sum(n) AS actions, max(n) AS top_user_actions
+FROM (SELECT dt, user_id, count(*) AS n FROM ({_ACTIVE_SQL}) GROUP BY 1, 2) GROUP BY dt
+"""
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH days AS (SELECT DISTINCT user_id, CAST(dt AS DATE) AS day FROM ({_ACTIVE_SQL})),
+cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY 1),
+sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM cohorts GROUP BY 1),
+grid AS (SELECT cohort_day, cohort_users, CAST(o AS INTEGER) AS day_offset FROM sizes, range(0, 8) t(o)),
+hits AS (SELECT c.cohort_day, CAST(d.day - c.cohort_day AS INTEGER) AS day_offset, count(*) AS users
+         FROM days d JOIN cohorts c USING (user_id) GROUP BY 1, 2)
+SELECT strftime(g.cohort_day, '%Y-%m-%d') AS cohort_dt, g.day_offset, g.cohort_users,
+       coalesce(h.users, 0) AS users, coalesce(h.users, 0) / g.cohort_users AS retention
+FROM grid g LEFT JOIN hits h USING (cohort_day, day_offset)
+"""
+
+USER_ACTION_PROFILE_SQL = """
+WITH u AS (SELECT * FROM landed WHERE user_id <> -1),
+base AS (
+  SELECT user_id, count(*) AS actions, count(DISTINCT session_id) AS sessions,
+         count(DISTINCT dt) FILTER (WHERE action_time_ms >= 0) AS active_days,
+         min(action_time_ms) FILTER (WHERE action_time_ms >= 0) AS first_ms,
+         max(action_time_ms) FILTER (WHERE action_time_ms >= 0) AS last_ms
+  FROM u GROUP BY user_id),
+cities AS (
+  SELECT user_id, city_id, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, city_id) AS r
+  FROM u WHERE city_id <> -1 GROUP BY user_id, city_id)
+SELECT b.user_id, b.actions, b.sessions, b.active_days, b.first_ms, b.last_ms, c.city_id AS top_city_id
+FROM base b LEFT JOIN cities c ON b.user_id = c.user_id AND c.r = 1
+"""

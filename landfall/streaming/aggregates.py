@@ -164,3 +164,34 @@ def dedupe_and_land(
     )
     q.awaitTermination()
     return landing.read_landed(spark, out)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------
+
+# Over a view ``landed`` of landed rows: counts per hour.
+HOURLY_ACTION_COUNTS_SQL = """
+SELECT dt, hr, count(*) AS actions,
+       count(*) FILTER (WHERE search_keyword IS NOT NULL) AS searches,
+       count(*) FILTER (WHERE click_category_id IS NOT NULL AND click_category_id <> -1) AS clicks,
+       count(*) FILTER (WHERE order_category_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE pay_category_ids IS NOT NULL) AS pays
+FROM landed WHERE dt IS NOT NULL GROUP BY dt, hr
+"""
+
+# Over a view ``landed``: gaps-and-islands sessions per user.
+USER_SESSION_WINDOWS_SQL = """
+WITH e AS (SELECT user_id, action_time_ms AS t FROM landed
+           WHERE action_time_ms IS NOT NULL AND action_time_ms >= 0 AND user_id <> -1),
+f AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t) <= 1800000 THEN 0 ELSE 1 END AS s FROM e),
+g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT user_id, min(t) AS start_ms, max(t) AS end_ms, count(*) AS actions FROM g GROUP BY user_id, sid
+"""
+
+# Over a view ``action_messages``: messages kept when no identical value was sent
+# at most ten minutes before (ties by partition and offset).
+DEDUPED_MESSAGES_SQL = """
+SELECT * EXCLUDE (prev_ms) FROM (
+  SELECT *, lag(epoch_ms(msg_ts)) OVER (PARTITION BY msg_value ORDER BY msg_ts, msg_partition, msg_offset) AS prev_ms
+  FROM action_messages WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0
+) WHERE prev_ms IS NULL OR epoch_ms(msg_ts) - prev_ms > 600000
+"""
