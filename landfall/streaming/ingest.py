@@ -23,7 +23,6 @@ from landfall.sinks.landing import (
     BYTES_PER_ROW,
     TARGET_FILE_BYTES,
     mark_partition_values,
-    partition_of_path,
     rows_per_file,
 )
 
@@ -78,10 +77,11 @@ def start_markers(spark: SparkSession, settings: IngestSettings, available_now:
     output = settings.output
 
     def mark(batch: DataFrame, batch_id: int) -> None:
-        # The batch's committed files name their partitions in their paths, so
-        # no data is read: only the file list of the batch.
-        parts = {partition_of_path(p) for p in batch.inputFiles()}
-        mark_partition_values(batch.sparkSession, output, sorted(parts, key=str))
+        # Only the partition columns are selected, so no data column is read;
+        # one row per touched partition comes back (bounded by the hours a
+        # batch covers).
+        parts = [(r["dt"], r["hr"]) for r in batch.distinct().collect()]
+        mark_partition_values(batch.sparkSession, output, parts)
 
     writer = committed.writeStream.foreachBatch(mark).option(
         "checkpointLocation", f"{settings.checkpoint.rstrip('/')}/markers"
