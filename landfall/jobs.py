@@ -351,7 +351,9 @@ def merge_session_summary_incremental(spark: SparkSession, folder: str) -> DataF
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     # The table file itself is the only file of this topic folder.
-    return topic_src.read_topic_files_stream(spark, tables.table_path(folder, "action_messages") + "*")
+    return topic_src.read_topic_files_stream(
+        spark, tables.table_path(folder, "action_messages") + "*", fan_out=spark.sparkContext.defaultParallelism
+    )
 
 
 def ingest_actions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ back with ``dt`` and ``hr`` kept as strings.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 from urllib.parse import unquote
@@ -83,30 +84,40 @@ def partition_dirs(spark: SparkSession, root: str) -> list[fsx.FileInfo]:
     return [d for d in fsx.glob(spark, f"{root.rstrip('/')}/dt=*/hr=*") if d.is_dir]
 
 
-def mark_partitions(spark: SparkSession, root: str, since_ms: int | None = None) -> list[str]:
+def written_partitions(spark: SparkSession, root: str, since_ms: int | None = None) -> list[tuple[str | None, str | None]]:
+    """(dt, hr) of partitions holding data files (modified at or after ``since_ms``).
+
+    One Spark query over the files' metadata: only partition values and file
+    times are read, and the result has one row per partition.
+    """
+    files = read_landed(spark, root).select("dt", "hr", F.col("_metadata.file_modification_time").alias("m"))
+    if since_ms is not None:
+        files = files.filter(F.col("m") >= F.timestamp_millis(F.lit(since_ms)))
+    return [(r["dt"], r["hr"]) for r in files.select("dt", "hr").distinct().collect()]
+
+
+def mark_partitions(spark: SparkSession, root: str, since_ms: int | None = None) -> list[tuple[str | None, str | None]]:
     """Write ``_SUCCESS`` into every partition folder holding data files.
 
     With ``since_ms``, only folders with a data file modified at or after that
-    time are (re)marked. Returns the marked folders.
+    time are (re)marked. Returns the marked (dt, hr) values.
     """
-    marked = []
-    for d in partition_dirs(spark, root):
-        files = [f for f in fsx.list_dir(spark, d.path) if fsx.is_data_file(f)]
-        if not files:
-            continue
-        if since_ms is not None and max(f.mtime for f in files) < since_ms:
-            continue
-        fsx.touch(spark, f"{d.path}/{MARKER}")
-        marked.append(d.path)
-    return marked
+    parts = written_partitions(spark, root, since_ms)
+    mark_partition_values(spark, root, parts)
+    return parts
 
 
 def mark_partition_values(spark: SparkSession, root: str, partitions: list[tuple[str | None, str | None]]) -> None:
-    """Write ``_SUCCESS`` into the folders of the given (dt, hr) values."""
-    for dt, hr in partitions:
-        folder = f"{root.rstrip('/')}/dt={dt or NULL_PARTITION}/hr={hr or NULL_PARTITION}"
-        if fsx.exists(spark, folder):
-            fsx.touch(spark, f"{folder}/{MARKER}")
+    """Write ``_SUCCESS`` into the folders of the given (dt, hr) values.
+
+    Marker files are created from a small thread pool: each is one metadata
+    call to the file system, and they are independent of each other.
+    """
+    folders = [
+        f"{root.rstrip('/')}/dt={dt or NULL_PARTITION}/hr={hr or NULL_PARTITION}" for dt, hr in partitions
+    ]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda folder: fsx.touch(spark, f"{folder}/{MARKER}"), folders))
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:

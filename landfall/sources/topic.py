@@ -46,16 +46,20 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, *
     )
 
 
-def read_topic_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_files_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, fan_out: int | None = None
+) -> DataFrame:
     """Stream the Parquet files of a topic folder as they arrive (offline transport).
 
     The file source records processed files in the query checkpoint, so a
-    restart resumes after the last committed batch.
+    restart resumes after the last committed batch. ``fan_out`` spreads each
+    micro-batch over that many tasks, for topics stored in few large files.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(fan_out) if fan_out else stream
 
 
 def with_offsets_from(topic: DataFrame, start_offsets: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.decode import landed_rows
@@ -34,6 +35,8 @@ class IngestSettings:
     ``output`` and ``checkpoint`` must be durable, shared folders (or object
     store paths). ``trigger_seconds`` is the commit interval; every trigger
     closes its files, so no file holds rows of triggers further apart.
+    ``hot_hour_salts`` > 1 spreads each hour of a micro-batch over that many
+    writer tasks, for streams where one hour carries a large share of a trigger.
     """
 
     output: str
@@ -42,6 +45,7 @@ class IngestSettings:
     trigger_seconds: int = 60
     target_file_bytes: int = TARGET_FILE_BYTES
     bytes_per_row: int = BYTES_PER_ROW
+    hot_hour_salts: int = 1
     query_name: str | None = None
 
 
@@ -58,6 +62,11 @@ def start_ingest(topic_stream: DataFrame, settings: IngestSettings, available_no
     own event time, adding files to old partitions.
     """
     landed = landed_rows(topic_stream, settings.tz).select(*LANDED_COLUMNS)
+    # One writer task per (dt, hr) and salt: each trigger adds one file per
+    # touched partition (``hot_hour_salts`` files when a busy hour is spread
+    # over several tasks).
+    salt = F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(settings.hot_hour_salts))
+    landed = landed.repartition("dt", "hr", salt) if settings.hot_hour_salts > 1 else landed.repartition("dt", "hr")
     writer = (
         landed.writeStream.format("parquet")
         .outputMode("append")
