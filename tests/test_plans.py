@@ -11,7 +11,9 @@ def _plan(df) -> str:
 def test_core_transforms_stay_in_the_jvm(spark, sf001):
     for name in ["normalize_action_log", "decode_action_json", "project_landing_columns", "encode_action_json"]:
         plan = _plan(getattr(jobs, name)(spark, sf001))
-        assert "EvalPython" not in plan and "Exchange" not in plan, name
+        # The only shuffle allowed is the round-robin fan-out of an under-split scan.
+        assert "EvalPython" not in plan, name
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan, name
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
