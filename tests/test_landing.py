@@ -41,14 +41,14 @@ def test_replace_day_twice_and_compaction_keep_rows(spark, sf001):
     rows = jobs.landed(spark, sf001)
     root = new_work_path(spark, "t-replace")
     landing.write_landed(rows, root, target_file_bytes=2048, bytes_per_row=128)
-    before = sorted(landing.read_landed(spark, root).collect())
+    before = sorted(landing.read_landed(spark, root).collect(), key=repr)
     day = rows.filter("dt is not null").agg(F.max("dt")).first()[0]
     landing.replace_day(spark, rows, root, day)
     landing.replace_day(spark, rows, root, day)
-    assert sorted(landing.read_landed(spark, root).collect()) == before
+    assert sorted(landing.read_landed(spark, root).collect(), key=repr) == before
     assert landing.compact_partitions(spark, root)
     assert landing.compact_partitions(spark, root) == []
-    assert sorted(landing.read_landed(spark, root).collect()) == before
+    assert sorted(landing.read_landed(spark, root).collect(), key=repr) == before
     assert all(m.marked for m in landing.partition_markers(spark, root).collect())
 
 

@@ -17,10 +17,10 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
     shutil.copy(tables.table_path(sf001, "action_messages"), os.path.join(topic_dir, "part-0.parquet"))
     settings = ingest.IngestSettings(output=new_work_path(spark, "t-out"), checkpoint=new_work_path(spark, "t-ck"))
     ingest.ingest_available(spark, read_topic_files_stream(spark, topic_dir), settings)
-    first = sorted(landing.read_landed(spark, settings.output).collect())
-    assert first == sorted(jobs.landed(spark, sf001).collect())
+    first = sorted(landing.read_landed(spark, settings.output).collect(), key=repr)
+    assert first == sorted(jobs.landed(spark, sf001).collect(), key=repr)
     ingest.ingest_available(spark, read_topic_files_stream(spark, topic_dir), settings)
-    assert sorted(landing.read_landed(spark, settings.output).collect()) == first
+    assert sorted(landing.read_landed(spark, settings.output).collect(), key=repr) == first
     shutil.copy(tables.table_path(sf001, "action_messages"), os.path.join(topic_dir, "part-1.parquet"))
     ingest.ingest_available(spark, read_topic_files_stream(spark, topic_dir), settings)
     assert landing.read_landed(spark, settings.output).count() == 2 * len(first)
