@@ -65,11 +65,14 @@ def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: str)
         )
         members = spark.read.parquet(f"{base}/members").unionByName(members)
         batches = done.unionByName(batches)
-    nxt = 0 if cur is None else cur + 1
+    # A new version folder every time, also after an interrupted merge whose
+    # uncommitted folder is left as it is.
+    taken = [int(d.name[2:]) for d in fsx.list_dir(spark, root) if d.is_dir and d.name.startswith("v=")]
+    nxt = max(taken, default=-1) + 1
     out = f"{root}/v={nxt}"
-    parts.write.mode("overwrite").parquet(f"{out}/parts")
-    members.distinct().write.mode("overwrite").parquet(f"{out}/members")
-    batches.write.mode("overwrite").parquet(f"{out}/batches")
+    parts.write.parquet(f"{out}/parts")
+    members.distinct().write.parquet(f"{out}/members")
+    batches.write.parquet(f"{out}/batches")
     fsx.touch(spark, f"{out}/{_COMMITTED}")
     return True
 

@@ -1,9 +1,10 @@
 """Streaming aggregates over the topic that never drop late rows.
 
 Hourly counts, distinct-user sketches and session events are kept as
-per-micro-batch partial tables written by ``foreachBatch``. A batch rewrites
-only its own folder (``batch_id=<n>``), so a replayed batch replaces its own
-output and never counts twice, and restarts resume from the query checkpoint.
+per-micro-batch partial tables written by ``foreachBatch`` under
+``batch_id=<n>/attempt=<id>``. Nothing is overwritten: a replayed batch writes
+a new attempt, and readers keep one attempt per batch id, so no batch counts
+twice; restarts resume from the query checkpoint.
 Readers merge the partials: counts add up, HyperLogLog sketches union, and
 session events are sessionized. Late rows simply add partials to an old hour:
 no watermark, no lateness cut-off, no unbounded state store.
@@ -15,6 +16,7 @@ time only.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from landfall.operators.actions import kind_counts, valid_id
 from landfall.operators.decode import landed_rows, without_tombstones
 from landfall.schemas import LANDED_COLUMNS
+from landfall.settings import maybe_broadcast
 from landfall.sinks import landing
 
 HOUR_MS = 3_600_000
@@ -38,7 +41,9 @@ def _run_partials(stream: DataFrame, root: str, per_batch, available_now: bool =
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_batch(batch).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+        # A letter first keeps the folder value a string when partitions are inferred.
+        attempt = "a" + uuid.uuid4().hex
+        per_batch(batch).write.parquet(f"{root}/partials/batch_id={batch_id}/attempt={attempt}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
@@ -47,6 +52,13 @@ def _run_partials(stream: DataFrame, root: str, per_batch, available_now: bool =
     return writer.start()
 
 
+def read_partials(spark: SparkSession, root: str) -> DataFrame:
+    """The partial rows of every batch, one attempt per batch id (the smallest)."""
+    parts = spark.read.parquet(f"{root}/partials")
+    first = parts.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return parts.join(maybe_broadcast(first), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+
+
 def hourly_action_counts(spark: SparkSession, topic_stream: DataFrame, root: str) -> DataFrame:
     """Actions of each kind per event hour, from partial counts per micro-batch."""
     rows = landed_rows(topic_stream).filter(F.col("dt").isNotNull())
@@ -55,7 +67,7 @@ def hourly_action_counts(spark: SparkSession, topic_stream: DataFrame, root: str
         root,
         lambda b: b.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("actions"), *kind_counts()),
     )
-    parts = spark.read.parquet(f"{root}/partials")
+    parts = read_partials(spark, root)
     return parts.groupBy("dt", "hr").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("actions", "searches", "clicks", "orders", "pays")]
     )
@@ -69,7 +81,7 @@ def approx_active_users(spark: SparkSession, topic_stream: DataFrame, root: str,
         root,
         lambda b: b.groupBy("dt", "hr").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")),
     )
-    parts = spark.read.parquet(f"{root}/partials")
+    parts = read_partials(spark, root)
     merged = parts.groupBy("dt", "hr").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.select("dt", "hr", F.hll_sketch_estimate("sketch").alias("approx_users"))
 
@@ -104,7 +116,7 @@ def user_session_windows(spark: SparkSession, topic_stream: DataFrame, root: str
         F.col("action_time_ms").isNotNull() & (F.col("action_time_ms") >= 0) & valid_id(F.col("user_id"))
     )
     _run_partials(rows, root, lambda b: b.select("user_id", F.col("action_time_ms").alias("t")))
-    return sessionize(spark.read.parquet(f"{root}/partials").select("user_id", "t"), gap_ms)
+    return sessionize(read_partials(spark, root).select("user_id", "t"), gap_ms)
 
 
 _KEPT_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_value binary"

@@ -59,6 +59,7 @@ def test_coerce_int(spark):
 
 
 def test_log_fields_quotes_short_and_long_rows(spark):
+    # Log lines made up for the test, deliberately malformed.
     lines = [
         "a\t1\ts\t2\t2024-05-01\t\"kw\twith tab\"\t3\t4\tNA\tnull\t\tN/A\t5",
         "a\t1\ts",
@@ -77,6 +78,7 @@ def test_log_fields_quotes_short_and_long_rows(spark):
 
 
 def test_decode_converts_numbers_and_ignores_unknown_keys(spark):
+    # Messages made up for the test.
     values = [
         '{"user_id": "1000123", "page_id": 42.7, "action_time": "1714521607179", "client_ver": "x",'
         ' "session_id": "s", "search_keyword": "\\u4e62x", "city_id": -1}',

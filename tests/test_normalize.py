@@ -93,6 +93,7 @@ def test_head_actions_in_file_order(spark, sf001):
 
 
 def test_validate_log_flags_repaired_lines(spark):
+    # Log lines made up for the test, two of them deliberately broken.
     lines = [
         ("f", 1, "2024-05-01\t1\ts\t2\t2024-05-01 00:00:00\tnull\t-1\t-1\tnull\tnull\tnull\tnull\t3"),
         ("f", 2, "2024-05-01\tabc\ts\t2\tnot-a-time\tnull\t-1.0\t-1\tnull\tnull\tnull\tnull\t3"),
