@@ -126,12 +126,13 @@ def derive_dt_hr(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame
 
 def validate_action_messages(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Per message: tombstone, key problems and malformed; malformed ones are quarantined."""
-    report = decode.validate_messages(topic(spark, folder))
+    messages = topic(spark, folder)
+    report = decode.validate_messages(messages)
     target = quarantine or new_work_path(spark, "message-quarantine")
-    topic(spark, folder).join(
-        report.filter("malformed").select(*MESSAGE_KEY), MESSAGE_KEY, "left_semi"
-    ).write.mode("append").parquet(target)
-    return report.drop("msg_value")
+    report.filter("malformed").select(*messages.columns).write.mode("append").parquet(target)
+    return report.select(
+        *MESSAGE_KEY, "tombstone", "missing_keys", "unknown_keys", "converted_keys", "malformed"
+    )
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:

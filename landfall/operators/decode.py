@@ -88,7 +88,8 @@ def validate_messages(topic: DataFrame) -> DataFrame:
 
     Works on the JSON value as a VARIANT, which keeps each value's JSON type, so
     numbers with a fraction or exponent and numeric strings can be told apart
-    from plain integers.
+    from plain integers. The message's own columns are carried along, so
+    malformed messages can be quarantined from the report without a join.
     """
     value = F.col("msg_value")
     text = value.cast("string")
@@ -129,7 +130,7 @@ def validate_messages(topic: DataFrame) -> DataFrame:
         F.when(tomb | ~is_object, none).otherwise(_sorted_distinct(unknown)).alias("unknown_keys"),
         F.when(tomb | ~is_object, none).otherwise(_sorted_distinct(conv)).alias("converted_keys"),
         F.when(tomb, F.lit(False)).otherwise(~is_object | any_bad).alias("malformed"),
-        "msg_value",
+        *[c for c in topic.columns if c not in MESSAGE_KEY],
     )
 
 

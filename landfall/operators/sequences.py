@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.settings import shared_dir
+
 SEQ = "_seq"
 
 
@@ -44,14 +46,19 @@ def dense_positions(df: DataFrame, order: list[str]) -> DataFrame:
 def session_steps(landed: DataFrame) -> DataFrame:
     """(session_id, _seq, page_id) of rows with a session and a time, in session order.
 
-    Within a session rows are ordered by action_time_ms, then page_id.
+    Within a session rows are ordered by action_time_ms, then page_id. The
+    positioned steps are checkpointed to the shared folder once: the
+    neighbour joins read them two or three times, and every read sees the
+    same positions even if a task is recomputed.
     """
+    shared_dir(landed.sparkSession)
     rows = landed.filter(F.col("session_id").isNotNull() & F.col("action_time_ms").isNotNull()).select(
         "session_id", "action_time_ms", "page_id"
     )
-    return dense_positions(rows, ["session_id", "action_time_ms", "page_id"]).select(
+    steps = dense_positions(rows, ["session_id", "action_time_ms", "page_id"]).select(
         "session_id", SEQ, "page_id"
     )
+    return steps.checkpoint(eager=True)
 
 
 def _shifted(steps: DataFrame, by: int, page_name: str) -> DataFrame:
