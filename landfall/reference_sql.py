@@ -69,6 +69,7 @@ QUERIES: dict[str, str] = {
     "area_top_clicked_products": over_landed(lookups.AREA_TOP_CLICKED_PRODUCTS_SQL),
     "dedupe_landed_actions": over_landed(dedupe.DEDUPE_LANDED_ACTIONS_SQL),
     "product_co_click_pairs": over_landed(graph.PRODUCT_CO_CLICK_PAIRS_SQL),
+    "project_and_partition": LANDED_ROWS_SQL,
     "ingest_actions": LANDED_ROWS_SQL,
     "ingest_resume_exactly_once": LANDED_ROWS_SQL,
     "backfill_landed_actions": LANDED_ROWS_SQL,
