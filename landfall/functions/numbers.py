@@ -21,9 +21,14 @@ def truncate_number(text: Column, to: str = "int") -> Column:
     """Numeric text truncated toward zero to ``to`` ('int' or 'bigint'); null if not a
     number or outside the type's range.
 
-    Plain decimals are truncated on the text itself, so no precision is lost;
-    only exponent forms go through a double.
+    Plain integers (the common case) convert with one cast. Other plain
+    decimals are truncated on the text itself, so no precision is lost; only
+    exponent forms go through a double.
     """
+    return F.coalesce(text.try_cast(to), _truncate_slow(text, to))
+
+
+def _truncate_slow(text: Column, to: str) -> Column:
     t = _strip(text)
     sign = F.regexp_extract(t, _PLAIN, 1)
     digits = F.regexp_extract(t, _PLAIN, 2)

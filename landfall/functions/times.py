@@ -22,13 +22,44 @@ def _group(text: Column, idx: int) -> Column:
     return F.regexp_extract(text, _DATETIME, idx)
 
 
+_PLAIN_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_PLAIN_DATE = r"^\d{4}-\d{2}-\d{2}$"
+
+
+def _fixed_width(text: Column) -> Column:
+    # 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (the usual forms): the fields sit
+    # at fixed positions, so no capture groups are needed.
+    def part(start: int, n: int) -> Column:
+        return F.substring(text, start, n).cast("int")
+
+    full = text.rlike(_PLAIN_DATETIME)
+    day_only = text.rlike(_PLAIN_DATE)
+    zero = F.lit(0)
+    second = F.when(full, part(18, 2)).otherwise(zero)
+    ts = F.try_make_timestamp(
+        part(1, 4),
+        part(6, 2),
+        part(9, 2),
+        F.when(full, part(12, 2)).otherwise(zero),
+        F.when(full, part(15, 2)).otherwise(zero),
+        second,
+        F.lit("UTC"),
+    )
+    return F.when((full | day_only) & (second < 60), F.unix_seconds(ts) * 1000).cast("bigint")
+
+
 def parse_epoch_millis(text: Column) -> Column:
     """Epoch milliseconds (BIGINT) of a date or date-time text, or null.
 
     Without an offset the text is read as UTC. Sub-millisecond fractions are
     rounded down; impossible dates and times, and anything that does not follow
-    the pattern, give null.
+    the pattern, give null. The usual fixed-width forms take a cheap path; the
+    rest go through the full pattern.
     """
+    return F.coalesce(_fixed_width(text), _parse_general(text))
+
+
+def _parse_general(text: Column) -> Column:
     ok = text.rlike(_DATETIME)
     year = _group(text, 1).cast("int")
     month = _group(text, 3).cast("int")
