@@ -86,7 +86,7 @@ def epoch_seconds(millis: Column) -> Column:
 
 def _div_1000(millis: Column) -> Column:
     # Integral division that truncates toward zero (SQL ``div``), unlike floor
-    # division: -1 ms is second 0, as in the streaming SQL this replaces.
+    # division: -1 ms is second 0, so it lands in 1970-01-01 hour 00.
     return F.call_function("div", millis, F.lit(1000))
 
 
@@ -117,11 +117,6 @@ def partition_hr(millis: Column, tz: str = "UTC") -> Column:
     return F.date_format(local_event_time(millis, tz), "HH")
 
 
-def timestamp_millis_of(ts: Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP column."""
-    return F.unix_millis(ts)
-
-
 def utc_day_of_millis(millis: Column) -> Column:
     """UTC day 'yyyy-MM-dd' of an epoch-millisecond value (not truncated to seconds)."""
     return partition_dt(millis, "UTC")

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.schemas import TOPIC_SCHEMA
-
 
 def kafka_options(bootstrap_servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
@@ -45,7 +43,3 @@ def read_folder_topic(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("binary").alias("msg_key"),
         F.col("value").cast("binary").alias("msg_value"),
     )
-
-
-def topic_schema_names() -> list[str]:
-    return TOPIC_SCHEMA.fieldNames()
