@@ -39,3 +39,11 @@ def test_kafka_options():
     assert src["kafka.bootstrap.servers"] == "b1:9092,b2:9092" and src["groupIdPrefix"]
     sink = kafka_options("b1:9092", "user_actions")
     assert sink == {"kafka.bootstrap.servers": "b1:9092", "topic": "user_actions"}
+
+
+def test_command_line_lists_every_job():
+    from landfall.__main__ import available_jobs
+
+    found = available_jobs()
+    assert "ingest_actions" in found and "normalize_action_log" in found
+    assert not {"topic", "log_lines", "landed"} & set(found)
