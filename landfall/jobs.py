@@ -190,6 +190,11 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_summary(landed(spark, folder))
 
 
+def daily_session_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: sessions that searched, clicked, ordered and paid, with conversion rates."""
+    return sessions.daily_session_conversion(landed(spark, folder))
+
+
 def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.approx_session_duration_quantiles(landed(spark, folder))
 

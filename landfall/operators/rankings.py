@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.actions import ID_EVENTS_SQL, id_events, valid_id
 from landfall.schemas import MISSING_INT
+from landfall.settings import shared_dir
 
 
 def _kind_totals(events: DataFrame, key: str, names: tuple[str, str, str]) -> DataFrame:
@@ -112,14 +113,19 @@ def category_funnel(landed: DataFrame) -> DataFrame:
 def keyword_heavy_hitters(landed: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Keywords with at least ``threshold`` of all searches, with their search counts.
 
-    Counts are exact (a hash aggregate with map-side combine); the total N is a
-    single scalar computed first, so the cut is a plain filter.
+    Counts are exact (a hash aggregate with map-side combine). The per-keyword
+    counts are checkpointed once, so the raw rows are read a single time; the
+    total N is a scalar summed from that much smaller table, and the cut is a
+    plain filter on it.
     """
+    shared_dir(landed.sparkSession)
     searches = landed.filter(F.col("search_keyword").isNotNull())
-    counts = searches.groupBy(F.col("search_keyword").alias("keyword")).agg(
-        F.count(F.lit(1)).alias("approx_searches")
+    counts = (
+        searches.groupBy(F.col("search_keyword").alias("keyword"))
+        .agg(F.count(F.lit(1)).alias("approx_searches"))
+        .checkpoint(eager=True)
     )
-    total = searches.count()
+    total = counts.agg(F.sum("approx_searches")).first()[0] or 0
     return counts.filter(F.col("approx_searches") >= F.lit(threshold * total))
 
 

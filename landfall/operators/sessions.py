@@ -123,6 +123,28 @@ def landed_partition_stats(landed: DataFrame) -> DataFrame:
     )
 
 
+def daily_session_conversion(landed: DataFrame) -> DataFrame:
+    """Per day of a session's first action: sessions, and how many searched,
+    clicked, ordered and paid, with click→order and order→pay conversion.
+
+    Built on :func:`session_summary` (one aggregate per session), then one small
+    aggregate per day.
+    """
+    s = session_summary(landed).filter(F.col("first_ms").isNotNull())
+    per_day = s.groupBy(utc_day_of_millis(F.col("first_ms")).alias("dt")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("searches") > 0).alias("searching"),
+        F.count_if(F.col("clicks") > 0).alias("clicking"),
+        F.count_if(F.col("orders") > 0).alias("ordering"),
+        F.count_if(F.col("pays") > 0).alias("paying"),
+    )
+    return per_day.select(
+        "*",
+        F.when(F.col("clicking") > 0, F.col("ordering") / F.col("clicking")).alias("order_per_click"),
+        F.when(F.col("ordering") > 0, F.col("paying") / F.col("ordering")).alias("pay_per_order"),
+    )
+
+
 # --- reference SQL (DuckDB) over a view ``landed`` of landed rows -----------------------
 
 SESSION_SUMMARY_SQL = """
@@ -173,3 +195,15 @@ SELECT dt, hr, count(*) AS rows, count(DISTINCT user_id) FILTER (WHERE user_id <
        max(action_time_ms) AS max_action_ms
 FROM landed GROUP BY dt, hr
 """
+
+DAILY_SESSION_CONVERSION_SQL = f"""
+WITH s AS (SELECT * FROM ({SESSION_SUMMARY_SQL}) WHERE first_ms IS NOT NULL),
+d AS (SELECT strftime(make_timestamp(CAST(trunc(first_ms / 1000.0) AS BIGINT) * 1000000), '%Y-%m-%d') AS dt,
+             count(*) AS sessions, count(*) FILTER (WHERE searches > 0) AS searching,
+             count(*) FILTER (WHERE clicks > 0) AS clicking, count(*) FILTER (WHERE orders > 0) AS ordering,
+             count(*) FILTER (WHERE pays > 0) AS paying
+      FROM s GROUP BY 1)
+SELECT *, CASE WHEN clicking > 0 THEN ordering / clicking END AS order_per_click,
+          CASE WHEN ordering > 0 THEN paying / ordering END AS pay_per_order
+FROM d
+"""

@@ -55,6 +55,7 @@ QUERIES: dict[str, str] = {
     "category_funnel": over_landed(rankings.CATEGORY_FUNNEL_SQL),
     "approx_keyword_heavy_hitters": over_landed(rankings.APPROX_KEYWORD_HEAVY_HITTERS_SQL),
     "session_summary": over_landed(sessions.SESSION_SUMMARY_SQL),
+    "daily_session_conversion": over_landed(sessions.DAILY_SESSION_CONVERSION_SQL),
     "merge_session_summary_incremental": over_landed(sessions.SESSION_SUMMARY_SQL),
     "page_jump_conversion_rate": over_landed(sessions.PAGE_JUMP_CONVERSION_RATE_SQL),
     "top_page_paths": over_landed(sessions.TOP_PAGE_PATHS_SQL),
