@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +13,10 @@ _DATETIME = (
     r"(?:[T ](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+def _epoch_ntz() -> Column:
+    # The epoch as a TIMESTAMP_NTZ literal (a Python datetime literal would be a
+    # zone-aware TIMESTAMP, read in the session time zone).
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def _group(text: Column, idx: int) -> Column:
@@ -101,7 +102,7 @@ def local_event_time(millis: Column, tz: str = "UTC") -> Column:
     Built on TIMESTAMP_NTZ arithmetic so that the session time zone never
     matters.
     """
-    utc_wall = F.timestamp_add("SECOND", _div_1000(millis), F.lit(_EPOCH_NTZ))
+    utc_wall = F.timestamp_add("SECOND", _div_1000(millis), _epoch_ntz())
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)

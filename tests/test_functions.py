@@ -133,3 +133,17 @@ def test_encode_keeps_nulls_and_round_trips(spark):
     assert '"page_id":null' in text and '"order_category_ids":null' in text
     back = encoded.select(*decoded_columns(F.col("value").cast("binary"))).first().asDict()
     assert back == row
+
+
+def test_partitions_ignore_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(1714607999999,), (1714608000000,)], "ms bigint")
+        got = [tuple(r) for r in df.select(partition_dt(F.col("ms")), partition_hr(F.col("ms"))).collect()]
+        sh = df.select(partition_dt(F.col("ms"), "Asia/Shanghai"), partition_hr(F.col("ms"), "Asia/Shanghai"))
+        got_sh = [tuple(r) for r in sh.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [("2024-05-01", "23"), ("2024-05-02", "00")]
+    assert got_sh == [("2024-05-02", "07"), ("2024-05-02", "08")]
