@@ -1,12 +1,22 @@
 """A session summary table kept current by merging batches of landed rows.
 
-The table's state is versioned under one root: ``v=<n>/parts`` holds the
-additive per-session parts (counts, first and last time), ``v=<n>/members``
-the distinct (session, user) and (session, page) pairs that the distinct
-counts need, and ``v=<n>/batches`` the ids of the merged batches. A merge
-writes version n+1 and then a ``_COMMITTED`` marker, so readers and restarts
-only ever see whole versions, and a batch id merged before is skipped, which
-makes a repeated merge change nothing.
+The table is stored as append-only segments under one root:
+
+* ``parts/seg=<n>``: per-session additive parts of one batch (row counts,
+  counts of each kind, first and last non-negative time);
+* ``members/seg=<n>``: the distinct (session, user) and (session, page) pairs
+  of that batch, which the distinct counts need;
+* ``batches/seg=<n>``: the batch id merged by the segment;
+* ``_commits/seg=<n>``: an empty marker written last; readers use committed
+  segments only, so a merge interrupted half-way is never seen.
+
+A merge writes only its own batch (cost grows with the batch, not the
+table) and is skipped when its batch id was merged before, so merging the
+same batch twice changes nothing. Reading combines the segments: parts add
+up (min / max for times), members are de-duplicated before they are counted.
+:func:`compact_sessions` folds all segments into one base segment (marked
+``seg=<n>.base``); later reads start from the newest base. Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -17,21 +27,37 @@ from pyspark.sql import functions as F
 from landfall.operators.actions import kind_counts, valid_id
 from landfall.sinks import filesystem as fsx
 
-_COMMITTED = "_COMMITTED"
 _SUMS = ["actions", "searches", "clicks", "orders", "pays"]
+_TABLES = ["parts", "members", "batches"]
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for d in fsx.list_dir(spark, root):
-        if d.is_dir and d.name.startswith("v=") and fsx.exists(spark, f"{d.path}/{_COMMITTED}"):
-            out.append(int(d.name[2:]))
-    return sorted(out)
+def _commits(spark: SparkSession, root: str) -> tuple[list[int], int]:
+    """Committed segment numbers (from the newest base on) and that base."""
+    segs, bases = [], []
+    for f in fsx.list_dir(spark, f"{root}/_commits"):
+        name = f.name
+        if not name.startswith("seg="):
+            continue
+        number = int(name[4:].split(".")[0])
+        segs.append(number)
+        if name.endswith(".base"):
+            bases.append(number)
+    base = max(bases, default=0)
+    return sorted(s for s in segs if s >= base), base
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    versions = _versions(spark, root)
-    return versions[-1] if versions else None
+def _next_segment(spark: SparkSession, root: str) -> int:
+    # Past every folder ever started, committed or not, so nothing is reused.
+    taken = [-1]
+    for table in [*_TABLES, "_commits"]:
+        for f in fsx.list_dir(spark, f"{root}/{table}"):
+            if f.name.startswith("seg="):
+                taken.append(int(f.name[4:].split(".")[0]))
+    return max(taken) + 1
+
+
+def _read(spark: SparkSession, root: str, table: str, segs: list[int]) -> DataFrame:
+    return spark.read.parquet(f"{root}/{table}").filter(F.col("seg").isin(segs)).drop("seg")
 
 
 def _batch_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,43 +72,42 @@ def _batch_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     pages = rows.filter(valid_id(F.col("page_id"))).select(
         "session_id", F.lit("page").alias("kind"), F.col("page_id").alias("member")
     )
-    return parts, users.unionByName(pages)
+    return parts, users.unionByName(pages).distinct()
+
+
+def _write_segment(spark: SparkSession, root: str, parts: DataFrame, members: DataFrame, batch_ids: DataFrame, base: bool) -> int:
+    seg = _next_segment(spark, root)
+    parts.write.parquet(f"{root}/parts/seg={seg}")
+    members.write.parquet(f"{root}/members/seg={seg}")
+    batch_ids.write.parquet(f"{root}/batches/seg={seg}")
+    fsx.touch(spark, f"{root}/_commits/seg={seg}" + (".base" if base else ""))
+    return seg
 
 
 def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: str) -> bool:
-    """Merge one batch of landed rows into the session state; False if already merged."""
-    cur = current_version(spark, root)
-    parts, members = _batch_parts(rows)
-    batches = spark.createDataFrame([(batch_id,)], "batch_id string")
-    if cur is not None:
-        base = f"{root}/v={cur}"
-        done = spark.read.parquet(f"{base}/batches")
+    """Merge one batch of landed rows into the session table; False if already merged."""
+    segs, _ = _commits(spark, root)
+    if segs:
+        done = _read(spark, root, "batches", segs)
         if done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return False
-        old_parts = spark.read.parquet(f"{base}/parts")
-        parts = old_parts.unionByName(parts).groupBy("session_id").agg(
-            *[F.sum(c).alias(c) for c in _SUMS], F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
-        )
-        members = spark.read.parquet(f"{base}/members").unionByName(members)
-        batches = done.unionByName(batches)
-    # A new version folder every time, also after an interrupted merge whose
-    # uncommitted folder is left as it is.
-    taken = [int(d.name[2:]) for d in fsx.list_dir(spark, root) if d.is_dir and d.name.startswith("v=")]
-    nxt = max(taken, default=-1) + 1
-    out = f"{root}/v={nxt}"
-    parts.write.parquet(f"{out}/parts")
-    members.distinct().write.parquet(f"{out}/members")
-    batches.write.parquet(f"{out}/batches")
-    fsx.touch(spark, f"{out}/{_COMMITTED}")
+    parts, members = _batch_parts(rows)
+    ids = spark.createDataFrame([(batch_id,)], "batch_id string")
+    _write_segment(spark, root, parts, members, ids, base=False)
     return True
 
 
+def _merged_parts(spark: SparkSession, root: str, segs: list[int]) -> DataFrame:
+    return _read(spark, root, "parts", segs).groupBy("session_id").agg(
+        *[F.sum(c).alias(c) for c in _SUMS], F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
+
+
 def read_session_table(spark: SparkSession, root: str) -> DataFrame:
-    """The session summary of the current version."""
-    cur = current_version(spark, root)
-    base = f"{root}/v={cur}"
-    parts = spark.read.parquet(f"{base}/parts")
-    counts = spark.read.parquet(f"{base}/members").groupBy("session_id").agg(
+    """The session summary over every committed segment."""
+    segs, _ = _commits(spark, root)
+    parts = _merged_parts(spark, root, segs)
+    counts = _read(spark, root, "members", segs).distinct().groupBy("session_id").agg(
         F.count_if(F.col("kind") == "user").alias("users"), F.count_if(F.col("kind") == "page").alias("pages")
     )
     out = parts.join(counts, "session_id", "left")
@@ -99,6 +124,17 @@ def read_session_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def compact_sessions(spark: SparkSession, root: str) -> int | None:
+    """Fold every committed segment into one new base segment; returns its number."""
+    segs, _ = _commits(spark, root)
+    if len(segs) <= 1:
+        return None
+    parts = _merged_parts(spark, root, segs)
+    members = _read(spark, root, "members", segs).distinct()
+    ids = _read(spark, root, "batches", segs).distinct()
+    return _write_segment(spark, root, parts, members, ids, base=True)
+
+
 def merge_by_day(
     spark: SparkSession, landed: DataFrame, root: str, days_per_batch: int = 7, repeat_one: bool = False
 ) -> DataFrame:

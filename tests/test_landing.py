@@ -62,3 +62,18 @@ def test_hour_range_prunes_partitions(spark, sf001):
     read = {r.dt for r in df.select("dt").distinct().collect()}
     assert read <= {"2024-05-03", "2024-05-04"}
     assert df.filter("dt < '2024-05-03' or dt > '2024-05-04'").count() == 0
+
+
+def test_session_merge_is_incremental_idempotent_and_compacts(spark, sf001):
+    from landfall.operators.sessions import session_summary
+    from landfall.plans import session_merge
+
+    rows = jobs.landed(spark, sf001)
+    root = new_work_path(spark, "t-sessions")
+    want = sorted(session_summary(rows).collect(), key=repr)
+    got = session_merge.merge_by_day(spark, rows, root, days_per_batch=3, repeat_one=True)
+    assert sorted(got.collect(), key=repr) == want
+    assert not session_merge.merge_batch(spark, rows.filter("dt is null"), root, "days-0")
+    assert session_merge.compact_sessions(spark, root) is not None
+    assert sorted(session_merge.read_session_table(spark, root).collect(), key=repr) == want
+    assert session_merge.compact_sessions(spark, root) is None
