@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.text_fields import missing_to_null
+from landfall.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA
 from landfall.settings import maybe_broadcast
 
 
@@ -67,3 +69,24 @@ def stream_log_files(spark: SparkSession, path: str, glob: str = "*.tsv", max_fi
         .text(path)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
     )
+
+
+def read_action_tsv(spark: SparkSession, path: str, glob: str = "*.tsv", name_root: str | None = None) -> DataFrame:
+    """The log files under ``path`` parsed straight by the CSV reader: one row per
+    non-blank line with file_name and the 13 fields as text, missing tokens as null.
+
+    Headerless, explicit all-text schema, tab separator, double-quoted fields
+    (a doubled quote is a literal quote); short rows are padded with nulls and
+    fields past the 13th are ignored. Use :func:`read_log_files` when exact
+    line numbers are needed.
+    """
+    rows = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .csv(path, schema=LOG_TEXT_SCHEMA, sep="\t", header=False, quote='"', escape='"', mode="PERMISSIVE")
+    )
+    root = name_root or path.rstrip("/").rsplit("/", 1)[0]
+    return rows.select(
+        _relative(F.col("_metadata.file_path"), root).alias("file_name"),
+        *[missing_to_null(F.col(c)).alias(c) for c in LOG_FIELDS],
+    )

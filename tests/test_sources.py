@@ -6,14 +6,13 @@ import pyarrow.parquet as pq
 
 from landfall.settings import new_work_path
 from landfall.sources import tables
-from landfall.sources.log_files import read_log_files
+from landfall.operators import normalize
+from landfall.sources.log_files import read_action_tsv, read_log_files
 from landfall.sources.topic import kafka_source_options
 from landfall.sinks.topic import kafka_options
 
 
-def test_log_files_keep_exact_line_numbers_across_splits(spark, data_dir):
-    folder = os.path.join(data_dir, "odd")
-    rows = pq.read_table(tables.table_path(folder, "action_log_lines")).to_pylist()
+def _write_log_files(spark, rows):
     root = new_work_path(spark, "t-logs").replace("file:", "")
     files = {}
     for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
@@ -23,6 +22,13 @@ def test_log_files_keep_exact_line_numbers_across_splits(spark, data_dir):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
+    return root
+
+
+def test_log_files_keep_exact_line_numbers_across_splits(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    rows = pq.read_table(tables.table_path(folder, "action_log_lines")).to_pylist()
+    root = _write_log_files(spark, rows)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
@@ -47,3 +53,12 @@ def test_command_line_lists_every_job():
     found = available_jobs()
     assert "ingest_actions" in found and "normalize_action_log" in found
     assert not {"topic", "log_lines", "landed"} & set(found)
+
+
+def test_csv_reader_matches_the_line_scan(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    rows = pq.read_table(tables.table_path(folder, "action_log_lines")).to_pylist()
+    root = _write_log_files(spark, rows)
+    got = read_action_tsv(spark, os.path.join(root, "action_log"), name_root=root)
+    want = normalize.scan_action_log(tables.read_log_lines(spark, folder)).drop("line_no")
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
