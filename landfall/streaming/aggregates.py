@@ -119,29 +119,67 @@ def user_session_windows(spark: SparkSession, topic_stream: DataFrame, root: str
     return sessionize(read_partials(spark, root).select("user_id", "t"), gap_ms)
 
 
+_SMALL_CHUNK = 64
 _KEPT_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_value binary"
 
 
 def _dedupe_group(window_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function: keep a copy only if the previous copy (kept or dropped) of
+    the same value was sent more than ``window_ms`` earlier.
+
+    Any two copies inside one ``window_ms``-wide bucket of send time are less
+    than ``window_ms`` apart, so only the first copy of a bucket can be kept
+    and only the last copy of a bucket matters to the next one. The group is
+    therefore read chunk by chunk and reduced to (first row, last time) per
+    bucket: memory grows with the time the group spans, never with the number
+    of copies, so a value sent a huge number of times is never held whole.
+    """
+
+    cols = ["msg_partition", "msg_offset", "msg_ts", "msg_value"]
+
+    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["msg_ts", "msg_partition", "msg_offset"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        times = rows["msg_ts"].values.astype("datetime64[ms]").astype("int64").tolist()
-        keep = []
-        for t in times:
-            keep.append(last is None or t - last > window_ms)
-            last = t
-        state.update((last,))
-        expiry = last + window_ms + 1
+        firsts: dict[int, tuple] = {}
+        lasts: dict[int, int] = {}
+        for chunk in chunks:
+            ms = chunk["msg_ts"].values.astype("datetime64[ms]").astype("int64")
+            if len(chunk) <= _SMALL_CHUNK:
+                # Few rows (the usual case: a value sent once or twice): plain loop.
+                rows = zip(ms.tolist(), *(chunk[c].tolist() for c in cols))
+                for t, part, offset, ts, value in rows:
+                    bucket = t // window_ms
+                    held = firsts.get(bucket)
+                    if held is None or (t, part, offset) < held[0]:
+                        firsts[bucket] = ((t, part, offset), (part, offset, ts, value))
+                    lasts[bucket] = max(t, lasts.get(bucket, t))
+                continue
+            chunk = chunk.assign(t_ms=ms, t_bucket=ms // window_ms)
+            chunk = chunk.sort_values(["t_ms", "msg_partition", "msg_offset"], kind="mergesort")
+            heads = chunk.drop_duplicates("t_bucket", keep="first")
+            tails = chunk.groupby("t_bucket")["t_ms"].max()
+            for row in heads.itertuples(index=False):
+                candidate = (row.t_ms, row.msg_partition, row.msg_offset)
+                held = firsts.get(row.t_bucket)
+                if held is None or candidate < held[0]:
+                    firsts[row.t_bucket] = (candidate, tuple(getattr(row, c) for c in cols))
+            for bucket, last in tails.items():
+                lasts[bucket] = max(last, lasts.get(bucket, last))
+        previous = state.get[0] if state.exists else None
+        kept = []
+        for bucket in sorted(firsts):
+            (first_ms, _, _), row = firsts[bucket]
+            if previous is None or first_ms - previous > window_ms:
+                kept.append(row)
+            previous = lasts[bucket]
+        state.update((previous,))
+        expiry = previous + window_ms + 1
         if expiry > state.getCurrentWatermarkMs():
             state.setTimeoutTimestamp(expiry)
         else:
             state.remove()
-        yield rows[keep][["msg_partition", "msg_offset", "msg_ts", "msg_value"]]
+        yield pd.DataFrame(kept, columns=cols)
 
     return step
 
