@@ -25,3 +25,42 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
     ingest.ingest_available(spark, read_topic_files_stream(spark, topic_dir), settings)
     assert landing.read_landed(spark, settings.output).count() == 2 * len(first)
     assert all(m.marked for m in landing.partition_markers(spark, settings.output).collect())
+
+
+def test_dedupe_keeps_copies_by_the_chain_rule_for_a_hot_value(spark):
+    import datetime as dt
+    import random
+
+    from landfall.schemas import TOPIC_SCHEMA
+    from landfall.streaming.aggregates import dedupe_and_land
+
+    rnd = random.Random(11)
+    # Made-up messages: one value sent 500 times, a few others once or twice.
+    hot = b'{"user_id": 1, "session_id": "s", "action_time": 1714521600000}'
+    base = dt.datetime(2024, 5, 1)
+    rows, sent = [], []
+    for i in range(500):
+        ts = base + dt.timedelta(seconds=rnd.randint(0, 6 * 3600))
+        rows.append((0, i, ts, "user_actions", None, hot))
+        sent.append(ts)
+    for j in range(20):
+        value = b'{"user_id": %d, "action_time": 1714521600000}' % (j + 2)
+        for k in range(rnd.randint(1, 2)):
+            rows.append((1, 1000 + 2 * j + k, base + dt.timedelta(minutes=rnd.randint(0, 30)), "user_actions", None, value))
+    topic_dir = new_work_path(spark, "t-dedupe-topic")
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(topic_dir)
+    out = dedupe_and_land(spark, read_topic_files_stream(spark, topic_dir), new_work_path(spark, "t-dedupe"))
+
+    def kept(times):
+        times, last, n = sorted(times), None, 0
+        for t in times:
+            if last is None or (t - last).total_seconds() * 1000 > 600_000:
+                n += 1
+            last = t
+        return n
+
+    others = {}
+    for r in rows[500:]:
+        others.setdefault(r[5], []).append(r[2])
+    assert out.filter("user_id = 1").count() == kept(sent)
+    assert out.filter("user_id <> 1").count() == sum(kept(v) for v in others.values())
