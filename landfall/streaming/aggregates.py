@@ -30,7 +30,10 @@ from landfall.schemas import LANDED_COLUMNS
 from landfall.settings import maybe_broadcast
 from landfall.sinks import landing
 
-HOUR_MS = 3_600_000
+# Runs are first built per (user, minute): a user busy enough to hold a large
+# share of an hour is still split over many tasks, and the second pass sees at
+# most one run per active minute of a user.
+MINUTE_MS = 60_000
 
 
 def _run_partials(stream: DataFrame, root: str, per_batch, available_now: bool = True):
@@ -86,7 +89,7 @@ def approx_active_users(spark: SparkSession, topic_stream: DataFrame, root: str,
     return merged.select("dt", "hr", F.hll_sketch_estimate("sketch").alias("approx_users"))
 
 
-def sessionize(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = HOUR_MS) -> DataFrame:
+def sessionize(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = MINUTE_MS) -> DataFrame:
     """Per-user sessions (user_id, start_ms, end_ms, actions) of (user_id, t) events.
 
     A session is a maximal run of a user's times, each at most ``gap_ms`` after
