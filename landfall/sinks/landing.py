@@ -219,23 +219,23 @@ def compact_partitions(
     under ``root/_compacted-<id>/``. Rows never change; running it again finds
     nothing to do. Returns the rewritten partition folders.
     """
-    chosen = []
-    bytes_total, rows_hint = 0, 0
-    for d in partition_dirs(spark, root):
-        files = [f for f in fsx.list_dir(spark, d.path) if fsx.is_data_file(f)]
-        size = sum(f.size for f in files)
-        need = max(1, math.ceil(size / target_file_bytes))
-        if len(files) > need:
-            chosen.append(d)
-            bytes_total += size
-    if not chosen:
+    # File counts and sizes per partition come from one Spark query over the
+    # files' metadata; only the (small) per-partition result reaches the driver.
+    files = (
+        read_landed(spark, root)
+        .select("dt", "hr", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+        .distinct()
+    )
+    per_partition = files.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
+    need = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))
+    chosen_rows = per_partition.filter(F.col("files") > need).collect()
+    if not chosen_rows:
         return []
+    keys = [(r["dt"], r["hr"]) for r in chosen_rows]
+    bytes_total = sum(r["bytes"] for r in chosen_rows)
     run = uuid.uuid4().hex[:12]
     staging = f"{root.rstrip('/')}/_staging-{run}"
     backup = f"{root.rstrip('/')}/_compacted-{run}"
-    keys = [
-        (_partition_value(d.path.rstrip("/").split("/")[-2]), _partition_value(d.name)) for d in chosen
-    ]
     key_col = F.concat_ws("/", F.coalesce("dt", F.lit(NULL_PARTITION)), F.coalesce("hr", F.lit(NULL_PARTITION)))
     wanted = [f"{dt or NULL_PARTITION}/{hr or NULL_PARTITION}" for dt, hr in keys]
     rows = read_landed(spark, root).filter(key_col.isin(wanted))
@@ -243,8 +243,8 @@ def compact_partitions(
     per_row = max(1, bytes_total // max(1, rows_hint))
     write_landed(rows, staging, mode="append", target_file_bytes=target_file_bytes, bytes_per_row=per_row)
     done = []
-    for d in chosen:
-        rel = "/".join(d.path.rstrip("/").split("/")[-2:])
+    for dt, hr in keys:
+        rel = f"dt={dt or NULL_PARTITION}/hr={hr or NULL_PARTITION}"
         staged = f"{staging}/{rel}"
         if fsx.exists(spark, staged):
             _swap_in(spark, f"{root.rstrip('/')}/{rel}", staged, f"{backup}/{rel}")
