@@ -1,9 +1,13 @@
-"""Run one job from the command line and write its result as Parquet.
+"""Run landfall from the command line.
 
     python -m landfall <job> <table folder> <output path> [--checkpoint-dir DIR]
     python -m landfall --list
+    python -m landfall ingest --brokers B --topic T --output O --checkpoint C [--tz Z]
+    python -m landfall publish --log-path L --brokers B --topic T
 
-``<job>`` is any job of :mod:`landfall.jobs` that takes (spark, folder).
+``<job>`` is any job of :mod:`landfall.jobs` that takes (spark, folder);
+``ingest`` runs the continuous topic-to-Parquet landing until stopped;
+``publish`` sends the normalised rows of the raw log files to the topic.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from landfall import jobs
+from landfall.plans.batch_jobs import publish_log_files
+from landfall.streaming.ingest import start_kafka_ingest
 
 _INPUT_HELPERS = {"topic", "log_lines", "landed"}
 
@@ -30,7 +36,33 @@ def available_jobs() -> dict[str, object]:
     return out
 
 
+def _service(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog=f"landfall {argv[0]}")
+    parser.add_argument("--brokers", required=True)
+    parser.add_argument("--topic", default="user_actions")
+    if argv[0] == "ingest":
+        parser.add_argument("--output", required=True)
+        parser.add_argument("--checkpoint", required=True)
+        parser.add_argument("--tz", default="UTC")
+        parser.add_argument("--trigger-seconds", type=int, default=60)
+    else:
+        parser.add_argument("--log-path", required=True)
+    args = parser.parse_args(argv[1:])
+    spark = SparkSession.builder.appName(f"landfall-{argv[0]}").getOrCreate()
+    if argv[0] == "ingest":
+        landing_query, _ = start_kafka_ingest(
+            spark, args.brokers, args.topic, args.output, args.checkpoint, args.tz, args.trigger_seconds
+        )
+        landing_query.awaitTermination()
+    else:
+        print(f"published {publish_log_files(spark, args.log_path, args.brokers, args.topic)} rows")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in ("ingest", "publish"):
+        return _service(argv)
     parser = argparse.ArgumentParser(prog="landfall", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")

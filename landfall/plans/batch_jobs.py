@@ -15,6 +15,7 @@ from landfall.operators.normalize import normalize_action_log
 from landfall.schemas import LANDED_COLUMNS
 from landfall.sinks import landing
 from landfall.sinks.topic import publish_to_folder, publish_to_kafka, read_folder_topic
+from landfall.sources.log_files import read_log_files
 
 
 def backfill_landed_actions(topic: DataFrame, root: str, tz: str = "UTC", **write_args) -> DataFrame:
@@ -62,3 +63,24 @@ def publish_action_log(
 def published_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of an offline topic folder as topic rows."""
     return read_folder_topic(spark, folder)
+
+
+def publish_log_files(
+    spark: SparkSession,
+    log_path: str,
+    bootstrap_servers: str | None = None,
+    topic: str = "user_actions",
+    folder: str | None = None,
+) -> int:
+    """The publish job: read the raw log files under ``log_path``, normalise every
+    row and publish it as one unkeyed JSON message; returns the rows published.
+
+    A failed send fails the write (Spark retries the task, so delivery is at
+    least once); the error names the topic and the log path.
+    """
+    lines = read_log_files(spark, log_path)
+    try:
+        publish_action_log(lines, folder=folder, bootstrap_servers=bootstrap_servers, topic=topic)
+    except Exception as err:
+        raise RuntimeError(f"publishing {log_path} to topic {topic!r} failed: {err}") from err
+    return normalize_action_log(lines).count()

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.decode import landed_rows
 from landfall.schemas import LANDED_COLUMNS, LANDED_SCHEMA
+from landfall.sources.topic import read_kafka_stream
 from landfall.sinks.landing import (
     BYTES_PER_ROW,
     TARGET_FILE_BYTES,
@@ -104,3 +105,25 @@ def ingest_available(spark: SparkSession, topic_stream: DataFrame, settings: Ing
     q.awaitTermination()
     m = start_markers(spark, settings, available_now=True)
     m.awaitTermination()
+
+
+def start_kafka_ingest(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    tz: str = "UTC",
+    trigger_seconds: int = 60,
+    hot_hour_salts: int = 1,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The ingest job: subscribe to ``topic`` and land it under ``output``.
+
+    Starts the exactly-once landing stream and the marker stream; both keep
+    their progress under ``checkpoint``. Requires the Kafka connector.
+    """
+    settings = IngestSettings(
+        output=output, checkpoint=checkpoint, tz=tz, trigger_seconds=trigger_seconds, hot_hour_salts=hot_hour_salts
+    )
+    stream = read_kafka_stream(spark, bootstrap_servers, topic)
+    return start_ingest(stream, settings), start_markers(spark, settings)

@@ -7,6 +7,9 @@ import pyarrow.parquet as pq
 from landfall.settings import new_work_path
 from landfall.sources import tables
 from landfall.operators import normalize
+from landfall.operators.decode import decode_actions
+from landfall.plans.batch_jobs import publish_log_files, published_messages
+from landfall.schemas import LOG_FIELDS
 from landfall.sources.log_files import read_action_tsv, read_log_files
 from landfall.sources.topic import kafka_source_options
 from landfall.sinks.topic import kafka_options
@@ -62,3 +65,15 @@ def test_csv_reader_matches_the_line_scan(spark, data_dir):
     got = read_action_tsv(spark, os.path.join(root, "action_log"), name_root=root)
     want = normalize.scan_action_log(tables.read_log_lines(spark, folder)).drop("line_no")
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_publish_log_files_to_a_topic_folder(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    rows = pq.read_table(tables.table_path(folder, "action_log_lines")).to_pylist()
+    root = _write_log_files(spark, rows)
+    topic_dir = new_work_path(spark, "t-topic")
+    n = publish_log_files(spark, os.path.join(root, "action_log"), folder=topic_dir)
+    got = decode_actions(published_messages(spark, topic_dir), keep=[])
+    want = normalize.normalize_action_log(tables.read_log_lines(spark, folder)).select(*LOG_FIELDS)
+    assert n == want.count()
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
