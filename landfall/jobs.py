@@ -19,6 +19,7 @@ from landfall.operators import (
     graph,
     lookups,
     normalize,
+    propensity,
     rankings,
     sessions,
     topic_audit,
@@ -200,8 +201,6 @@ def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataF
 
 
 def session_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    from landfall.operators import propensity
-
     return propensity.session_purchase_propensity(landed(spark, folder), tables.read_products(spark, folder))
 
 

@@ -77,3 +77,10 @@ def test_publish_log_files_to_a_topic_folder(spark, data_dir):
     want = normalize.normalize_action_log(tables.read_log_lines(spark, folder)).select(*LOG_FIELDS)
     assert n == want.count()
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_object_store_options():
+    from landfall.sinks.landing import object_store_options
+
+    opts = object_store_options("http://store:9000")
+    assert opts == {"fs.s3a.endpoint": "http://store:9000", "fs.s3a.path.style.access": "true"}
