@@ -8,9 +8,9 @@ back with ``dt`` and ``hr`` kept as strings.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,11 @@ from landfall.sinks import filesystem as fsx
 
 TARGET_FILE_BYTES = 100 * 1024 * 1024
 # Parquet bytes per landed row, used to turn a byte target into a row cap.
-# Measured on this data model (~75 bytes per compressed row); kept on the
-# high side so that files stay under the target.
-BYTES_PER_ROW = 96
+# Large files of this data model measure 20-23 bytes per row (session ids and
+# sparse text compress well); 24 keeps files just under the target. Rows with
+# long keywords are bigger; compaction then uses each partition's actual
+# bytes per row.
+BYTES_PER_ROW = 24
 MARKER = "_SUCCESS"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark's own job marker at the table root is turned off: only partitions with
