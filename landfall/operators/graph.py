@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.actions import valid_id
 from landfall.operators.sessions import page_jump_edges
-from landfall.settings import maybe_broadcast
+from landfall.settings import maybe_broadcast, row_count_at_most, shared_dir
 
 
 def _pairs(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
@@ -26,11 +26,15 @@ def co_click_pair_counts(landed: DataFrame, hot_products: int = 2_000, salts: in
     joined with a salt: one side is split by a hash of the product, the other
     is copied once per salt, so the pairs of a hot session are produced by
     ``salts`` tasks instead of one. The pair counts are combined map-side.
+    The distinct (session, product) table, far smaller than the rows it comes
+    from, is checkpointed once and feeds the size check and both joins.
     """
+    shared_dir(landed.sparkSession)
     clicked = (
         landed.filter(F.col("session_id").isNotNull() & valid_id(F.col("click_product_id")))
         .select("session_id", F.col("click_product_id").alias("product"))
         .distinct()
+        .checkpoint(eager=True)
     )
     sizes = clicked.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
     hot = sizes.filter(F.col("n") > hot_products).select("session_id")
@@ -124,8 +128,6 @@ def pagerank(
     one task on those edges; otherwise every round is a distributed join and
     aggregation (see :func:`pagerank_distributed`).
     """
-    from landfall.settings import row_count_at_most
-
     if row_count_at_most(edges, small_graph_edges):
         return _pagerank_small(edges, damping, tol, max_iter)
     return pagerank_distributed(edges, damping, tol, max_iter)
@@ -140,8 +142,6 @@ def pagerank_distributed(
     largest change and the rank mass of dangling nodes); each round's ranks are
     checkpointed to the shared folder, which cuts the lineage.
     """
-    from landfall.settings import shared_dir
-
     shared_dir(edges.sparkSession)
     spark = edges.sparkSession
     nodes = (
