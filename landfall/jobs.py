@@ -370,6 +370,15 @@ def ingest_actions(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_landed(spark, settings.output)
 
 
+def ingest_throughput_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into a fresh landed table and report every micro-batch:
+    input rows, trigger and write time, rows per second."""
+    settings = ingest.IngestSettings(
+        output=new_work_path(spark, "ingested"), checkpoint=new_work_path(spark, "ingest-checkpoint")
+    )
+    return ingest.ingest_with_progress(spark, _topic_stream(spark, folder), settings)
+
+
 def scan_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe to the topic as a stream and return every raw message consumed."""
     out = new_work_path(spark, "raw-topic")

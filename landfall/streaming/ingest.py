@@ -127,3 +127,31 @@ def start_kafka_ingest(
     )
     stream = read_kafka_stream(spark, bootstrap_servers, topic)
     return start_ingest(stream, settings), start_markers(spark, settings)
+
+
+def ingest_with_progress(spark: SparkSession, topic_stream: DataFrame, settings: IngestSettings) -> DataFrame:
+    """Land what the topic holds now and report each micro-batch of the ingest.
+
+    One row per batch, from the query's own progress records: input rows, time
+    of the whole trigger and of the write (``addBatch``), and rows per second.
+    The trigger time is how long the batch's rows took to become visible once
+    the trigger started.
+    """
+    q = start_ingest(topic_stream, settings, available_now=True)
+    q.awaitTermination()
+    start_markers(spark, settings, available_now=True).awaitTermination()
+    rows = []
+    for p in q.recentProgress:
+        durations = p.durationMs or {}
+        trigger_ms = int(durations.get("triggerExecution", 0))
+        rows.append(
+            (
+                int(p.batchId),
+                int(p.numInputRows),
+                trigger_ms,
+                int(durations.get("addBatch", 0)),
+                (p.numInputRows * 1000.0 / trigger_ms) if trigger_ms else None,
+            )
+        )
+    schema = "batch_id bigint, input_rows bigint, trigger_ms bigint, write_ms bigint, rows_per_second double"
+    return spark.createDataFrame(rows, schema)

@@ -64,3 +64,9 @@ def test_dedupe_keeps_copies_by_the_chain_rule_for_a_hot_value(spark):
         others.setdefault(r[5], []).append(r[2])
     assert out.filter("user_id = 1").count() == kept(sent)
     assert out.filter("user_id <> 1").count() == sum(kept(v) for v in others.values())
+
+
+def test_throughput_report_accounts_for_every_message(spark, sf001):
+    report = jobs.ingest_throughput_report(spark, sf001).collect()
+    assert report and sum(r.input_rows for r in report) == jobs.topic(spark, sf001).count()
+    assert all(r.trigger_ms >= r.write_ms >= 0 for r in report)
