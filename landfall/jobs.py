@@ -403,6 +403,10 @@ def stream_approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.approx_active_users(spark, _topic_stream(spark, folder), new_work_path(spark, "hourly-users"))
 
 
+def stream_hourly_distinct_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return aggregates.approx_active_sessions(spark, _topic_stream(spark, folder), new_work_path(spark, "hourly-sessions"))
+
+
 def stream_user_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.user_session_windows(spark, _topic_stream(spark, folder), new_work_path(spark, "user-sessions"))
 

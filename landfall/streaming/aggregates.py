@@ -89,6 +89,18 @@ def approx_active_users(spark: SparkSession, topic_stream: DataFrame, root: str,
     return merged.select("dt", "hr", F.hll_sketch_estimate("sketch").alias("approx_users"))
 
 
+def approx_active_sessions(spark: SparkSession, topic_stream: DataFrame, root: str, lg_k: int = 14) -> DataFrame:
+    """Distinct sessions per event hour, from HyperLogLog sketches merged across micro-batches."""
+    rows = landed_rows(topic_stream).filter(F.col("dt").isNotNull() & F.col("session_id").isNotNull())
+    _run_partials(
+        rows,
+        root,
+        lambda b: b.groupBy("dt", "hr").agg(F.hll_sketch_agg("session_id", lg_k).alias("sketch")),
+    )
+    merged = read_partials(spark, root).groupBy("dt", "hr").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("dt", "hr", F.hll_sketch_estimate("sketch").alias("approx_sessions"))
+
+
 def sessionize(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = MINUTE_MS) -> DataFrame:
     """Per-user sessions (user_id, start_ms, end_ms, actions) of (user_id, t) events.
 

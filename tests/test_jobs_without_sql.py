@@ -104,6 +104,14 @@ def test_stream_approx_users_within_five_percent(spark, sf001):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_stream_distinct_sessions_within_five_percent(spark, sf001):
+    landed = jobs.landed(spark, sf001).filter("dt is not null and session_id is not null")
+    exact = {(r.dt, r.hr): r.n for r in landed.groupBy("dt", "hr").agg(F.count_distinct("session_id").alias("n")).collect()}
+    approx = {(r.dt, r.hr): r.approx_sessions for r in jobs.stream_hourly_distinct_sessions(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
 def test_duration_quantiles_rank_error(spark, sf001):
     s = sessions.session_summary(jobs.landed(spark, sf001)).filter("first_ms is not null")
     by_day = {}
