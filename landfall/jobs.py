@@ -286,6 +286,11 @@ def sink_bounded_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.partition_file_stats(spark, _backfill(spark, folder))
 
 
+def landed_file_age_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed partition: data files and first / last file commit time."""
+    return landing.partition_file_ages(spark, _backfill(spark, folder))
+
+
 def mark_partitions_ready(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed partition folder with data: whether it carries a success marker."""
     return landing.partition_markers(spark, _backfill(spark, folder))

@@ -154,6 +154,30 @@ def partition_file_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def partition_file_ages(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition: data files and the first and last file commit time.
+
+    A late hour keeps receiving files long after its own end; the gap between
+    the hour and its last commit shows how late data arrives. Taken from the
+    files' metadata only.
+    """
+    files = (
+        read_landed(spark, root)
+        .select(
+            "dt",
+            "hr",
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("committed"),
+        )
+        .distinct()
+    )
+    return files.groupBy("dt", "hr").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min("committed").alias("first_commit"),
+        F.max("committed").alias("last_commit"),
+    )
+
+
 def _partition_value(folder_name: str) -> str | None:
     value = folder_name.split("=", 1)[1]
     return None if value == NULL_PARTITION else value

@@ -77,3 +77,10 @@ def test_session_merge_is_incremental_idempotent_and_compacts(spark, sf001):
     assert session_merge.compact_sessions(spark, root) is not None
     assert sorted(session_merge.read_session_table(spark, root).collect(), key=repr) == want
     assert session_merge.compact_sessions(spark, root) is None
+
+
+def test_file_age_report_matches_file_stats(spark, sf001):
+    ages = {(r.dt, r.hr): r for r in jobs.landed_file_age_report(spark, sf001).collect()}
+    stats = {(r.dt, r.hr): r.files for r in jobs.sink_bounded_files(spark, sf001).collect()}
+    assert set(ages) == set(stats)
+    assert all(ages[k].files == stats[k] and ages[k].first_commit <= ages[k].last_commit for k in ages)
