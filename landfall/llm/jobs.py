@@ -15,6 +15,7 @@ from landfall.llm import (
     main_text,
     packing,
     quality,
+    repeats,
     secrets,
     simhash,
     toxicity,
@@ -74,6 +75,18 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(documents(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps without the passages that earlier documents have."""
+    found = repeats.remove_repeats(documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names, and where the common phrases stand."""
     found = licences.licence_labels(documents(spark, folder), LICENCE_PHRASES)
