@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INT_ITEM = r"^[+-]?\d+$"
+_WHITE_SPACE = " \t\n\r\v\f"
 
 # The four list columns: (column, kind, id type).
 ID_LISTS = [
@@ -18,7 +19,7 @@ ID_LISTS = [
 
 def id_item(item: Column) -> Column:
     """Integer of one trimmed list item, null when it is not a decimal integer in INT range."""
-    t = F.trim(item)
+    t = F.trim(item, F.lit(_WHITE_SPACE))
     return F.when(t.rlike(_INT_ITEM), t.try_cast("int"))
 
 

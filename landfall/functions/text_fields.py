@@ -12,8 +12,9 @@ from landfall.schemas import LOG_FIELDS, LOG_TEXT_SCHEMA, MISSING_TOKENS
 _TSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # A quoted field: starts at the line start or after a tab, ends before a tab or
-# the line end; doubled quotes inside it are part of the field.
-_QUOTED_FIELD = r'(^|\t)"(?:[^"]|"")*"(?=\t|$)'
+# the line end; doubled quotes inside it are part of the field. Possessive, so that
+# long fields need no stack.
+_QUOTED_FIELD = r'(^|\t)"[^"]*+(?:""[^"]*+)*+"(?=\t|$)'
 
 
 def split_log_line(line: Column) -> Column:

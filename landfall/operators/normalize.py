@@ -68,10 +68,11 @@ def log_int_fields(lines: DataFrame) -> DataFrame:
 def head_actions(lines: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` normalised rows in file order (file_name, then line_no).
 
-    A top-k over the whole log: each task keeps its own first ``n`` rows and
-    only those are merged, so no full sort happens.
+    A top-k over the whole log: each task keeps its own first ``n`` lines and
+    only those are merged, so no full sort happens; only they are normalised.
     """
-    return normalize_action_log(lines).orderBy(*KEY).limit(n)
+    first = lines.filter(non_empty_line(F.col("line"))).orderBy(*KEY).limit(n)
+    return normalize_action_log(first).orderBy(*KEY)
 
 
 def validate_action_log(lines: DataFrame) -> DataFrame:

@@ -207,9 +207,15 @@ def _swap_in(spark: SparkSession, live: str, staged: str, backup: str) -> None:
     Two renames: the folder is briefly absent between them on file systems
     without an atomic directory swap.
     """
-    if fsx.exists(spark, live):
-        fsx.rename(spark, live, backup)
-    fsx.rename(spark, staged, live)
+    moved = not fsx.exists(spark, live) or fsx.rename(spark, live, backup)
+    if not (moved and fsx.rename(spark, staged, live)):
+        raise OSError(f"could not move {staged} to {live}; both folders are left as they are")
+
+
+def _require_batch_root(spark: SparkSession, root: str) -> None:
+    """A stream lists its files in a log of its own; moving them would make the table unreadable."""
+    if fsx.exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{root} is written by a stream; copy its rows to a table of their own first")
 
 
 def replace_day(spark: SparkSession, landed_day: DataFrame, root: str, day: str, **write_args) -> str:
@@ -219,6 +225,7 @@ def replace_day(spark: SparkSession, landed_day: DataFrame, root: str, day: str,
     skip folders starting with '_'), marked, and then swapped in for the old
     day folder, which is kept under ``root/_replaced-<id>/``. Returns that folder.
     """
+    _require_batch_root(spark, root)
     run = uuid.uuid4().hex[:12]
     staging = f"{root.rstrip('/')}/_staging-{run}"
     backup = f"{root.rstrip('/')}/_replaced-{run}"
@@ -245,6 +252,7 @@ def compact_partitions(
     under ``root/_compacted-<id>/``. Rows never change; running it again finds
     nothing to do. Returns the rewritten partition folders.
     """
+    _require_batch_root(spark, root)
     # File counts and sizes per partition come from one Spark query over the
     # files' metadata; only the (small) per-partition result reaches the driver.
     files = (

@@ -27,8 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from landfall.operators.actions import kind_counts, valid_id
 from landfall.operators.decode import landed_rows, without_tombstones
 from landfall.schemas import LANDED_COLUMNS
-from landfall.settings import maybe_broadcast
-from landfall.sinks import landing
+from landfall.sinks import filesystem as fsx, landing
 
 # Runs are first built per (user, minute): a user busy enough to hold a large
 # share of an hour is still split over many tasks, and the second pass sees at
@@ -56,10 +55,16 @@ def _run_partials(stream: DataFrame, root: str, per_batch, available_now: bool =
 
 
 def read_partials(spark: SparkSession, root: str) -> DataFrame:
-    """The partial rows of every batch, one attempt per batch id (the smallest)."""
-    parts = spark.read.parquet(f"{root}/partials")
-    first = parts.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return parts.join(maybe_broadcast(first), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    """The partial rows of every batch, from one complete attempt per batch.
+
+    An attempt that was stopped while writing has no ``_SUCCESS`` file and does not count.
+    """
+    complete = {}
+    for marker in fsx.glob(spark, f"{root}/partials/*/*/_SUCCESS"):
+        attempt = marker.path.rsplit("/", 1)[0]
+        batch = attempt.rsplit("/", 1)[0]
+        complete[batch] = min(attempt, complete.get(batch, attempt))
+    return spark.read.option("basePath", f"{root}/partials").parquet(*complete.values()).drop("batch_id", "attempt")
 
 
 def hourly_action_counts(spark: SparkSession, topic_stream: DataFrame, root: str) -> DataFrame:

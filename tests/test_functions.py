@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.id_lists import valid_ids
 from landfall.functions.messages import decoded_columns, encode_action
 from landfall.functions.numbers import coerce_int
 from landfall.functions.text_fields import field_count, log_text_columns
@@ -147,3 +148,14 @@ def test_partitions_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [("2024-05-01", "23"), ("2024-05-02", "00")]
     assert got_sh == [("2024-05-02", "07"), ("2024-05-02", "08")]
+
+
+@pytest.mark.parametrize("size", [1_000, 100_000])
+def test_long_quoted_field_counts_once(spark, size):
+    line = "a\t\"" + "x\t" * size + "\"\tb"
+    assert spark.createDataFrame([(line,)], "line string").select(field_count(F.col("line"))).first()[0] == 3
+
+
+def test_id_items_lose_any_white_space(spark):
+    row = spark.createDataFrame([("1,\t2 ,\n3",)], "ids string").select(valid_ids(F.col("ids"))).first()
+    assert row[0] == [1, 2, 3]
