@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from landfall.llm.common import long, saved, slices, text_bytes
 LENGTH = 50  # bytes
 PIECE = 8  # bytes in a hashed piece
 ROUNDS = 4
-SUFFIXES = 100_000  # suffixes sorted at once, whole shards apart
+SUFFIXES = 60_000  # suffixes sorted at once, whole shards apart
 
 SEGMENTS = "shard long, doc long, version int, start int, size int, segment binary"
 SPANS = "doc long, version int, start int, end int"
@@ -104,7 +105,7 @@ def cut(docs: DataFrame, length: int, part: int, parts: int) -> DataFrame:
                         pa.array(shard),
                         pa.array(doc),
                         *(pa.array(x.astype(np.int32)) for x in (version, start, size)),
-                        pa.array(np.where(done, None, np.array(pieces, object)), pa.binary()),
+                        pc.if_else(pa.array(done), pa.scalar(None, pa.binary()), segment),
                     ],
                     names=["shard", "doc", "version", "start", "size", "segment"],
                 )
@@ -129,47 +130,66 @@ def prefix_intervals(common: list[int], least: int) -> list[tuple[int, int, int]
     return found
 
 
-def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """All maximal repeats of ``length`` bytes or more: their length, and the text and
-    place of every occurrence."""
+def maximal_repeats(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All maximal repeats of ``length`` bytes or more (eight at least) in ``texts``.
+
+    Returns the text and the place of each suffix, in suffix-array order, and a row
+    (length, first, end) for each repeat: its occurrences are the suffixes from first
+    up to end.
+    """
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     widest = int(size.max(initial=0))
-    if not widest:
-        return
-    data = np.frombuffer(b"".join(t + bytes(widest) for t in texts), np.uint8)
+    data = np.frombuffer(b"".join([t + bytes(widest) for t in texts]), np.uint8)
     n = np.maximum(size - length + 1, 0)
     text = np.repeat(np.arange(len(texts)), n)
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    if not len(text):
+        return text, place, np.empty((0, 3), np.int64)
     at = place + (np.cumsum(size + widest) - size - widest)[text]
-    rows = np.lib.stride_tricks.sliding_window_view(data, widest)[at]
-    order = np.argsort(np.ascontiguousarray(rows).view(f"S{widest}").ravel(), kind="stable")
-    text, place, at, rows = text[order], place[order], at[order], rows[order]
-    differ = rows[1:] != rows[:-1]
+    suffix = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, widest)[at])
+    # eight bytes decide nearly every comparison, so they are sorted first, as numbers
+    head = suffix[:, :8].copy().view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(head, kind="stable")
+    same = head[order][1:] == head[order][:-1]
+    tied = np.flatnonzero(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
+    group = np.cumsum(np.concatenate([[True], ~same]))[tied]
+    rest = suffix.view(f"S{widest}").ravel()[order[tied]]
+    tail = np.argsort(rest, kind="stable")
+    order[tied] = order[tied][tail[np.argsort(group[tail], kind="stable")]]
+    text, place, at = text[order], place[order], at[order]
+    near = np.flatnonzero(same)  # other neighbours share less than eight bytes
+    differ = suffix[order[near + 1]] != suffix[order[near]]
     left = size[text] - place
-    common = np.where(differ.any(1), differ.argmax(1), widest)
+    common = np.zeros(max(0, len(at) - 1), np.int64)
+    common[near] = np.where(differ.any(1), differ.argmax(1), widest)
     common = np.minimum(common, np.minimum(left[1:], left[:-1]))
+    found = np.array(prefix_intervals(common.tolist(), length), np.int64).reshape(-1, 3)
+    # where all occurrences follow the same byte, the repeat is part of a longer one
     before = np.where(place > 0, data[at - 1].astype(np.int64), -1 - np.arange(len(at)))
     turns = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
-    for deep, first, end in prefix_intervals(common.tolist(), length):
-        if turns[end - 1] > turns[first]:  # else all follow the same byte: part of a longer repeat
-            yield deep, text[first:end], place[first:end]
+    return text, place, found[turns[found[:, 2] - 1] > turns[found[:, 1]]]
 
 
-def compare(texts: list[bytes], first: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """(text, start, end) of the runs in each text that an earlier document has too."""
+def compare(texts: list[bytes], first: np.ndarray, length: int) -> np.ndarray:
+    """Rows (text, start, end) of the runs in each text that an earlier document has too."""
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     base = np.cumsum(size + 1) - size - 1
-    edge = np.zeros(int(size.sum()) + len(texts) + 1, np.int64)
-    for deep, text, place in maximal_repeats(texts, length):
-        doc = first[text]
-        later = doc > doc.min()
-        at = base[text[later]] + place[later]
-        np.add.at(edge, at, 1)
-        np.add.at(edge, at + deep, -1)
+    text, place, found = maximal_repeats(texts, length)
+    if not len(found):
+        return np.empty((0, 3), np.int64)
+    deep, low, high = found.T
+    doc = np.append(first[text], np.iinfo(np.int64).max)
+    least = np.minimum.reduceat(doc, found[:, 1:].ravel())[::2]
+    n = high - low
+    which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    later = doc[which] > np.repeat(least, n)
+    at, deep = (base[text] + place)[which[later]], np.repeat(deep, n)[later]
+    cells = int(size.sum()) + len(texts) + 1
+    edge = np.bincount(at, minlength=cells) - np.bincount(at + deep, minlength=cells)
     turns = np.diff(np.concatenate([[0], np.cumsum(edge) > 0, [0]]).astype(np.int8))
-    for a, b in zip(np.flatnonzero(turns == 1).tolist(), np.flatnonzero(turns == -1).tolist()):
-        text = int(np.searchsorted(base, a, "right")) - 1
-        yield text, a - int(base[text]), b - int(base[text])
+    start, end = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
+    text = np.searchsorted(base, start, "right") - 1
+    return np.stack([text, start - base[text], end - base[text]], 1)
 
 
 def spans_of(rows: pa.Table, length: int) -> pa.RecordBatch:
@@ -188,18 +208,19 @@ def spans_of(rows: pa.Table, length: int) -> pa.RecordBatch:
         own, many = np.unique(of, return_counts=True)
         mixed = np.flatnonzero(many[np.searchsorted(own, of)] > 1)
         mixed = mixed[np.argsort(of[mixed], kind="stable")]
-        found: list[tuple[int, int, int]] = []
+        found = []
         texts = distinct.take(pa.array(mixed)).to_pylist()
         bounds = np.flatnonzero(np.concatenate([[True], of[mixed][1:] != of[mixed][:-1], [True]])) if len(mixed) else []
         suffixes = np.concatenate([[0], np.cumsum([len(t) - length + 1 for t in texts])])
         low = 0
         for here, after in zip(bounds[1:], [*bounds[2:], None]):
             if after is None or suffixes[after] - suffixes[low] > SUFFIXES:
-                found += [(mixed[low + t], a, b) for t, a, b in compare(texts[low:here], first[mixed[low:here]], length)]
+                own = compare(texts[low:here], first[mixed[low:here]], length)
+                found.append(np.column_stack([mixed[low + own[:, 0]], own[:, 1:]]))
                 low = here
         if found:
             # what holds for a segment holds wherever its first document has it
-            number, a, b = np.array(found).T
+            number, a, b = np.concatenate(found).T
             order = np.argsort(number, kind="stable")
             number, a, b = number[order], a[order], b[order]
             rest = np.flatnonzero(~later)
