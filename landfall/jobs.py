@@ -30,7 +30,7 @@ from landfall.plans import batch_jobs, session_merge
 from landfall.settings import new_work_path
 from landfall.sinks import landing
 from landfall.sources import tables, topic as topic_src
-from landfall.streaming import aggregates, ingest
+from landfall.streaming import aggregates, dedupe as resent, ingest
 
 # --- inputs ---------------------------------------------------------------------------
 
@@ -417,7 +417,7 @@ def stream_user_session_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.dedupe_and_land(spark, _topic_stream(spark, folder), new_work_path(spark, "deduped"))
+    return resent.dedupe_and_land(spark, _topic_stream(spark, folder), new_work_path(spark, "deduped"))
 
 
 def publish_action_log(spark: SparkSession, folder: str) -> DataFrame:

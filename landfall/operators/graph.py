@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.actions import valid_id
 from landfall.operators.sessions import page_jump_edges
-from landfall.settings import maybe_broadcast, row_count_at_most, shared_dir
+from landfall.settings import maybe_broadcast, shared_dir
 
 
 def _pairs(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,129 +69,43 @@ def product_co_click_pairs(landed: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-# Largest edge list solved inside one task; larger graphs iterate in Spark.
-SMALL_GRAPH_EDGES = 2_000_000
-
-
-def _pagerank_arrays(src, dst, weight, damping: float, tol: float, max_iter: int):
-    import numpy as np
-
-    nodes, idx = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    n = len(nodes)
-    s_idx, d_idx = idx[: len(src)], idx[len(src) :]
-    out = np.bincount(s_idx, weights=weight, minlength=n)
-    p = weight / out[s_idx]
-    dangling = out == 0
-    rank = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        contrib = np.bincount(d_idx, weights=rank[s_idx] * p, minlength=n)
-        new = (1.0 - damping) / n + damping * (contrib + rank[dangling].sum() / n)
-        delta = np.abs(new - rank).max()
-        rank = new
-        if delta <= tol:
-            break
-    return nodes, rank
-
-
-def _pagerank_small(edges: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
-    import pandas as pd
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes, rank = _pagerank_arrays(
-            pdf["src"].to_numpy(), pdf["dst"].to_numpy(), pdf["weight"].to_numpy(dtype="float64"),
-            damping, tol, max_iter,
-        )
-        return pd.DataFrame({"page_id": nodes.astype("int32"), "rank": rank})
-
-    return (
-        edges.select(F.lit(0).alias("_g"), "src", "dst", "weight")
-        .groupBy("_g")
-        .applyInPandas(solve, schema="page_id int, rank double")
-    )
-
-
 def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 10_000,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1_000, rounds_per_job: int = 5
 ) -> DataFrame:
-    """PageRank of a weighted directed graph (src, dst, weight).
+    """PageRank (page_id, rank) of a weighted directed graph (src, dst, weight).
 
     Each node passes its rank to its successors in proportion to edge weight;
     nodes without outgoing edges spread theirs evenly over all nodes; the
-    teleport is uniform. Iterates until no rank moves by more than ``tol``.
-
-    The edge list is already aggregated per (src, dst). When it is checked to
-    hold at most ``small_graph_edges`` edges, the power iteration runs inside
-    one task on those edges; otherwise every round is a distributed join and
-    aggregation (see :func:`pagerank_distributed`).
-    """
-    if row_count_at_most(edges, small_graph_edges):
-        return _pagerank_small(edges, damping, tol, max_iter)
-    return pagerank_distributed(edges, damping, tol, max_iter)
-
-
-def pagerank_distributed(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 10_000
-) -> DataFrame:
-    """PageRank with every round in Spark: one join and one aggregation over the edges.
+    teleport is uniform. What is spread evenly only scales all ranks alike, so the
+    rounds leave it out and the result is scaled to a sum of 1.
 
-    The only values brought to the driver per round are two scalars (the
-    largest change and the rank mass of dangling nodes); each round's ranks are
-    checkpointed to the shared folder, which cuts the lineage.
+    A round is one join and one aggregation over the edges. Every few rounds the
+    ranks are checkpointed and compared with those before; only the largest change
+    reaches the driver. Raises an error if ranks still move by more than ``tol``
+    after ``max_rounds``.
     """
     shared_dir(edges.sparkSession)
-    spark = edges.sparkSession
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "page_id int, rank double")
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    trans = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
-        .checkpoint(eager=True)
-    )
-    dangling_flag = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
-        "node", F.lit(True).alias("dangling")
-    )
-    ranks = (
-        nodes.join(dangling_flag, "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(False)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint(eager=True)
-    )
-    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0] or 0.0
-    base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (
-            ranks.select(F.col("node").alias("src"), "rank")
-            .join(trans, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        spread = damping * dangling_mass / n
-        new = ranks.join(contrib, "node", "left").select(
-            "node",
-            "dangling",
-            (F.lit(base + spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"),
-        ).checkpoint(eager=True)
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"),
-        ).first()
-        ranks = new.select("node", "dangling", "rank")
-        dangling_mass = stats["dm"] or 0.0
-        if stats["delta"] is not None and stats["delta"] <= tol:
-            break
-    return ranks.select(F.col("node").cast("int").alias("page_id"), "rank")
+    edges = edges.select("src", "dst", "weight").checkpoint()
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    steps = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share")).checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().checkpoint()
+    start = 1.0 / max(1, nodes.count())
+    none = nodes.select("node", F.lit(0.0).alias("part"))
+    ranks = nodes.select("node", F.lit(start).alias("rank"))
+    for _ in range(0, max_rounds, rounds_per_job):
+        new = ranks
+        for _ in range(rounds_per_job):
+            passed = new.join(steps, new["node"] == steps["src"]).select(
+                F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("part")
+            )
+            new = passed.union(none).groupBy("node").agg(((1 - damping) * start + damping * F.sum("part")).alias("rank"))
+        new = new.checkpoint()
+        moved = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        ranks = new
+        if (moved or 0.0) <= tol:
+            total = ranks.agg(F.sum("rank")).first()[0]
+            return ranks.select(F.col("node").cast("int").alias("page_id"), (F.col("rank") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"ranks still move by {moved} after {max_rounds} rounds")
 
 
 def page_transition_pagerank(landed: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:

@@ -16,7 +16,7 @@ from landfall.operators.decode import (
     LANDED_ROWS_SQL,
     PROJECT_LANDING_COLUMNS_SQL,
 )
-from landfall.streaming import aggregates
+from landfall.streaming import aggregates, dedupe as resent
 
 
 def over_landed(sql: str, landed_sql: str = LANDED_ROWS_SQL) -> str:
@@ -36,7 +36,7 @@ _REPLAYED = LANDED_ROWS_SQL.replace(
     "FROM action_messages x WHERE x.msg_partition = m.msg_partition) AND",
 )
 _DEDUPED = LANDED_ROWS_SQL.replace(
-    "FROM action_messages WHERE", f"FROM ({aggregates.DEDUPED_MESSAGES_SQL}) WHERE"
+    "FROM action_messages WHERE", f"FROM ({resent.DEDUPED_MESSAGES_SQL}) WHERE"
 )
 
 QUERIES: dict[str, str] = {

@@ -8,26 +8,19 @@ twice; restarts resume from the query checkpoint.
 Readers merge the partials: counts add up, HyperLogLog sketches union, and
 session events are sessionized. Late rows simply add partials to an old hour:
 no watermark, no lateness cut-off, no unbounded state store.
-
-Re-sent copies within ten minutes are dropped with per-value state that
-expires on an event-time watermark, so the state covers ten minutes of send
-time only.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from landfall.operators.actions import kind_counts, valid_id
-from landfall.operators.decode import landed_rows, without_tombstones
-from landfall.schemas import LANDED_COLUMNS
-from landfall.sinks import filesystem as fsx, landing
+from landfall.operators.decode import landed_rows
+from landfall.sinks import filesystem as fsx
 
 # Runs are first built per (user, minute): a user busy enough to hold a large
 # share of an hour is still split over many tasks, and the second pass sees at
@@ -54,17 +47,26 @@ def _run_partials(stream: DataFrame, root: str, per_batch, available_now: bool =
     return writer.start()
 
 
-def read_partials(spark: SparkSession, root: str) -> DataFrame:
-    """The partial rows of every batch, from one complete attempt per batch.
+def complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """One complete attempt's folder per batch id.
 
     An attempt that was stopped while writing has no ``_SUCCESS`` file and does not count.
     """
-    complete = {}
+    complete: dict[int, str] = {}
     for marker in fsx.glob(spark, f"{root}/partials/*/*/_SUCCESS"):
         attempt = marker.path.rsplit("/", 1)[0]
-        batch = attempt.rsplit("/", 1)[0]
+        batch = int(attempt.rsplit("/", 2)[1].removeprefix("batch_id="))
         complete[batch] = min(attempt, complete.get(batch, attempt))
-    return spark.read.option("basePath", f"{root}/partials").parquet(*complete.values()).drop("batch_id", "attempt")
+    return complete
+
+
+def read_partials(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The partial rows of every batch, from one complete attempt per batch."""
+    folders = complete_attempts(spark, root).values()
+    if schema and not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", f"{root}/partials").parquet(*folders).drop("batch_id", "attempt")
 
 
 def hourly_action_counts(spark: SparkSession, topic_stream: DataFrame, root: str) -> DataFrame:
@@ -139,103 +141,6 @@ def user_session_windows(spark: SparkSession, topic_stream: DataFrame, root: str
     return sessionize(read_partials(spark, root).select("user_id", "t"), gap_ms)
 
 
-_SMALL_CHUNK = 64
-_KEPT_SCHEMA = "msg_partition int, msg_offset bigint, msg_ts timestamp, msg_value binary"
-
-
-def _dedupe_group(window_ms: int):
-    """State function: keep a copy only if the previous copy (kept or dropped) of
-    the same value was sent more than ``window_ms`` earlier.
-
-    Any two copies inside one ``window_ms``-wide bucket of send time are less
-    than ``window_ms`` apart, so only the first copy of a bucket can be kept
-    and only the last copy of a bucket matters to the next one. The group is
-    therefore read chunk by chunk and reduced to (first row, last time) per
-    bucket: memory grows with the time the group spans, never with the number
-    of copies, so a value sent a huge number of times is never held whole.
-    """
-
-    cols = ["msg_partition", "msg_offset", "msg_ts", "msg_value"]
-
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        firsts: dict[int, tuple] = {}
-        lasts: dict[int, int] = {}
-        for chunk in chunks:
-            ms = chunk["msg_ts"].values.astype("datetime64[ms]").astype("int64")
-            if len(chunk) <= _SMALL_CHUNK:
-                # Few rows (the usual case: a value sent once or twice): plain loop.
-                rows = zip(ms.tolist(), *(chunk[c].tolist() for c in cols))
-                for t, part, offset, ts, value in rows:
-                    bucket = t // window_ms
-                    held = firsts.get(bucket)
-                    if held is None or (t, part, offset) < held[0]:
-                        firsts[bucket] = ((t, part, offset), (part, offset, ts, value))
-                    lasts[bucket] = max(t, lasts.get(bucket, t))
-                continue
-            chunk = chunk.assign(t_ms=ms, t_bucket=ms // window_ms)
-            chunk = chunk.sort_values(["t_ms", "msg_partition", "msg_offset"], kind="mergesort")
-            heads = chunk.drop_duplicates("t_bucket", keep="first")
-            tails = chunk.groupby("t_bucket")["t_ms"].max()
-            for row in heads.itertuples(index=False):
-                candidate = (row.t_ms, row.msg_partition, row.msg_offset)
-                held = firsts.get(row.t_bucket)
-                if held is None or candidate < held[0]:
-                    firsts[row.t_bucket] = (candidate, tuple(getattr(row, c) for c in cols))
-            for bucket, last in tails.items():
-                lasts[bucket] = max(last, lasts.get(bucket, last))
-        previous = state.get[0] if state.exists else None
-        kept = []
-        for bucket in sorted(firsts):
-            (first_ms, _, _), row = firsts[bucket]
-            if previous is None or first_ms - previous > window_ms:
-                kept.append(row)
-            previous = lasts[bucket]
-        state.update((previous,))
-        expiry = previous + window_ms + 1
-        if expiry > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(expiry)
-        else:
-            state.remove()
-        yield pd.DataFrame(kept, columns=cols)
-
-    return step
-
-
-def dedupe_and_land(
-    spark: SparkSession, topic_stream: DataFrame, root: str, window_ms: int = 600_000
-) -> DataFrame:
-    """Drop re-sent copies sent within ``window_ms`` of the previous copy, land the rest.
-
-    State per message value is one timestamp; it expires once the event-time
-    watermark (send time minus the window) passes, and lives in the query
-    checkpoint across restarts.
-    """
-    msgs = without_tombstones(topic_stream).select("msg_partition", "msg_offset", "msg_ts", "msg_value")
-    kept = msgs.withWatermark("msg_ts", f"{window_ms // 1000} seconds").groupBy("msg_value").applyInPandasWithState(
-        _dedupe_group(window_ms),
-        outputStructType=_KEPT_SCHEMA,
-        stateStructType="last_ms bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    out = f"{root}/landed"
-    q = (
-        landed_rows(kept)
-        .select(*LANDED_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("dt", "hr")
-        .option("path", out)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return landing.read_landed(spark, out)
-
-
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 # Over a view ``landed`` of landed rows: counts per hour.
@@ -256,12 +161,3 @@ f AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t) <= 1
 g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
 SELECT user_id, min(t) AS start_ms, max(t) AS end_ms, count(*) AS actions FROM g GROUP BY user_id, sid
 """
-
-# Over a view ``action_messages``: messages kept when no identical value was sent
-# at most ten minutes before (ties by partition and offset).
-DEDUPED_MESSAGES_SQL = """
-SELECT * EXCLUDE (prev_ms) FROM (
-  SELECT *, lag(epoch_ms(msg_ts)) OVER (PARTITION BY msg_value ORDER BY msg_ts, msg_partition, msg_offset) AS prev_ms
-  FROM action_messages WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0
-) WHERE prev_ms IS NULL OR epoch_ms(msg_ts) - prev_ms > 600000
-"""

@@ -126,13 +126,13 @@ def test_duration_quantiles_rank_error(spark, sf001):
             assert positions and min(abs(p - q * n) for p in positions) <= max(1, 0.01 * n) + 1
 
 
-def test_pagerank_paths_agree(spark, sf001):
+def test_pagerank_of_pages_sums_to_one_and_reports_missing_convergence(spark, sf001):
     edges = sessions.page_jump_edges(jobs.landed(spark, sf001))
-    small = {r.page_id: r.rank for r in graph.pagerank(edges).collect()}
-    dist = {r.page_id: r.rank for r in graph.pagerank_distributed(edges, tol=1e-10).collect()}
-    assert set(small) == set(dist)
-    assert abs(sum(small.values()) - 1.0) < 1e-9
-    assert max(abs(small[k] - dist[k]) for k in small) < 1e-8
+    ranks = {r.page_id: r.rank for r in graph.pagerank(edges).collect()}
+    assert set(ranks) == {p for e in edges.collect() for p in (e.src, e.dst)}
+    assert abs(sum(ranks.values()) - 1.0) < 1e-9
+    with pytest.raises(RuntimeError, match="still move"):
+        graph.pagerank(edges, max_rounds=1, rounds_per_job=1)
 
 
 def test_pagerank_matches_dense_solution(spark):

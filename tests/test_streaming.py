@@ -32,7 +32,7 @@ def test_dedupe_keeps_copies_by_the_chain_rule_for_a_hot_value(spark):
     import random
 
     from landfall.schemas import TOPIC_SCHEMA
-    from landfall.streaming.aggregates import dedupe_and_land
+    from landfall.streaming.dedupe import dedupe_and_land
 
     rnd = random.Random(11)
     # Made-up messages: one value sent 500 times, a few others once or twice.
@@ -70,3 +70,35 @@ def test_throughput_report_accounts_for_every_message(spark, sf001):
     report = jobs.ingest_throughput_report(spark, sf001).collect()
     assert report and sum(r.input_rows for r in report) == jobs.topic(spark, sf001).count()
     assert all(r.trigger_ms >= r.write_ms >= 0 for r in report)
+
+
+def test_dedupe_over_batches_and_restarts_keeps_late_originals(spark):
+    import datetime as dt
+
+    from landfall.schemas import TOPIC_SCHEMA
+    from landfall.streaming.dedupe import dedupe_and_land
+
+    topic_dir, root = new_work_path(spark, "t-batches-topic"), new_work_path(spark, "t-batches")
+    offset = iter(range(100))
+
+    def send(*messages):
+        """Made-up messages (user, minute of sending) as one more file of the topic."""
+        rows = [
+            (0, next(offset), dt.datetime(2024, 5, 1, 12) + dt.timedelta(minutes=m), "user_actions", None,
+             b'{"user_id": %d, "action_time": 1714521600000}' % user)
+            for user, m in messages
+        ]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(topic_dir)
+
+    def landed():
+        stream = read_topic_files_stream(spark, topic_dir, max_files_per_trigger=1)
+        return sorted(r.user_id for r in dedupe_and_land(spark, stream, root).collect())
+
+    send((1, 0), (2, 0), (2, 9))
+    send((1, 10), (3, 11))  # user 1's message again, ten minutes later
+    assert landed() == [1, 2, 3]
+    send((1, 20), (2, 20), (4, -41))  # a chain of copies goes on, user 2's ended, user 4's is late
+    assert landed() == [1, 2, 2, 3, 4]
+    send((3, 8))  # sent before its copy, but the copy has landed
+    assert landed() == [1, 2, 2, 3, 4]
+    assert landed() == [1, 2, 2, 3, 4]
