@@ -1,7 +1,7 @@
 """Small Hadoop FileSystem helpers (work on local paths and object stores alike).
 
 Only metadata operations run here, on the driver: listing partition folders,
-writing empty marker files and renaming folders. Data never passes through.
+writing empty marker files and deleting temporary folders. Data never passes through.
 """
 
 from __future__ import annotations
@@ -27,10 +27,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def _path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
-
-
 def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -53,30 +49,12 @@ def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
     ]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create (or replace) an empty file."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    parent = _path(spark, dst).getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(p, _path(spark, dst)))
-
-
 def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, recursive))
-
-
-def is_data_file(info: FileInfo) -> bool:
-    """Data files are visible files: not hidden ('_' or '.') and not folders."""
-    return not info.is_dir and not info.name.startswith(("_", "."))

@@ -3,17 +3,20 @@
 Writes bound every file by an estimated size, mark every partition that
 received committed data with an empty ``_SUCCESS`` file, and read the table
 back with ``dt`` and ``hr`` kept as strings.
+
+Compaction and day replacement leave the written files alone, since a stream may
+own them. They add a version: new files, a list of the files that these replace, and
+a marker that makes both count at once. :func:`read_landed` follows the versions.
 """
 
 from __future__ import annotations
 
 import math
-import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.schemas import LANDED_COLUMNS, LANDED_SCHEMA
@@ -26,7 +29,11 @@ TARGET_FILE_BYTES = 100 * 1024 * 1024
 # long keywords are bigger; compaction then uses each partition's actual
 # bytes per row.
 BYTES_PER_ROW = 24
+# Rows are dealt to the writers of an hour by hash, so one may get a little more than its share.
+FILE_SLACK = 1.05
 MARKER = "_SUCCESS"
+# Rewritten partitions lie in this folder of the table; other readers of the table skip it.
+VERSIONS = "_versions"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark's own job marker at the table root is turned off: only partitions with
 # data carry a marker.
@@ -53,60 +60,102 @@ def object_store_options(endpoint: str, path_style: bool = True, access_key: str
     return opts
 
 
+def _with_writer(rows: DataFrame, sizes: list[tuple], target_bytes: int, spread: Column) -> tuple[DataFrame, int]:
+    """``rows`` with the number of the task that writes each, and how many tasks there are.
+
+    ``sizes`` has (dt, hr, bytes) of every partition. A partition gets a task, and so a
+    file, per ``target_bytes``, among which ``spread`` deals its rows; small ones share.
+    """
+    spark = rows.sparkSession
+    share = min(target_bytes, sum(size for *_, size in sizes) / spark.sparkContext.defaultParallelism)
+    writers, task, held = [], 0, 0
+    for dt, hr, size in sizes:
+        files = max(1, math.ceil(size / target_bytes))
+        if held and held + size > share:
+            task, held = task + 1, 0
+        writers.append((dt, hr, task, files))
+        task, held = (task + files, 0) if files > 1 else (task, held + size)
+    of = spark.createDataFrame(writers, "dt_of string, hr_of string, first_writer int, files int")
+    same = F.col("dt").eqNullSafe(F.col("dt_of")) & F.col("hr").eqNullSafe(F.col("hr_of"))
+    # one row per hour of the table, so small enough for every task
+    numbered = rows.join(F.broadcast(of), same).withColumn("writer", F.col("first_writer") + F.pmod(spread, "files").cast("int"))
+    return numbered, task + 1
+
+
+def _write_partitions(rows: DataFrame, sizes: list[tuple], root: str, mode: str, target_bytes: int, spread: Column, **options) -> None:
+    """Write ``rows`` with the files that ``sizes`` ask for, then mark the partitions."""
+    numbered, tasks = _with_writer(rows, sizes, target_bytes, spread)
+    writer = numbered.repartitionById(tasks, "writer").select(*LANDED_COLUMNS).write.mode(mode)
+    writer.options(**_WRITE_OPTIONS, **options).partitionBy("dt", "hr").parquet(root)
+    mark_partition_values(rows.sparkSession, root, [(dt, hr) for dt, hr, _ in sizes])
+
+
 def write_landed(
     landed: DataFrame,
     root: str,
     mode: str = "append",
     target_file_bytes: int = TARGET_FILE_BYTES,
     bytes_per_row: int = BYTES_PER_ROW,
-    mark: bool = True,
 ) -> None:
     """Write landed rows under ``root/dt=/hr=`` and mark the partitions written.
 
-    Rows are rebalanced on (dt, hr) first, so each partition is written by few
-    tasks (few files) while adaptive execution splits a hot hour over several
-    tasks; ``maxRecordsPerFile`` caps each file near ``target_file_bytes``.
+    The rows of each hour are counted first: an hour gets a writer task per
+    ``target_file_bytes``, so a busy hour is spread and its files are still few.
     """
-    spark = landed.sparkSession
-    start_ms = int(time.time() * 1000) - 1000
-    (
-        landed.select(*LANDED_COLUMNS)
-        .hint("rebalance", "dt", "hr")
-        .write.mode(mode)
-        .options(**_WRITE_OPTIONS)
-        .option("maxRecordsPerFile", rows_per_file(target_file_bytes, bytes_per_row))
-        .partitionBy("dt", "hr")
-        .parquet(root)
-    )
-    if mark:
-        mark_partitions(spark, root, since_ms=start_ms)
+    counts = landed.groupBy("dt", "hr").count().orderBy("dt", "hr").collect()
+    sizes = [(r["dt"], r["hr"], r["count"] * bytes_per_row) for r in counts]
+    cap = math.ceil(rows_per_file(target_file_bytes, bytes_per_row) * FILE_SLACK)
+    _write_partitions(landed, sizes, root, mode, target_file_bytes, F.xxhash64(*LANDED_COLUMNS), maxRecordsPerFile=cap)
 
 
-def partition_dirs(spark: SparkSession, root: str) -> list[fsx.FileInfo]:
-    return [d for d in fsx.glob(spark, f"{root.rstrip('/')}/dt=*/hr=*") if d.is_dir]
+def live_versions(spark: SparkSession, root: str) -> list[str]:
+    """Published versions of rewritten partitions, the oldest first."""
+    return sorted(f.name for f in fsx.glob(spark, f"{root}/{VERSIONS}/live/*"))
 
 
-def written_partitions(spark: SparkSession, root: str, since_ms: int | None = None) -> list[tuple[str | None, str | None]]:
-    """(dt, hr) of partitions holding data files (modified at or after ``since_ms``).
-
-    One Spark query over the files' metadata: only partition values and file
-    times are read, and the result has one row per partition.
-    """
-    files = read_landed(spark, root).select("dt", "hr", F.col("_metadata.file_modification_time").alias("m"))
-    if since_ms is not None:
-        files = files.filter(F.col("m") >= F.timestamp_millis(F.lit(since_ms)))
-    return [(r["dt"], r["hr"]) for r in files.select("dt", "hr").distinct().collect()]
+def _not_replaced(spark: SparkSession, root: str, versions: list[str], found: DataFrame) -> DataFrame:
+    """``found`` (with dt, hr and file) without what comes from files that a version replaced."""
+    old = spark.read.schema("dt_of string, hr_of string, file_of string").parquet(*[f"{root}/{VERSIONS}/replaced/{v}" for v in versions])
+    same = F.col("dt").eqNullSafe(F.col("dt_of")) & F.col("hr").eqNullSafe(F.col("hr_of")) & (F.col("file") == F.col("file_of"))
+    return found.join(old, same, "left_anti")
 
 
-def mark_partitions(spark: SparkSession, root: str, since_ms: int | None = None) -> list[tuple[str | None, str | None]]:
-    """Write ``_SUCCESS`` into every partition folder holding data files.
+def data_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per live data file of the table: dt, hr, file, path, size and commit time.
 
-    With ``since_ms``, only folders with a data file modified at or after that
-    time are (re)marked. Returns the marked (dt, hr) values.
+    Comes from the folder listing (or a stream's own list of files); no file is opened.
     """
-    parts = written_partitions(spark, root, since_ms)
-    mark_partition_values(spark, root, parts)
-    return parts
+    root = root.rstrip("/")
+    value = lambda name: F.nullif(F.regexp_extract("path", f"/{name}=([^/]*)/", 1), F.lit(NULL_PARTITION))
+    columns = [
+        value("dt").alias("dt"),
+        value("hr").alias("hr"),
+        F.substring_index("path", "/", -1).alias("file"),
+        "path",
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("committed"),
+    ]
+    files = spark.read.format("binaryFile").load(root).select(columns)
+    versions = live_versions(spark, root)
+    if not versions:
+        return files
+    rows = f"{root}/{VERSIONS}/rows"
+    newer = spark.read.format("binaryFile").option("basePath", rows).load([f"{rows}/version={v}" for v in versions])
+    return _not_replaced(spark, root, versions, files.unionByName(newer.select(columns)))
+
+
+def _stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows, each with its file's name and its place in the file."""
+    root = root.rstrip("/")
+    columns = [*LANDED_COLUMNS, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    reader = spark.read.schema(LANDED_SCHEMA)
+    stored = reader.parquet(root).select(columns)
+    versions = live_versions(spark, root)
+    if not versions:
+        return stored
+    rows = f"{root}/{VERSIONS}/rows"
+    newer = reader.option("basePath", rows).parquet(*[f"{rows}/version={v}" for v in versions])
+    return _not_replaced(spark, root, versions, stored.unionByName(newer.select(columns)))
 
 
 def mark_partition_values(spark: SparkSession, root: str, partitions: list[tuple[str | None, str | None]]) -> None:
@@ -124,7 +173,7 @@ def mark_partition_values(spark: SparkSession, root: str, partitions: list[tuple
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed table, dt and hr read as strings (the null partition as null)."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(root)
+    return _stored_rows(spark, root).select(*LANDED_COLUMNS)
 
 
 def hour_range_filter(first: tuple[str, str], last: tuple[str, str]):
@@ -145,143 +194,99 @@ def read_landed_hours(spark: SparkSession, root: str, first: tuple[str, str], la
 
 
 def partition_file_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per partition: rows, data files and largest file size, from the files' metadata."""
-    t = read_landed(spark, root).select("dt", "hr", "_metadata.file_path", "_metadata.file_size")
-    return t.groupBy("dt", "hr").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("file_path").alias("files"),
-        F.max("file_size").alias("max_file_bytes"),
-    )
+    """Per partition: rows, data files and largest file size."""
+    rows = read_landed(spark, root).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"))
+    files = data_files(spark, root).groupBy(F.col("dt").alias("dt_of"), F.col("hr").alias("hr_of"))
+    files = files.agg(F.count(F.lit(1)).alias("files"), F.max("size").alias("max_file_bytes"))
+    same = F.col("dt").eqNullSafe(F.col("dt_of")) & F.col("hr").eqNullSafe(F.col("hr_of"))
+    return rows.join(files, same).select("dt", "hr", "rows", "files", "max_file_bytes")
 
 
 def partition_file_ages(spark: SparkSession, root: str) -> DataFrame:
     """Per partition: data files and the first and last file commit time.
 
     A late hour keeps receiving files long after its own end; the gap between
-    the hour and its last commit shows how late data arrives. Taken from the
-    files' metadata only.
+    the hour and its last commit shows how late data arrives.
     """
-    files = (
-        read_landed(spark, root)
-        .select(
-            "dt",
-            "hr",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("committed"),
-        )
-        .distinct()
-    )
-    return files.groupBy("dt", "hr").agg(
+    return data_files(spark, root).groupBy("dt", "hr").agg(
         F.count(F.lit(1)).alias("files"),
         F.min("committed").alias("first_commit"),
         F.max("committed").alias("last_commit"),
     )
 
 
-def _partition_value(folder_name: str) -> str | None:
-    value = folder_name.split("=", 1)[1]
-    return None if value == NULL_PARTITION else value
-
+def partition_markers(spark: SparkSession, root: str) -> DataFrame:
+    """(dt, hr, marked) for every partition folder that holds data files."""
+    root = root.rstrip("/")
+    places = [f"{top}/dt=*/hr=*/{MARKER}" for top in (root, f"{root}/{VERSIONS}/rows/version=*")]
+    marked = [(m.path.rsplit("/", 1)[0],) for place in places for m in fsx.glob(spark, place)]
+    markers = spark.createDataFrame(marked, "folder string").withColumn("marked", F.lit(True))
+    folders = data_files(spark, root).select("dt", "hr", F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct()
+    return folders.join(markers, "folder", "left").select("dt", "hr", F.coalesce("marked", F.lit(False)).alias("marked"))
 
-def partition_of_path(path: str) -> tuple[str | None, str | None]:
-    """(dt, hr) of a data file path ``.../dt=<dt>/hr=<hr>/<file>``."""
-    parts = unquote(path).rstrip("/").split("/")
-    return _partition_value(parts[-3]), _partition_value(parts[-2])
 
+def _publish(spark: SparkSession, root: str, replaced: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+    """Put a new version in place of the ``replaced`` files (rows of :func:`data_files`).
 
-def partition_markers(spark: SparkSession, root: str) -> DataFrame:
-    """(dt, hr, marked) for every partition folder that holds data files."""
-    rows = []
-    for d in partition_dirs(spark, root):
-        names = {f.name: f for f in fsx.list_dir(spark, d.path)}
-        if not any(fsx.is_data_file(f) for f in names.values()):
-            continue
-        dt_name = d.path.rstrip("/").split("/")[-2]
-        rows.append((_partition_value(dt_name), _partition_value(d.name), MARKER in names))
-    return spark.createDataFrame(rows, "dt string, hr string, marked boolean")
+    ``write`` gets the list of these files, as stored, and the folder for the new rows.
+    Readers follow the version from the moment its marker exists, which is written last.
+    One version may be written at a time.
+    """
+    version = f"{len(live_versions(spark, root)):08d}-{uuid.uuid4().hex[:12]}"
+    store = f"{root}/{VERSIONS}"
+    listed = f"{store}/replaced/{version}"
+    replaced.select(F.col("dt").alias("dt_of"), F.col("hr").alias("hr_of"), F.col("file").alias("file_of")).write.parquet(listed)
+    write(spark.read.parquet(listed), f"{store}/rows/version={version}")
+    fsx.touch(spark, f"{store}/live/{version}")
 
 
-def _swap_in(spark: SparkSession, live: str, staged: str, backup: str) -> None:
-    """Replace folder ``live`` by ``staged``; the old folder moves to ``backup``.
+def replace_day(spark: SparkSession, landed_day: DataFrame, root: str, day: str, **write_args) -> None:
+    """Replace every hour of ``dt=day`` by the rows of ``landed_day``.
 
-    Two renames: the folder is briefly absent between them on file systems
-    without an atomic directory swap.
+    The table may belong to a running stream: rows that it lands later are added to
+    the new version of the day.
     """
-    moved = not fsx.exists(spark, live) or fsx.rename(spark, live, backup)
-    if not (moved and fsx.rename(spark, staged, live)):
-        raise OSError(f"could not move {staged} to {live}; both folders are left as they are")
+    root = root.rstrip("/")
+    files = data_files(spark, root).filter(F.col("dt") == day)
+    _publish(spark, root, files, lambda _, folder: write_landed(landed_day.filter(F.col("dt") == day), folder, **write_args))
 
 
-def _require_batch_root(spark: SparkSession, root: str) -> None:
-    """A stream lists its files in a log of its own; moving them would make the table unreadable."""
-    if fsx.exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
-        raise ValueError(f"{root} is written by a stream; copy its rows to a table of their own first")
+def partitions_to_compact(files: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> list[tuple]:
+    """(dt, hr, bytes) of partitions with more files than their size needs, or too large ones."""
+    sizes = files.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.max("size").alias("largest"))
+    many = F.col("files") > F.ceil(F.col("bytes") / target_file_bytes) + 1
+    # rewritten files come out a little smaller, which must not ask for another run
+    small = (F.col("files") > 1) & (F.col("bytes") < 0.8 * target_file_bytes)
+    chosen = sizes.filter(many | small | (F.col("largest") > 1.1 * target_file_bytes)).orderBy("dt", "hr")
+    return [(r["dt"], r["hr"], r["bytes"]) for r in chosen.collect()]
 
 
-def replace_day(spark: SparkSession, landed_day: DataFrame, root: str, day: str, **write_args) -> str:
-    """Replace every hour of ``dt=day`` by the rows of ``landed_day``.
+def compact_partitions(spark: SparkSession, root: str, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Rewrite partitions whose files are too many or too large for their size.
 
-    The new rows are written to a hidden staging folder under ``root`` (readers
-    skip folders starting with '_'), marked, and then swapped in for the old
-    day folder, which is kept under ``root/_replaced-<id>/``. Returns that folder.
+    A partition of B bytes is written to ceil(B / target) files; rows never change.
+    Many small files are larger than their rows need, so what was written is measured
+    and, if needed, written once more. Returns the partitions rewritten, none if
+    nothing was to do. The table may belong to a running stream.
     """
-    _require_batch_root(spark, root)
-    run = uuid.uuid4().hex[:12]
-    staging = f"{root.rstrip('/')}/_staging-{run}"
-    backup = f"{root.rstrip('/')}/_replaced-{run}"
-    write_landed(landed_day.filter(F.col("dt") == day), staging, mode="append", **write_args)
-    staged_day = f"{staging}/dt={day}"
-    if fsx.exists(spark, staged_day):
-        _swap_in(spark, f"{root.rstrip('/')}/dt={day}", staged_day, f"{backup}/dt={day}")
-    elif fsx.exists(spark, f"{root.rstrip('/')}/dt={day}"):
-        fsx.rename(spark, f"{root.rstrip('/')}/dt={day}", f"{backup}/dt={day}")
-    fsx.delete(spark, staging)
-    return backup
-
-
-def compact_partitions(
-    spark: SparkSession,
-    root: str,
-    target_file_bytes: int = TARGET_FILE_BYTES,
-) -> list[str]:
-    """Rewrite partitions holding more files than their size needs into few files.
-
-    A partition of B bytes needs ceil(B / target) files (at least one); those
-    with more are read, rewritten with a row cap derived from their own bytes
-    per row, marked, and swapped in folder by folder. Replaced folders are kept
-    under ``root/_compacted-<id>/``. Rows never change; running it again finds
-    nothing to do. Returns the rewritten partition folders.
-    """
-    _require_batch_root(spark, root)
-    # File counts and sizes per partition come from one Spark query over the
-    # files' metadata; only the (small) per-partition result reaches the driver.
-    files = (
-        read_landed(spark, root)
-        .select("dt", "hr", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-        .distinct()
-    )
-    per_partition = files.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
-    need = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes)))
-    chosen_rows = per_partition.filter(F.col("files") > need).collect()
-    if not chosen_rows:
-        return []
-    keys = [(r["dt"], r["hr"]) for r in chosen_rows]
-    bytes_total = sum(r["bytes"] for r in chosen_rows)
-    run = uuid.uuid4().hex[:12]
-    staging = f"{root.rstrip('/')}/_staging-{run}"
-    backup = f"{root.rstrip('/')}/_compacted-{run}"
-    key_col = F.concat_ws("/", F.coalesce("dt", F.lit(NULL_PARTITION)), F.coalesce("hr", F.lit(NULL_PARTITION)))
-    wanted = [f"{dt or NULL_PARTITION}/{hr or NULL_PARTITION}" for dt, hr in keys]
-    rows = read_landed(spark, root).filter(key_col.isin(wanted))
-    rows_hint = rows.count()
-    per_row = max(1, bytes_total // max(1, rows_hint))
-    write_landed(rows, staging, mode="append", target_file_bytes=target_file_bytes, bytes_per_row=per_row)
-    done = []
-    for dt, hr in keys:
-        rel = f"dt={dt or NULL_PARTITION}/hr={hr or NULL_PARTITION}"
-        staged = f"{staging}/{rel}"
-        if fsx.exists(spark, staged):
-            _swap_in(spark, f"{root.rstrip('/')}/{rel}", staged, f"{backup}/{rel}")
-            done.append(rel)
-    fsx.delete(spark, staging)
+    root = root.rstrip("/")
+    done: list[str] = []
+    for _ in range(2):
+        files = data_files(spark, root)
+        sizes = partitions_to_compact(files, target_file_bytes)
+        if not sizes:
+            break
+        names = [f"dt={dt or NULL_PARTITION}/hr={hr or NULL_PARTITION}" for dt, hr, _ in sizes]
+        chosen = F.concat(
+            F.lit("dt="), F.coalesce("dt", F.lit(NULL_PARTITION)), F.lit("/hr="), F.coalesce("hr", F.lit(NULL_PARTITION))
+        ).isin(names)
+
+        def write(replaced: DataFrame, folder: str) -> None:
+            same = F.col("dt").eqNullSafe(F.col("dt_of")) & F.col("hr").eqNullSafe(F.col("hr_of")) & (F.col("file") == F.col("file_of"))
+            rows = _stored_rows(spark, root).filter(chosen).join(replaced, same, "left_semi")
+            place = F.hash("file").cast("bigint") + F.col("row")  # deals rows evenly
+            _write_partitions(rows, sizes, folder, "append", target_file_bytes, place)
+
+        _publish(spark, root, files.filter(chosen), write)
+        done += [name for name in names if name not in done]
     return done

@@ -37,6 +37,32 @@ def test_row_cap_bounds_files(spark):
     assert stats.rows == 5 and stats.files == 3
 
 
+def test_a_large_hour_keeps_the_file_bound_when_written_and_compacted(spark):
+    target = 200_000
+    text = F.sha2(F.col("id").cast("string"), 256)
+    hour = F.when(F.col("id") < 39_000, "00").otherwise(F.format_string("%02d", F.col("id") % 23 + 1))
+    df = spark.range(40_000).select(F.lit("2024-05-01").alias("dt"), hour.alias("hr"), text.alias("session_id"), F.col("id").alias("action_time_ms"))
+    for c in landing.LANDED_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast(landing.LANDED_SCHEMA[c].dataType))
+
+    def within_bounds(root):
+        parts = landing.data_files(spark, root).groupBy("dt", "hr").agg(F.count("*").alias("n"), F.sum("size").alias("b"), F.max("size").alias("m"))
+        return all(p.n <= -(-p.b // target) + 1 and p.m <= 1.1 * target for p in parts.collect())
+
+    root = new_work_path(spark, "t-large-hour")
+    landing.write_landed(df, root, target_file_bytes=target, bytes_per_row=72)
+    assert within_bounds(root)
+    assert landing.compact_partitions(spark, root, target) == []
+    for bytes_per_row in (1, 1_000):  # one file that is too large, then many small ones
+        root = new_work_path(spark, "t-large-hour")
+        landing.write_landed(df, root, target_file_bytes=target, bytes_per_row=bytes_per_row)
+        assert not within_bounds(root)
+        assert "dt=2024-05-01/hr=00" in landing.compact_partitions(spark, root, target)
+        assert within_bounds(root) and landing.read_landed(spark, root).distinct().count() == 40_000
+        assert landing.compact_partitions(spark, root, target) == []
+
+
 def test_replace_day_twice_and_compaction_keep_rows(spark, sf001):
     rows = jobs.landed(spark, sf001)
     root = new_work_path(spark, "t-replace")

@@ -1,8 +1,5 @@
-"""Partial results of a stream whose batch was attempted twice, and tables that it writes."""
+"""Partial results of a stream whose batch was attempted twice."""
 
-import pytest
-
-from landfall.sinks import landing
 from landfall.streaming.aggregates import read_partials
 
 
@@ -11,9 +8,3 @@ def test_unfinished_attempts_do_not_count(spark, tmp_path):
         spark.range(rows).write.parquet(f"{tmp_path}/partials/batch_id=0/attempt={attempt}")
     (tmp_path / "partials/batch_id=0/attempt=a1/_SUCCESS").unlink()
     assert read_partials(spark, str(tmp_path)).count() == 5
-
-
-def test_streamed_tables_are_not_compacted(spark, tmp_path):
-    (tmp_path / "_spark_metadata").mkdir()
-    with pytest.raises(ValueError, match="written by a stream"):
-        landing.compact_partitions(spark, str(tmp_path))

@@ -3,7 +3,10 @@
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from landfall import jobs
+from landfall.operators import decode
 from landfall.settings import new_work_path
 from landfall.sinks import landing
 from landfall.sources import tables
@@ -27,6 +30,36 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001):
     assert all(m.marked for m in landing.partition_markers(spark, settings.output).collect())
 
 
+def test_streamed_table_is_compacted_and_revised_while_late_rows_arrive(spark, sf001):
+    topic_dir = new_work_path(spark, "t-live-topic")
+    messages = jobs.topic(spark, sf001)
+    settings = ingest.IngestSettings(output=new_work_path(spark, "t-live"), checkpoint=new_work_path(spark, "t-live-ck"))
+
+    def stream(part):
+        """Lands one more third of the topic."""
+        messages.filter(f"pmod(msg_offset, 3) = {part}").coalesce(1).write.mode("append").parquet(topic_dir)
+        ingest.ingest_available(spark, read_topic_files_stream(spark, topic_dir), settings)
+
+    def rows(*parts):
+        return decode.landed_rows(messages.filter(F.pmod("msg_offset", F.lit(3)).isin(*parts)))
+
+    def same(want):
+        got = landing.read_landed(spark, settings.output)
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+    stream(0)
+    stream(1)
+    assert landing.compact_partitions(spark, settings.output)
+    same(rows(0, 1))
+    assert landing.compact_partitions(spark, settings.output) == []
+    day = rows(0).filter("dt is not null").agg(F.max("dt")).first()[0]
+    landing.replace_day(spark, rows(0), settings.output, day)
+    same(rows(0, 1).filter(f"dt is null or dt <> '{day}'").union(rows(0).filter(f"dt = '{day}'")))
+    stream(2)  # late rows, of that day too
+    same(rows(0, 1, 2).filter(f"dt is null or dt <> '{day}'").union(rows(0, 2).filter(f"dt = '{day}'")))
+    assert all(m.marked for m in landing.partition_markers(spark, settings.output).collect())
+
+
 def test_dedupe_keeps_copies_by_the_chain_rule_for_a_hot_value(spark):
     import datetime as dt
     import random
