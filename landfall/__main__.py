@@ -3,11 +3,12 @@
     python -m landfall <job> <table folder> <output path> [--checkpoint-dir DIR]
     python -m landfall --list
     python -m landfall ingest --brokers B --topic T --output O --checkpoint C [--tz Z]
-    python -m landfall publish --log-path L --brokers B --topic T
+    python -m landfall publish --log-path L --brokers B --topic T [--watch-checkpoint C]
 
 ``<job>`` is any job of :mod:`landfall.jobs` that takes (spark, folder);
 ``ingest`` runs the continuous topic-to-Parquet landing until stopped;
-``publish`` sends the normalised rows of the raw log files to the topic.
+``publish`` sends the normalised rows of the raw log files to the topic, once or,
+with a checkpoint folder, for every file that arrives.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import SparkSession
 
 from landfall import jobs
 from landfall.plans.batch_jobs import publish_log_files
-from landfall.streaming.ingest import start_kafka_ingest
+from landfall.sinks.landing import object_store_options, use_object_store
+from landfall.sinks.topic import kafka_options
+from landfall.streaming.ingest import IngestSettings, run_until_one_stops, start_kafka_ingest
+from landfall.streaming.log_files import start_log_publisher
 
 _INPUT_HELPERS = {"topic", "log_lines", "landed"}
 
@@ -36,24 +40,48 @@ def available_jobs() -> dict[str, object]:
     return out
 
 
-def _service(argv: list[str]) -> int:
-    parser = argparse.ArgumentParser(prog=f"landfall {argv[0]}")
+def service_parser(name: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=f"landfall {name}")
     parser.add_argument("--brokers", required=True)
     parser.add_argument("--topic", default="user_actions")
-    if argv[0] == "ingest":
+    parser.add_argument("--store-endpoint", help="address of an S3-compatible store")
+    if name == "ingest":
         parser.add_argument("--output", required=True)
         parser.add_argument("--checkpoint", required=True)
         parser.add_argument("--tz", default="UTC")
         parser.add_argument("--trigger-seconds", type=int, default=60)
+        parser.add_argument("--start-offsets", default="latest", help="latest, earliest, or JSON of offsets per partition")
+        parser.add_argument("--group", default="landfall-ingest", help="prefix of the consumer group")
+        parser.add_argument("--file-mb", type=int, default=100)
+        parser.add_argument("--max-rows-per-trigger", type=int, default=20_000_000)
     else:
         parser.add_argument("--log-path", required=True)
-    args = parser.parse_args(argv[1:])
+        parser.add_argument("--watch-checkpoint", help="keep publishing new files, with the progress in this folder")
+    return parser
+
+
+def ingest_settings(args: argparse.Namespace) -> IngestSettings:
+    return IngestSettings(
+        output=args.output,
+        checkpoint=args.checkpoint,
+        tz=args.tz,
+        trigger_seconds=args.trigger_seconds,
+        target_file_bytes=args.file_mb * 1024 * 1024,
+        max_rows_per_trigger=args.max_rows_per_trigger,
+    )
+
+
+def _service(argv: list[str]) -> int:
+    args = service_parser(argv[0]).parse_args(argv[1:])
     spark = SparkSession.builder.appName(f"landfall-{argv[0]}").getOrCreate()
+    if args.store_endpoint:
+        use_object_store(spark, object_store_options(args.store_endpoint))
     if argv[0] == "ingest":
-        landing_query, _ = start_kafka_ingest(
-            spark, args.brokers, args.topic, args.output, args.checkpoint, args.tz, args.trigger_seconds
-        )
-        landing_query.awaitTermination()
+        source = {"starting_offsets": args.start_offsets, "group_id_prefix": args.group}
+        run_until_one_stops(spark, start_kafka_ingest(spark, args.brokers, args.topic, ingest_settings(args), **source))
+    elif args.watch_checkpoint:
+        target = kafka_options(args.brokers, args.topic)
+        start_log_publisher(spark, args.log_path, None, args.watch_checkpoint, kafka=target).awaitTermination()
     else:
         print(f"published {publish_log_files(spark, args.log_path, args.brokers, args.topic)} rows")
     return 0

@@ -326,8 +326,8 @@ def replay_topic_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_overwrite_day(spark: SparkSession, folder: str, day: str = "2024-05-10") -> DataFrame:
-    """Land the topic, then re-land one day twice; the table must not change."""
-    root = _backfill(spark, folder)
+    """Stream the topic into a table, then re-land one day twice; the table must not change."""
+    root = _ingested(spark, folder)
     for _ in range(2):
         landing.replace_day(spark, landed(spark, folder), root, day)
     return landing.read_landed(spark, root)
@@ -366,13 +366,17 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic into the landed table until caught up, then read the table back."""
+def _ingested(spark: SparkSession, folder: str) -> str:
     settings = ingest.IngestSettings(
         output=new_work_path(spark, "ingested"), checkpoint=new_work_path(spark, "ingest-checkpoint")
     )
     ingest.ingest_available(spark, _topic_stream(spark, folder), settings)
-    return landing.read_landed(spark, settings.output)
+    return settings.output
+
+
+def ingest_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the landed table until caught up, then read the table back."""
+    return landing.read_landed(spark, _ingested(spark, folder))
 
 
 def ingest_throughput_report(spark: SparkSession, folder: str) -> DataFrame:

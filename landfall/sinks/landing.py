@@ -47,8 +47,8 @@ def rows_per_file(target_bytes: int = TARGET_FILE_BYTES, bytes_per_row: int = BY
 def object_store_options(endpoint: str, path_style: bool = True, access_key: str | None = None, secret_key: str | None = None) -> dict[str, str]:
     """Hadoop S3A settings for an S3-compatible store with a custom endpoint.
 
-    Apply them with ``spark.conf.set('spark.hadoop.' + k, v)`` or on the
-    session builder; credentials are best left to the environment's provider chain.
+    Apply them with :func:`use_object_store`; credentials are best left to the
+    environment's provider chain.
     """
     opts = {
         "fs.s3a.endpoint": endpoint,
@@ -60,6 +60,12 @@ def object_store_options(endpoint: str, path_style: bool = True, access_key: str
     return opts
 
 
+def use_object_store(spark: SparkSession, options: dict[str, str]) -> None:
+    """Make every later read, write and marker of the session use these store settings."""
+    for key, value in options.items():
+        spark._jsc.hadoopConfiguration().set(key, value)
+
+
 def _with_writer(rows: DataFrame, sizes: list[tuple], target_bytes: int, spread: Column) -> tuple[DataFrame, int]:
     """``rows`` with the number of the task that writes each, and how many tasks there are.
 

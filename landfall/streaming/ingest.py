@@ -12,6 +12,7 @@ belong to, so late data refreshes the marker of an old partition too.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ class IngestSettings:
     ``output`` and ``checkpoint`` must be durable, shared folders (or object
     store paths). ``trigger_seconds`` is the commit interval; every trigger
     closes its files, so no file holds rows of triggers further apart.
-    ``hot_hour_salts`` > 1 spreads each hour of a micro-batch over that many
-    writer tasks, for streams where one hour carries a large share of a trigger.
+    ``max_rows_per_trigger`` bounds a trigger of the Kafka source. Most of its rows
+    belong to the last hour, which gets a writer task per ``target_file_bytes`` of them.
     """
 
     output: str
@@ -46,9 +47,13 @@ class IngestSettings:
     trigger_seconds: int = 60
     target_file_bytes: int = TARGET_FILE_BYTES
     bytes_per_row: int = BYTES_PER_ROW
-    hot_hour_salts: int = 1
+    max_rows_per_trigger: int | None = None
     query_name: str | None = None
 
+    @property
+    def last_hour_writers(self) -> int:
+        return max(1, math.ceil((self.max_rows_per_trigger or 0) * self.bytes_per_row / self.target_file_bytes))
+
 
 def _trigger(writer, settings: IngestSettings, available_now: bool):
     if available_now:
@@ -63,11 +68,11 @@ def start_ingest(topic_stream: DataFrame, settings: IngestSettings, available_no
     own event time, adding files to old partitions.
     """
     landed = landed_rows(topic_stream, settings.tz).select(*LANDED_COLUMNS)
-    # One writer task per (dt, hr) and salt: each trigger adds one file per
-    # touched partition (``hot_hour_salts`` files when a busy hour is spread
-    # over several tasks).
-    salt = F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(settings.hot_hour_salts))
-    landed = landed.repartition("dt", "hr", salt) if settings.hot_hour_salts > 1 else landed.repartition("dt", "hr")
+    # One writer task, and so one file, per hour that a trigger touches; only the hour
+    # just past is spread over several.
+    fresh = F.unix_millis(F.current_timestamp()) - F.col("action_time_ms") < 3_600_000
+    part = F.when(fresh, F.pmod(F.xxhash64(*LANDED_COLUMNS), F.lit(settings.last_hour_writers))).otherwise(0)
+    landed = landed.repartition("dt", "hr", part)
     writer = (
         landed.writeStream.format("parquet")
         .outputMode("append")
@@ -108,27 +113,30 @@ def ingest_available(spark: SparkSession, topic_stream: DataFrame, settings: Ing
 
 
 def start_kafka_ingest(
-    spark: SparkSession,
-    bootstrap_servers: str,
-    topic: str,
-    output: str,
-    checkpoint: str,
-    tz: str = "UTC",
-    trigger_seconds: int = 60,
-    hot_hour_salts: int = 1,
+    spark: SparkSession, bootstrap_servers: str, topic: str, settings: IngestSettings, **source_args: str
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """The ingest job: subscribe to ``topic`` and land it under ``output``.
+    """The ingest job: subscribe to ``topic`` and land it as ``settings`` say.
 
     Starts the exactly-once landing stream and the marker stream; both keep
-    their progress under ``checkpoint``. Requires the Kafka connector.
+    their progress under the checkpoint folder. ``source_args`` are those of
+    :func:`~landfall.sources.topic.kafka_source_options`, such as
+    ``starting_offsets`` and ``group_id_prefix``. Requires the Kafka connector.
     """
-    settings = IngestSettings(
-        output=output, checkpoint=checkpoint, tz=tz, trigger_seconds=trigger_seconds, hot_hour_salts=hot_hour_salts
+    stream = read_kafka_stream(
+        spark, bootstrap_servers, topic, max_offsets_per_trigger=settings.max_rows_per_trigger, **source_args
     )
-    stream = read_kafka_stream(spark, bootstrap_servers, topic)
     return start_ingest(stream, settings), start_markers(spark, settings)
 
 
+def run_until_one_stops(spark: SparkSession, queries: tuple[StreamingQuery, ...]) -> None:
+    """Wait for the first query to end, then stop the others; raises its error, if it failed."""
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def ingest_with_progress(spark: SparkSession, topic_stream: DataFrame, settings: IngestSettings) -> DataFrame:
     """Land what the topic holds now and report each micro-batch of the ingest.
 
