@@ -98,6 +98,7 @@ def validate_messages(topic: DataFrame) -> DataFrame:
     keys = F.json_object_keys(text)
     is_object = parsed.isNotNull() & keys.isNotNull()
     declared = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
+    written = F.from_json(text, "map<string,string>")  # a VARIANT holds 5.0 as 5
 
     converted, bad = [], []
     for name in MESSAGE_KEYS:
@@ -110,7 +111,8 @@ def validate_messages(topic: DataFrame) -> DataFrame:
                 r"^DECIMAL\(\d+,0\)$"
             )
             numeric = integral | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-            needs_conversion = (kind == "STRING") | (numeric & ~integral)
+            fraction = integral & F.coalesce(F.contains(F.try_element_at(written, F.lit(name)), F.lit(".")), F.lit(False))
+            needs_conversion = (kind == "STRING") | (numeric & ~integral) | fraction
             converted.append(F.when(present & needs_conversion, F.lit(name)))
             target = "bigint" if name in TIME_FIELDS else "int"
             numeric_text = (kind == "STRING") & F.trim(as_text).rlike(NUMBER)

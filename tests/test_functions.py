@@ -159,3 +159,14 @@ def test_long_quoted_field_counts_once(spark, size):
 def test_id_items_lose_any_white_space(spark):
     row = spark.createDataFrame([("1,\t2 ,\n3",)], "ids string").select(valid_ids(F.col("ids"))).first()
     assert row[0] == [1, 2, 3]
+
+
+def test_whole_numbers_written_with_a_fraction_count_as_converted(spark):
+    from landfall.operators.decode import validate_messages
+
+    # Made-up messages.
+    values = [b'{"user_id": 5.0, "page_id": 3}', b'{"user_id": 5, "search_keyword": "a.b"}', b'{"user_id": "5", "city_id": 1.5}']
+    rows = [(0, i, v) for i, v in enumerate(values)]
+    report = validate_messages(spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, msg_value binary"))
+    got = {r.msg_offset: (r.converted_keys, r.malformed) for r in report.collect()}
+    assert got == {0: (["user_id"], False), 1: ([], False), 2: (["city_id", "user_id"], False)}
