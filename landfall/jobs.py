@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators import (
     actions,
+    attribution,
+    baskets,
     decode,
     dedupe,
     graph,
@@ -228,6 +230,18 @@ def user_action_profile(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_action_profile(landed(spark, folder))
 
 
+def detect_crawler_users(spark: SparkSession, folder: str) -> DataFrame:
+    return users.detect_crawler_users(landed(spark, folder))
+
+
+def attribute_pays_to_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.attribute_pays_to_searches(landed(spark, folder))
+
+
+def paid_category_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.paid_category_rules(landed(spark, folder))
+
+
 def city_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.city_action_counts(landed(spark, folder), tables.read_cities(spark, folder))
 
@@ -350,10 +364,10 @@ def reconcile_topic_and_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_session_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Session table kept current by merging landed rows day by day (one day merged twice)."""
-    rows = landed(spark, folder)
-    state = new_work_path(spark, "session-state")
-    return session_merge.merge_by_day(spark, rows, state, repeat_one=True)
+    """Session table kept current by merging the landed table's days batch by batch."""
+    rows = landing.read_landed(spark, _backfill(spark, folder))
+    state = new_work_path(spark, "session-table")
+    return session_merge.merge_by_day(spark, rows, state)
 
 
 # --- streaming ------------------------------------------------------------------------

@@ -35,10 +35,10 @@ def decode_actions(topic: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def landing_columns(keep: list[str] | None = None) -> list[Column]:
     """The 12 landed data columns of a decoded row: action_time renamed, date dropped."""
-    cols = [
-        F.col("action_time").alias("action_time_ms") if c == "action_time_ms" else F.col(c)
-        for c in LANDED_DATA_COLUMNS
-    ]
+    # No date is less than the least long, so this is action_time; but it reads date, whose
+    # conversion would be pruned with the column, and a bad date must fail the job.
+    time = F.when(F.col("date") < F.lit(-(2**63)), None).otherwise(F.col("action_time")).alias("action_time_ms")
+    cols = [time if c == "action_time_ms" else F.col(c) for c in LANDED_DATA_COLUMNS]
     return [*(keep or []), *cols]
 
 

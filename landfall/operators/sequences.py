@@ -22,12 +22,14 @@ SEQ = "_seq"
 def dense_positions(df: DataFrame, order: list[str]) -> DataFrame:
     """``df`` with ``_seq``, the 0-based position of each row in the global ``order``.
 
-    Rows equal in all ``order`` columns may swap places; callers only read
-    columns that are part of ``order``, so such swaps never change a result.
+    The sorted rows and their ids are checkpointed to the shared folder before
+    positions are derived from them, so every reader sees the same positions even
+    if a task is recomputed.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).checkpoint(eager=True)
     # One row per sorted partition: its size and first id. Tiny by construction
     # (bounded by the number of shuffle partitions), so it is broadcast.
     parts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
@@ -46,19 +48,12 @@ def dense_positions(df: DataFrame, order: list[str]) -> DataFrame:
 def session_steps(landed: DataFrame) -> DataFrame:
     """(session_id, _seq, page_id) of rows with a session and a time, in session order.
 
-    Within a session rows are ordered by action_time_ms, then page_id. The
-    positioned steps are checkpointed to the shared folder once: the
-    neighbour joins read them two or three times, and every read sees the
-    same positions even if a task is recomputed.
+    Within a session rows are ordered by action_time_ms, then page_id.
     """
-    shared_dir(landed.sparkSession)
     rows = landed.filter(F.col("session_id").isNotNull() & F.col("action_time_ms").isNotNull()).select(
         "session_id", "action_time_ms", "page_id"
     )
-    steps = dense_positions(rows, ["session_id", "action_time_ms", "page_id"]).select(
-        "session_id", SEQ, "page_id"
-    )
-    return steps.checkpoint(eager=True)
+    return dense_positions(rows, ["session_id", "action_time_ms", "page_id"]).select("session_id", SEQ, "page_id")
 
 
 def _shifted(steps: DataFrame, by: int, page_name: str) -> DataFrame:

@@ -94,6 +94,28 @@ def user_action_profile(landed: DataFrame) -> DataFrame:
     )
 
 
+def detect_crawler_users(landed: DataFrame, min_hours_of_day: int = 20, min_daily_actions: int = 30) -> DataFrame:
+    """Accounts that behave like crawlers, with the figures that gave them away.
+
+    People sleep: over several days an account that acts in nearly every hour of the
+    day, and often on each active day, is not one person. Bursts of a busy shopper and
+    a regular visitor's few actions a day each miss one of the two conditions.
+    """
+    hours = landed.filter(valid_id(F.col("user_id")) & F.col("dt").isNotNull()).groupBy("user_id", "dt", "hr").agg(
+        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("pay_category_ids").isNotNull()).alias("pays")
+    )
+    users = hours.groupBy("user_id").agg(
+        F.sum("actions").alias("actions"),
+        F.count_distinct("dt").alias("days"),
+        F.count_distinct("hr").alias("hours_of_day"),
+        F.max("actions").alias("busiest_hour"),
+        F.sum("pays").alias("pays"),
+    )
+    return users.filter(
+        (F.col("hours_of_day") >= min_hours_of_day) & (F.col("actions") >= min_daily_actions * F.col("days"))
+    )
+
+
 # --- reference SQL (DuckDB) over a view ``landed`` of landed rows -----------------------
 
 _ACTIVE_SQL = "SELECT * FROM landed WHERE dt IS NOT NULL AND action_time_ms >= 0 AND user_id <> -1"
@@ -129,3 +151,12 @@ cities AS (
 SELECT b.user_id, b.actions, b.sessions, b.active_days, b.first_ms, b.last_ms, c.city_id AS top_city_id
 FROM base b LEFT JOIN cities c ON b.user_id = c.user_id AND c.r = 1
 """
+
+DETECT_CRAWLER_USERS_SQL = """
+SELECT user_id, count(*) AS actions, count(DISTINCT dt) AS days, count(DISTINCT hr) AS hours_of_day,
+       (SELECT max(n) FROM (SELECT count(*) AS n FROM landed h WHERE h.user_id = l.user_id AND dt IS NOT NULL GROUP BY dt, hr))
+         AS busiest_hour,
+       count(pay_category_ids) AS pays
+FROM landed l WHERE user_id IS NOT NULL AND user_id <> -1 AND dt IS NOT NULL
+GROUP BY user_id HAVING count(DISTINCT hr) >= 20 AND count(*) >= 30 * count(DISTINCT dt)
+"""

@@ -1,155 +1,93 @@
-"""A session summary table kept current by merging batches of landed rows.
-
-The table is stored as append-only segments under one root:
-
-* ``parts/seg=<n>``: per-session additive parts of one batch (row counts,
-  counts of each kind, first and last non-negative time);
-* ``members/seg=<n>``: the distinct (session, user) and (session, page) pairs
-  of that batch, which the distinct counts need;
-* ``batches/seg=<n>``: the batch id merged by the segment;
-* ``_commits/seg=<n>``: an empty marker written last; readers use committed
-  segments only, so a merge interrupted half-way is never seen.
-
-A merge writes only its own batch (cost grows with the batch, not the
-table) and is skipped when its batch id was merged before, so merging the
-same batch twice changes nothing. Reading combines the segments: parts add
-up (min / max for times), members are de-duplicated before they are counted.
-:func:`compact_sessions` folds all segments into one base segment (marked
-``seg=<n>.base``); later reads start from the newest base. Nothing is ever
-overwritten or deleted.
+"""A stored session table, kept current by merging batches of landed rows.
+
+Each merge reads its batch once, combines it with the table's latest version and
+writes the next one. A version has two tables: ``visits``, one row per session,
+user and page with counts that add up from batch to batch, and ``sessions``, the
+summary that readers use. The distinct users and pages of a session are rows of
+``visits``, so a session of any size is spread over many tasks.
+
+A version's folder is named after the number of its batch and counts once its
+``sessions`` are complete, so an interrupted merge is never seen. Older versions
+stay for readers that still use them and can be deleted when those are done.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.actions import kind_counts, valid_id
 from landfall.sinks import filesystem as fsx
 
+_KEYS = ["session_id", "user_id", "page_id"]
 _SUMS = ["actions", "searches", "clicks", "orders", "pays"]
-_TABLES = ["parts", "members", "batches"]
-
 
-def _commits(spark: SparkSession, root: str) -> tuple[list[int], int]:
-    """Committed segment numbers (from the newest base on) and that base."""
-    segs, bases = [], []
-    for f in fsx.list_dir(spark, f"{root}/_commits"):
-        name = f.name
-        if not name.startswith("seg="):
-            continue
-        number = int(name[4:].split(".")[0])
-        segs.append(number)
-        if name.endswith(".base"):
-            bases.append(number)
-    base = max(bases, default=0)
-    return sorted(s for s in segs if s >= base), base
 
+def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number of the last batch merged and the folder of its version; -1 before the first."""
+    whole = [
+        f.name for f in fsx.list_dir(spark, root)
+        if any(x.name == "_SUCCESS" for x in fsx.list_dir(spark, f"{root}/{f.name}/sessions"))
+    ]
+    last = max(whole, default=None)
+    return (int(last.split("-")[0]), f"{root}/{last}") if last else (-1, None)
 
-def _next_segment(spark: SparkSession, root: str) -> int:
-    # Past every folder ever started, committed or not, so nothing is reused.
-    taken = [-1]
-    for table in [*_TABLES, "_commits"]:
-        for f in fsx.list_dir(spark, f"{root}/{table}"):
-            if f.name.startswith("seg="):
-                taken.append(int(f.name[4:].split(".")[0]))
-    return max(taken) + 1
 
-
-def _read(spark: SparkSession, root: str, table: str, segs: list[int]) -> DataFrame:
-    return spark.read.parquet(f"{root}/{table}").filter(F.col("seg").isin(segs)).drop("seg")
-
-
-def _batch_parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = rows.filter(F.col("session_id").isNotNull())
+def _visits(rows: DataFrame) -> DataFrame:
+    """Counts and times of a batch, per session, valid user and valid page."""
     ms = F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))
-    parts = rows.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("actions"), F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), *kind_counts()
-    )
-    users = rows.filter(valid_id(F.col("user_id"))).select(
-        "session_id", F.lit("user").alias("kind"), F.col("user_id").alias("member")
+    ids = [F.when(valid_id(F.col(c)), F.col(c)).alias(c) for c in ("user_id", "page_id")]
+    return rows.filter(F.col("session_id").isNotNull()).groupBy("session_id", *ids).agg(
+        F.count(F.lit(1)).alias("actions"), *kind_counts(), F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms")
     )
-    pages = rows.filter(valid_id(F.col("page_id"))).select(
-        "session_id", F.lit("page").alias("kind"), F.col("page_id").alias("member")
-    )
-    return parts, users.unionByName(pages).distinct()
-
-
-def _write_segment(spark: SparkSession, root: str, parts: DataFrame, members: DataFrame, batch_ids: DataFrame, base: bool) -> int:
-    seg = _next_segment(spark, root)
-    parts.write.parquet(f"{root}/parts/seg={seg}")
-    members.write.parquet(f"{root}/members/seg={seg}")
-    batch_ids.write.parquet(f"{root}/batches/seg={seg}")
-    fsx.touch(spark, f"{root}/_commits/seg={seg}" + (".base" if base else ""))
-    return seg
-
-
-def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: str) -> bool:
-    """Merge one batch of landed rows into the session table; False if already merged."""
-    segs, _ = _commits(spark, root)
-    if segs:
-        done = _read(spark, root, "batches", segs)
-        if done.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return False
-    parts, members = _batch_parts(rows)
-    ids = spark.createDataFrame([(batch_id,)], "batch_id string")
-    _write_segment(spark, root, parts, members, ids, base=False)
-    return True
 
 
-def _merged_parts(spark: SparkSession, root: str, segs: list[int]) -> DataFrame:
-    return _read(spark, root, "parts", segs).groupBy("session_id").agg(
-        *[F.sum(c).alias(c) for c in _SUMS], F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
-    )
+def _combined(visits: DataFrame, keys: list[str], *more) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in _SUMS]
+    return visits.groupBy(*keys).agg(*sums, F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *more)
+
+
+def merge_batch(spark: SparkSession, rows: DataFrame, root: str, batch: int) -> bool:
+    """Merge one batch of landed rows into the session table below ``root``.
+
+    Batches come in rising numbers, as ``foreachBatch`` gives them. One that was
+    merged before changes nothing and returns False.
+    """
+    last, version = _latest(spark, root)
+    if batch <= last:
+        return False
+    visits = _visits(rows)
+    if version:
+        visits = _combined(spark.read.parquet(f"{version}/visits").unionByName(visits), _KEYS)
+    new = f"{root}/{batch:012d}-{uuid.uuid4().hex[:12]}"
+    visits.write.parquet(f"{new}/visits")
+    users, pages = (F.count_distinct(c).alias(name) for c, name in (("user_id", "users"), ("page_id", "pages")))
+    sessions = _combined(spark.read.parquet(f"{new}/visits"), ["session_id"], users, pages)
+    sessions.select(
+        "session_id", "actions", "users", "first_ms", "last_ms", (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
+        "pages", "searches", "clicks", "orders", "pays",
+    ).write.parquet(f"{new}/sessions")
+    return True
 
 
 def read_session_table(spark: SparkSession, root: str) -> DataFrame:
-    """The session summary over every committed segment."""
-    segs, _ = _commits(spark, root)
-    parts = _merged_parts(spark, root, segs)
-    counts = _read(spark, root, "members", segs).distinct().groupBy("session_id").agg(
-        F.count_if(F.col("kind") == "user").alias("users"), F.count_if(F.col("kind") == "page").alias("pages")
-    )
-    out = parts.join(counts, "session_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "session_id",
-        F.col("actions").cast("bigint").alias("actions"),
-        F.coalesce("users", zero).alias("users"),
-        "first_ms",
-        "last_ms",
-        (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
-        F.coalesce("pages", zero).alias("pages"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("searches", "clicks", "orders", "pays")],
-    )
-
-
-def compact_sessions(spark: SparkSession, root: str) -> int | None:
-    """Fold every committed segment into one new base segment; returns its number."""
-    segs, _ = _commits(spark, root)
-    if len(segs) <= 1:
-        return None
-    parts = _merged_parts(spark, root, segs)
-    members = _read(spark, root, "members", segs).distinct()
-    ids = _read(spark, root, "batches", segs).distinct()
-    return _write_segment(spark, root, parts, members, ids, base=True)
-
-
-def merge_by_day(
-    spark: SparkSession, landed: DataFrame, root: str, days_per_batch: int = 7, repeat_one: bool = False
-) -> DataFrame:
-    """Merge landed rows in batches of ``days_per_batch`` days (null days last) and
-    return the session table. With ``repeat_one``, the first batch is merged twice."""
-    days = [r["dt"] for r in landed.select("dt").distinct().orderBy(F.col("dt").asc_nulls_last()).collect()]
-    groups = [days[i : i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    plan = list(range(len(groups)))
-    if repeat_one and groups:
-        plan.append(0)
-    for i in plan:
-        group = groups[i]
-        named = [d for d in group if d is not None]
-        cond = F.col("dt").isin(named) if named else F.lit(False)
-        if None in group:
-            cond = cond | F.col("dt").isNull()
-        merge_batch(spark, landed.filter(cond), root, batch_id=f"days-{i}")
+    """The session table after the last batch."""
+    version = _latest(spark, root)[1]
+    if version is None:
+        raise ValueError(f"no batch has been merged below {root}")
+    return spark.read.parquet(f"{version}/sessions")
+
+
+def merge_by_day(spark: SparkSession, landed: DataFrame, root: str, days_per_batch: int = 7) -> DataFrame:
+    """Merge landed rows in batches of ``days_per_batch`` days (those without a day
+    first) and return the session table. A second call with the same rows changes nothing."""
+    days = [r["dt"] for r in landed.select("dt").distinct().orderBy("dt").collect()]
+    for batch, i in enumerate(range(0, len(days), days_per_batch)):
+        own = days[i : i + days_per_batch]
+        wanted = F.col("dt").isin([d for d in own if d is not None])
+        if None in own:
+            wanted = F.coalesce(wanted, F.lit(True))
+        merge_batch(spark, landed.filter(wanted), root, batch)
     return read_session_table(spark, root)

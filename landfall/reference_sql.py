@@ -8,7 +8,7 @@ statements themselves live next to the code they describe.
 
 from __future__ import annotations
 
-from landfall.operators import actions, dedupe, graph, lookups, rankings, sessions, topic_audit, users
+from landfall.operators import actions, attribution, dedupe, graph, lookups, rankings, sessions, topic_audit, users
 from landfall.operators.decode import (
     DECODE_ACTION_JSON_SQL,
     DERIVE_DT_HR_SQL,
@@ -61,6 +61,8 @@ QUERIES: dict[str, str] = {
     "top_page_paths": over_landed(sessions.TOP_PAGE_PATHS_SQL),
     "landed_partition_stats": over_landed(sessions.LANDED_PARTITION_STATS_SQL),
     "daily_active_users": over_landed(users.DAILY_ACTIVE_USERS_SQL),
+    "detect_crawler_users": over_landed(users.DETECT_CRAWLER_USERS_SQL),
+    "attribute_pays_to_searches": over_landed(attribution.ATTRIBUTE_PAYS_TO_SEARCHES_SQL),
     "user_retention_cohorts": over_landed(users.USER_RETENTION_COHORTS_SQL),
     "user_action_profile": over_landed(users.USER_ACTION_PROFILE_SQL),
     "enrich_actions_with_lookups": over_landed(lookups.ENRICH_ACTIONS_WITH_LOOKUPS_SQL),
@@ -73,6 +75,7 @@ QUERIES: dict[str, str] = {
     "project_and_partition": LANDED_ROWS_SQL,
     "ingest_actions": LANDED_ROWS_SQL,
     "ingest_resume_exactly_once": LANDED_ROWS_SQL,
+    "maintain_live_landed_table": LANDED_ROWS_SQL,
     "backfill_landed_actions": LANDED_ROWS_SQL,
     "sink_partitioned_parquet": LANDED_ROWS_SQL,
     "backfill_overwrite_day": LANDED_ROWS_SQL,

@@ -9,6 +9,7 @@ from landfall.functions.numbers import coerce_int
 from landfall.functions.text_fields import field_count, log_text_columns
 from landfall.functions.times import event_time, parse_epoch_millis, partition_dt, partition_hr
 from landfall.schemas import LOG_FIELDS
+from landfall.operators.decode import landed_rows
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -100,6 +101,15 @@ def test_decode_fails_on_malformed(spark, bad):
         df.select(*decoded_columns(F.col("v").cast("binary"))).collect()
 
 
+def test_landing_fails_on_a_bad_date_although_the_column_does_not_land(spark):
+    # values made up for the test
+    df = spark.createDataFrame([('{"date": "junk", "action_time": 1714521607179}',)], "v string")
+    with pytest.raises(Exception):
+        landed_rows(df.select(F.col("v").cast("binary").alias("msg_value"))).collect()
+    good = df.select(F.lit('{"date": "-9223372036855", "action_time": 1714521607179}').cast("binary").alias("msg_value"))
+    assert landed_rows(good).first()["action_time_ms"] == 1714521607179
+
+
 def test_event_time_and_partitions(spark):
     values = [1714607999999, 1714608000000, -1, -9223372036855, None]
     df = spark.createDataFrame([(v,) for v in values], "ms bigint")

@@ -90,19 +90,20 @@ def test_hour_range_prunes_partitions(spark, sf001):
     assert df.filter("dt < '2024-05-03' or dt > '2024-05-04'").count() == 0
 
 
-def test_session_merge_is_incremental_idempotent_and_compacts(spark, sf001):
+def test_session_merge_updates_sessions_and_ignores_repeated_batches(spark, sf001):
     from landfall.operators.sessions import session_summary
     from landfall.plans import session_merge
 
-    rows = jobs.landed(spark, sf001)
-    root = new_work_path(spark, "t-sessions")
+    rows = jobs.landed(spark, sf001).cache()
     want = sorted(session_summary(rows).collect(), key=repr)
-    got = session_merge.merge_by_day(spark, rows, root, days_per_batch=3, repeat_one=True)
-    assert sorted(got.collect(), key=repr) == want
-    assert not session_merge.merge_batch(spark, rows.filter("dt is null"), root, "days-0")
-    assert session_merge.compact_sessions(spark, root) is not None
+    # batches that cut through sessions, the second one merged twice
+    root = new_work_path(spark, "t-sessions")
+    part = F.pmod(F.coalesce("action_time_ms", F.lit(0)), F.lit(3))
+    done = [session_merge.merge_batch(spark, rows.filter(part == i), root, i) for i in (0, 1, 1, 2, 0)]
+    assert done == [True, True, False, True, False]
     assert sorted(session_merge.read_session_table(spark, root).collect(), key=repr) == want
-    assert session_merge.compact_sessions(spark, root) is None
+    by_day = session_merge.merge_by_day(spark, rows, new_work_path(spark, "t-sessions"), days_per_batch=12)
+    assert sorted(by_day.collect(), key=repr) == want
 
 
 def test_file_age_report_matches_file_stats(spark, sf001):
