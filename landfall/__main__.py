@@ -3,10 +3,12 @@
     python -m landfall <job> <table folder> <output path> [--checkpoint-dir DIR]
     python -m landfall --list
     python -m landfall ingest --brokers B --topic T --output O --checkpoint C [--tz Z]
+    python -m landfall report --name R --brokers B --topic T --output O
     python -m landfall publish --log-path L --brokers B --topic T [--watch-checkpoint C]
 
 ``<job>`` is any job of :mod:`landfall.jobs` that takes (spark, folder);
 ``ingest`` runs the continuous topic-to-Parquet landing until stopped;
+``report`` keeps a report of :data:`landfall.streaming.aggregates.REPORTS` current;
 ``publish`` sends the normalised rows of the raw log files to the topic, once or,
 with a checkpoint folder, for every file that arrives.
 """
@@ -23,6 +25,8 @@ from landfall import jobs
 from landfall.plans.batch_jobs import publish_log_files
 from landfall.sinks.landing import object_store_options, use_object_store
 from landfall.sinks.topic import kafka_options
+from landfall.sources.topic import read_kafka_stream
+from landfall.streaming.aggregates import REPORTS
 from landfall.streaming.ingest import IngestSettings, run_until_one_stops, start_kafka_ingest
 from landfall.streaming.log_files import start_log_publisher
 
@@ -45,7 +49,11 @@ def service_parser(name: str) -> argparse.ArgumentParser:
     parser.add_argument("--brokers", required=True)
     parser.add_argument("--topic", default="user_actions")
     parser.add_argument("--store-endpoint", help="address of an S3-compatible store")
-    if name == "ingest":
+    if name == "report":
+        parser.add_argument("--name", required=True, choices=sorted(REPORTS))
+        parser.add_argument("--output", required=True, help="folder for the partial results and the progress")
+        parser.add_argument("--start-offsets", default="earliest")
+    elif name == "ingest":
         parser.add_argument("--output", required=True)
         parser.add_argument("--checkpoint", required=True)
         parser.add_argument("--tz", default="UTC")
@@ -79,6 +87,11 @@ def _service(argv: list[str]) -> int:
     if argv[0] == "ingest":
         source = {"starting_offsets": args.start_offsets, "group_id_prefix": args.group}
         run_until_one_stops(spark, start_kafka_ingest(spark, args.brokers, args.topic, ingest_settings(args), **source))
+    elif argv[0] == "report":
+        stream = read_kafka_stream(
+            spark, args.brokers, args.topic, starting_offsets=args.start_offsets, group_id_prefix=f"landfall-{args.name}"
+        )
+        REPORTS[args.name].start(stream, args.output).awaitTermination()
     elif args.watch_checkpoint:
         target = kafka_options(args.brokers, args.topic)
         start_log_publisher(spark, args.log_path, None, args.watch_checkpoint, kafka=target).awaitTermination()
@@ -89,7 +102,7 @@ def _service(argv: list[str]) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
-    if argv and argv[0] in ("ingest", "publish"):
+    if argv and argv[0] in ("ingest", "publish", "report"):
         return _service(argv)
     parser = argparse.ArgumentParser(prog="landfall", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")

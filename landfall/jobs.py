@@ -375,9 +375,7 @@ def merge_session_summary_incremental(spark: SparkSession, folder: str) -> DataF
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     # The table file itself is the only file of this topic folder.
-    return topic_src.read_topic_files_stream(
-        spark, tables.table_path(folder, "action_messages") + "*", fan_out=spark.sparkContext.defaultParallelism
-    )
+    return topic_src.read_topic_files_stream(spark, tables.table_path(folder, "action_messages") + "*")
 
 
 def _ingested(spark: SparkSession, folder: str) -> str:
@@ -418,20 +416,24 @@ def scan_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return aggregates.REPORTS[name].run(spark, _topic_stream(spark, folder), new_work_path(spark, name))
+
+
 def stream_hourly_action_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.hourly_action_counts(spark, _topic_stream(spark, folder), new_work_path(spark, "hourly-counts"))
+    return _report(spark, folder, "hourly_action_counts")
 
 
 def stream_approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.approx_active_users(spark, _topic_stream(spark, folder), new_work_path(spark, "hourly-users"))
+    return _report(spark, folder, "approx_active_users")
 
 
 def stream_hourly_distinct_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.approx_active_sessions(spark, _topic_stream(spark, folder), new_work_path(spark, "hourly-sessions"))
+    return _report(spark, folder, "approx_active_sessions")
 
 
 def stream_user_session_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.user_session_windows(spark, _topic_stream(spark, folder), new_work_path(spark, "user-sessions"))
+    return _report(spark, folder, "user_session_windows")
 
 
 def stream_dedupe_actions(spark: SparkSession, folder: str) -> DataFrame:

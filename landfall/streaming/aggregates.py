@@ -1,22 +1,25 @@
 """Streaming aggregates over the topic that never drop late rows.
 
-Hourly counts, distinct-user sketches and session events are kept as
+Hourly counts, distinct-user sketches and users' runs of actions are kept as
 per-micro-batch partial tables written by ``foreachBatch`` under
 ``batch_id=<n>/attempt=<id>``. Nothing is overwritten: a replayed batch writes
 a new attempt, and readers keep one attempt per batch id, so no batch counts
 twice; restarts resume from the query checkpoint.
 Readers merge the partials: counts add up, HyperLogLog sketches union, and
-session events are sessionized. Late rows simply add partials to an old hour:
+runs join to sessions. Late rows simply add partials to an old hour:
 no watermark, no lateness cut-off, no unbounded state store.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.actions import kind_counts, valid_id
 from landfall.operators.decode import landed_rows
@@ -26,6 +29,7 @@ from landfall.sinks import filesystem as fsx
 # share of an hour is still split over many tasks, and the second pass sees at
 # most one run per active minute of a user.
 MINUTE_MS = 60_000
+GAP_MS = 1_800_000  # inactivity that ends a user's session
 
 
 def _run_partials(stream: DataFrame, root: str, per_batch, available_now: bool = True):
@@ -69,46 +73,72 @@ def read_partials(spark: SparkSession, root: str, schema: T.StructType | None =
     return reader.option("basePath", f"{root}/partials").parquet(*folders).drop("batch_id", "attempt")
 
 
-def hourly_action_counts(spark: SparkSession, topic_stream: DataFrame, root: str) -> DataFrame:
-    """Actions of each kind per event hour, from partial counts per micro-batch."""
-    rows = landed_rows(topic_stream).filter(F.col("dt").isNotNull())
-    _run_partials(
-        rows,
-        root,
-        lambda b: b.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("actions"), *kind_counts()),
-    )
-    parts = read_partials(spark, root)
+@dataclass(frozen=True)
+class StreamReport:
+    """A report over the topic that grows with each micro-batch.
+
+    ``partial`` turns a batch of landed rows into the rows stored for it, and ``merged``
+    turns the stored rows of all batches into the report.
+    """
+
+    partial: Callable[[DataFrame], DataFrame]
+    merged: Callable[[DataFrame], DataFrame]
+
+    def start(self, topic_stream: DataFrame, root: str) -> StreamingQuery:
+        """Keep storing partial results below ``root`` until the query is stopped."""
+        return _run_partials(landed_rows(topic_stream), root, self.partial, available_now=False)
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The report over all batches stored so far; also while the query runs."""
+        return self.merged(read_partials(spark, root))
+
+    def run(self, spark: SparkSession, topic_stream: DataFrame, root: str) -> DataFrame:
+        """The report over everything that the topic holds now."""
+        _run_partials(landed_rows(topic_stream), root, self.partial)
+        return self.read(spark, root)
+
+
+def _count_hours(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("dt").isNotNull()).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("actions"), *kind_counts())
+
+
+def _add_hours(parts: DataFrame) -> DataFrame:
     return parts.groupBy("dt", "hr").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("actions", "searches", "clicks", "orders", "pays")]
     )
 
 
-def approx_active_users(spark: SparkSession, topic_stream: DataFrame, root: str, lg_k: int = 14) -> DataFrame:
-    """Distinct users per event hour, from HyperLogLog sketches merged across micro-batches."""
-    rows = landed_rows(topic_stream).filter(F.col("dt").isNotNull() & valid_id(F.col("user_id")))
-    _run_partials(
-        rows,
-        root,
-        lambda b: b.groupBy("dt", "hr").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")),
-    )
-    parts = read_partials(spark, root)
-    merged = parts.groupBy("dt", "hr").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return merged.select("dt", "hr", F.hll_sketch_estimate("sketch").alias("approx_users"))
-
-
-def approx_active_sessions(spark: SparkSession, topic_stream: DataFrame, root: str, lg_k: int = 14) -> DataFrame:
-    """Distinct sessions per event hour, from HyperLogLog sketches merged across micro-batches."""
-    rows = landed_rows(topic_stream).filter(F.col("dt").isNotNull() & F.col("session_id").isNotNull())
-    _run_partials(
-        rows,
-        root,
-        lambda b: b.groupBy("dt", "hr").agg(F.hll_sketch_agg("session_id", lg_k).alias("sketch")),
-    )
-    merged = read_partials(spark, root).groupBy("dt", "hr").agg(F.hll_union_agg("sketch").alias("sketch"))
-    return merged.select("dt", "hr", F.hll_sketch_estimate("sketch").alias("approx_sessions"))
+def _distinct_by_hour(column: str, known: Callable[[Column], Column], result: str, lg_k: int = 14) -> StreamReport:
+    """Distinct values per event hour, from HyperLogLog sketches merged across micro-batches."""
+
+    def partial(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("dt").isNotNull() & known(F.col(column))).groupBy("dt", "hr").agg(
+            F.hll_sketch_agg(column, lg_k).alias("sketch")
+        )
+
+    def merged(parts: DataFrame) -> DataFrame:
+        hours = parts.groupBy("dt", "hr").agg(F.hll_union_agg("sketch").alias("sketch"))
+        return hours.select("dt", "hr", F.hll_sketch_estimate("sketch").alias(result))
 
+    return StreamReport(partial, merged)
 
-def sessionize(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = MINUTE_MS) -> DataFrame:
+
+def merge_runs(runs: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Per-user sessions from runs (user_id, start_ms, end_ms, actions) of their actions.
+
+    Runs that overlap or lie at most ``gap_ms`` apart belong to one session. All times
+    inside a run are within the gap of one of its actions, so runs of different
+    batches merge to the same sessions as the single actions would.
+    """
+    w = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
+    prev_end = F.max("end_ms").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new = prev_end.isNull() | ((F.col("start_ms") - prev_end) > gap_ms)
+    return runs.withColumn("session", F.sum(new.cast("int")).over(w)).groupBy("user_id", "session").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("actions").alias("actions")
+    ).select("user_id", "start_ms", "end_ms", F.col("actions").cast("bigint").alias("actions"))
+
+
+def sessionize(events: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = MINUTE_MS) -> DataFrame:
     """Per-user sessions (user_id, start_ms, end_ms, actions) of (user_id, t) events.
 
     A session is a maximal run of a user's times, each at most ``gap_ms`` after
@@ -123,22 +153,21 @@ def sessionize(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = MINU
     runs = numbered.groupBy("user_id", "bucket", "run").agg(
         F.min("t").alias("start_ms"), F.max("t").alias("end_ms"), F.count(F.lit(1)).alias("actions")
     )
-    w2 = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
-    prev_end = F.max("end_ms").over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    new = prev_end.isNull() | ((F.col("start_ms") - prev_end) > gap_ms)
-    merged = runs.withColumn("session", F.sum(new.cast("int")).over(w2))
-    return merged.groupBy("user_id", "session").agg(
-        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("actions").alias("actions")
-    ).select("user_id", "start_ms", "end_ms", F.col("actions").cast("bigint").alias("actions"))
+    return merge_runs(runs, gap_ms)
 
 
-def user_session_windows(spark: SparkSession, topic_stream: DataFrame, root: str, gap_ms: int = 1_800_000) -> DataFrame:
-    """Per-user sessions with an inactivity gap, from event times collected by the stream."""
-    rows = landed_rows(topic_stream).filter(
-        F.col("action_time_ms").isNotNull() & (F.col("action_time_ms") >= 0) & valid_id(F.col("user_id"))
-    )
-    _run_partials(rows, root, lambda b: b.select("user_id", F.col("action_time_ms").alias("t")))
-    return sessionize(read_partials(spark, root).select("user_id", "t"), gap_ms)
+def _batch_sessions(rows: DataFrame) -> DataFrame:
+    timed = rows.filter((F.col("action_time_ms") >= 0) & valid_id(F.col("user_id")))
+    return sessionize(timed.select("user_id", F.col("action_time_ms").alias("t")))
+
+
+# The reports that can run beside the ingest, by name.
+REPORTS = {
+    "hourly_action_counts": StreamReport(_count_hours, _add_hours),
+    "approx_active_users": _distinct_by_hour("user_id", valid_id, "approx_users"),
+    "approx_active_sessions": _distinct_by_hour("session_id", F.isnotnull, "approx_sessions"),
+    "user_session_windows": StreamReport(_batch_sessions, merge_runs),
+}
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------------

@@ -13,11 +13,13 @@ belong to, so late data refreshes the marker of an old partition too.
 from __future__ import annotations
 
 import math
+import threading
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from landfall.operators.decode import landed_rows
 from landfall.schemas import LANDED_COLUMNS, LANDED_SCHEMA
@@ -137,29 +139,51 @@ def run_until_one_stops(spark: SparkSession, queries: tuple[StreamingQuery, ...]
             query.stop()
 
 
+class BatchTimes(StreamingQueryListener):
+    """Collects a row per micro-batch of the session's streams, however many there are.
+
+    (A query's own ``recentProgress`` forgets all but the latest.)
+    """
+
+    def __init__(self) -> None:
+        self.rows: dict[str, dict[int, tuple]] = defaultdict(dict)
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        trigger_ms = int(p.durationMs.get("triggerExecution", 0))
+        rate = p.numInputRows * 1000.0 / trigger_ms if trigger_ms else None
+        write_ms = int(p.durationMs.get("addBatch", 0))
+        if write_ms or p.numInputRows:  # else the stream was idle
+            self.rows[str(p.runId)][p.batchId] = (p.batchId, p.numInputRows, trigger_ms, write_ms, rate)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
 def ingest_with_progress(spark: SparkSession, topic_stream: DataFrame, settings: IngestSettings) -> DataFrame:
     """Land what the topic holds now and report each micro-batch of the ingest.
 
-    One row per batch, from the query's own progress records: input rows, time
-    of the whole trigger and of the write (``addBatch``), and rows per second.
-    The trigger time is how long the batch's rows took to become visible once
-    the trigger started.
+    One row per batch: input rows, time of the whole trigger and of the write
+    (``addBatch``), and rows per second. The trigger time is how long the batch's
+    rows took to become visible once the trigger started.
     """
-    q = start_ingest(topic_stream, settings, available_now=True)
-    q.awaitTermination()
+    times = BatchTimes()
+    spark.streams.addListener(times)
+    try:
+        q = start_ingest(topic_stream, settings, available_now=True)
+        q.awaitTermination()
+        run = str(q.runId)
+        if not times.ended[run].wait(60):  # events arrive a little after the query's end
+            raise RuntimeError("the end of the ingest was not reported")
+    finally:
+        spark.streams.removeListener(times)
     start_markers(spark, settings, available_now=True).awaitTermination()
-    rows = []
-    for p in q.recentProgress:
-        durations = p.durationMs or {}
-        trigger_ms = int(durations.get("triggerExecution", 0))
-        rows.append(
-            (
-                int(p.batchId),
-                int(p.numInputRows),
-                trigger_ms,
-                int(durations.get("addBatch", 0)),
-                (p.numInputRows * 1000.0 / trigger_ms) if trigger_ms else None,
-            )
-        )
     schema = "batch_id bigint, input_rows bigint, trigger_ms bigint, write_ms bigint, rows_per_second double"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(sorted(times.rows[run].values()), schema)
