@@ -60,6 +60,7 @@ def service_parser(name: str) -> argparse.ArgumentParser:
         parser.add_argument("--trigger-seconds", type=int, default=60)
         parser.add_argument("--start-offsets", default="latest", help="latest, earliest, or JSON of offsets per partition")
         parser.add_argument("--group", default="landfall-ingest", help="prefix of the consumer group")
+        parser.add_argument("--quarantine", help="folder for malformed messages; without it they stop the job")
         parser.add_argument("--file-mb", type=int, default=100)
         parser.add_argument("--max-rows-per-trigger", type=int, default=20_000_000)
     else:
@@ -76,6 +77,7 @@ def ingest_settings(args: argparse.Namespace) -> IngestSettings:
         trigger_seconds=args.trigger_seconds,
         target_file_bytes=args.file_mb * 1024 * 1024,
         max_rows_per_trigger=args.max_rows_per_trigger,
+        quarantine=args.quarantine,
     )
 
 

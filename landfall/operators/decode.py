@@ -136,6 +136,15 @@ def validate_messages(topic: DataFrame) -> DataFrame:
     )
 
 
+def well_formed(topic: DataFrame) -> DataFrame:
+    """The messages that decode, tombstones included, with the topic's columns."""
+    return validate_messages(topic).filter(~F.col("malformed")).select(topic.columns)
+
+
+def malformed(topic: DataFrame) -> DataFrame:
+    """The messages that do not decode, unchanged."""
+    return validate_messages(topic).filter("malformed").select(topic.columns)
+
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 # Plain SQL statements of what the decoding and landing compute, over a view

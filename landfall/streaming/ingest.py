@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from landfall.operators.decode import landed_rows
+from landfall.operators.decode import landed_rows, malformed, well_formed
 from landfall.schemas import LANDED_COLUMNS, LANDED_SCHEMA
 from landfall.sources.topic import read_kafka_stream
 from landfall.sinks.landing import (
@@ -41,6 +41,7 @@ class IngestSettings:
     closes its files, so no file holds rows of triggers further apart.
     ``max_rows_per_trigger`` bounds a trigger of the Kafka source. Most of its rows
     belong to the last hour, which gets a writer task per ``target_file_bytes`` of them.
+    Messages that do not decode stop the job, unless ``quarantine`` names a folder for them.
     """
 
     output: str
@@ -51,6 +52,7 @@ class IngestSettings:
     bytes_per_row: int = BYTES_PER_ROW
     max_rows_per_trigger: int | None = None
     query_name: str | None = None
+    quarantine: str | None = None
 
     @property
     def last_hour_writers(self) -> int:
@@ -69,7 +71,8 @@ def start_ingest(topic_stream: DataFrame, settings: IngestSettings, available_no
     No watermark: late and out-of-order messages land in the partition of their
     own event time, adding files to old partitions.
     """
-    landed = landed_rows(topic_stream, settings.tz).select(*LANDED_COLUMNS)
+    messages = well_formed(topic_stream) if settings.quarantine else topic_stream
+    landed = landed_rows(messages, settings.tz).select(*LANDED_COLUMNS)
     # One writer task, and so one file, per hour that a trigger touches; only the hour
     # just past is spread over several.
     fresh = F.unix_millis(F.current_timestamp()) - F.col("action_time_ms") < 3_600_000
@@ -106,28 +109,46 @@ def start_markers(spark: SparkSession, settings: IngestSettings, available_now:
     return _trigger(writer, settings, available_now).start()
 
 
+def start_quarantine(topic_stream: DataFrame, settings: IngestSettings, available_now: bool = False) -> StreamingQuery:
+    """Start the stream that writes malformed messages, as they are, to ``settings.quarantine``.
+
+    It reads the topic on its own and keeps its own progress, so each table gets its
+    messages exactly once, whichever of the two streams stops.
+    """
+    writer = (
+        malformed(topic_stream)
+        .writeStream.format("parquet")
+        .option("path", settings.quarantine)
+        .option("checkpointLocation", f"{settings.checkpoint.rstrip('/')}/quarantine")
+    )
+    return _trigger(writer, settings, available_now).start()
+
+
 def ingest_available(spark: SparkSession, topic_stream: DataFrame, settings: IngestSettings) -> None:
     """Land everything the topic holds now, then mark the partitions, and stop."""
     q = start_ingest(topic_stream, settings, available_now=True)
     q.awaitTermination()
+    if settings.quarantine:
+        start_quarantine(topic_stream, settings, available_now=True).awaitTermination()
     m = start_markers(spark, settings, available_now=True)
     m.awaitTermination()
 
 
 def start_kafka_ingest(
     spark: SparkSession, bootstrap_servers: str, topic: str, settings: IngestSettings, **source_args: str
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[StreamingQuery, ...]:
     """The ingest job: subscribe to ``topic`` and land it as ``settings`` say.
 
-    Starts the exactly-once landing stream and the marker stream; both keep
-    their progress under the checkpoint folder. ``source_args`` are those of
+    Starts the exactly-once landing stream, the marker stream and, if set, the quarantine
+    stream; all keep their progress under the checkpoint folder. ``source_args`` are those of
     :func:`~landfall.sources.topic.kafka_source_options`, such as
     ``starting_offsets`` and ``group_id_prefix``. Requires the Kafka connector.
     """
     stream = read_kafka_stream(
         spark, bootstrap_servers, topic, max_offsets_per_trigger=settings.max_rows_per_trigger, **source_args
     )
-    return start_ingest(stream, settings), start_markers(spark, settings)
+    quarantine = (start_quarantine(stream, settings),) if settings.quarantine else ()
+    return start_ingest(stream, settings), start_markers(spark, settings), *quarantine
 
 
 def run_until_one_stops(spark: SparkSession, queries: tuple[StreamingQuery, ...]) -> None:
