@@ -436,6 +436,11 @@ def stream_user_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "user_session_windows")
 
 
+def stream_abandoned_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered products that were not paid for within 24 hours."""
+    return _report(spark, folder, "abandoned_orders")
+
+
 def stream_dedupe_actions(spark: SparkSession, folder: str) -> DataFrame:
     return resent.dedupe_and_land(spark, _topic_stream(spark, folder), new_work_path(spark, "deduped"))
 

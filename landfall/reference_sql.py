@@ -16,7 +16,7 @@ from landfall.operators.decode import (
     LANDED_ROWS_SQL,
     PROJECT_LANDING_COLUMNS_SQL,
 )
-from landfall.streaming import aggregates, dedupe as resent
+from landfall.streaming import aggregates, dedupe as resent, orders
 
 
 def over_landed(sql: str, landed_sql: str = LANDED_ROWS_SQL) -> str:
@@ -93,5 +93,6 @@ QUERIES: dict[str, str] = {
         "SELECT dt, hr, count(*) AS expected, count(*) AS landed, 0 AS difference FROM landed GROUP BY dt, hr"
     ),
     "stream_hourly_action_counts": over_landed(aggregates.HOURLY_ACTION_COUNTS_SQL),
+    "stream_abandoned_orders": over_landed(orders.UNPAID_ORDERS_SQL),
     "stream_user_session_windows": over_landed(aggregates.USER_SESSION_WINDOWS_SQL),
 }

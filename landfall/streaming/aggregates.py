@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.actions import kind_counts, valid_id
 from landfall.operators.decode import landed_rows
 from landfall.sinks import filesystem as fsx
+from landfall.streaming.orders import order_events, unpaid_orders
 
 # Runs are first built per (user, minute): a user busy enough to hold a large
 # share of an hour is still split over many tasks, and the second pass sees at
@@ -166,6 +167,7 @@ REPORTS = {
     "hourly_action_counts": StreamReport(_count_hours, _add_hours),
     "approx_active_users": _distinct_by_hour("user_id", valid_id, "approx_users"),
     "approx_active_sessions": _distinct_by_hour("session_id", F.isnotnull, "approx_sessions"),
+    "abandoned_orders": StreamReport(order_events, unpaid_orders),
     "user_session_windows": StreamReport(_batch_sessions, merge_runs),
 }
 

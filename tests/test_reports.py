@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from landfall.operators.attribution import attribute_pays_to_searches
 from landfall.operators.baskets import paid_category_rules
 from landfall.operators.users import detect_crawler_users
+from landfall.streaming.orders import order_events, unpaid_orders
 
 
 def test_category_rules_match_counting_every_set(spark):
@@ -46,6 +47,20 @@ def test_pays_go_to_the_latest_search_also_from_earlier_hours(spark):
     assert got == {"shoe": (1, 0, 0), "Shoe": (1, 2, 1), "bag": (1, 0, 0), "hat": (2, 1, 1), None: (0, 1, 1)}
 
 
+def test_late_pays_withdraw_orders(spark):
+    day = 86_400_000
+    schema = "user_id int, action_time_ms long, order_category_ids string, order_product_ids string, pay_category_ids string, pay_product_ids string"
+    batch = lambda *rows: order_events(spark.createDataFrame([(u, ms, None, o, None, p) for u, ms, o, p in rows], schema))
+    first = batch(
+        (1, 5, "7,8,8", None), (1, 5, "7", None), (2, day - 1, "7", None), (2, 2 * day - 1, None, "7"), (3, 0, "7", None), (3, day + 1, None, "7"),
+        (4, 9, "6", "6"), (4, 10, "6,-1", None), (-1, 1, "5", None), (5, 4 * day, "5", None), (-1, 9 * day, None, None), (6, 5 * day - 1, None, None),
+    )
+    orders = lambda events: sorted(map(tuple, unpaid_orders(events).collect()))
+    assert orders(first) == [(1, 7, 5), (1, 8, 5), (3, 7, 0), (4, 6, 10)]
+    late = batch((1, 6, None, "8"), (5, 5 * day, None, None))
+    assert orders(first.unionByName(late)) == [(1, 7, 5), (3, 7, 0), (4, 6, 10), (5, 5, 4 * day)]
+
+
 def test_crawlers_act_often_and_around_the_clock(spark):
     always = spark.range(24 * 40).select(F.lit(1).alias("user_id"), (F.col("id") % 24).alias("h"))
     burst = spark.range(500).select(F.lit(2).alias("user_id"), F.lit(9).alias("h"))
