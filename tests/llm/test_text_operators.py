@@ -216,6 +216,15 @@ def test_url_rules(spark):
     ]
 
 
+def test_url_patterns_fit_kinds_of_sites(spark):
+    unwanted = ["www.casino-win.org", "bestcasino24.com", "x.org/Online_Poker/1", "buyviagra.net", "free-porn.tv", "link-farm.io", "adserver.x.com"]
+    wanted = ["news.org/casino-fire", "specialist.com", "essex.ac.uk", "betterhomes.com", "adstock.org/tracks", "farm.org/links", "my-bets.org/own"]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(unwanted + wanted)], "page_id long, url string")
+    own = url_filter.read_rules(spark.createDataFrame([("own", "allow", "path")], "text string, verdict string, place string"))
+    rows = url_filter.judge_urls(pages, (*SITE[1:], *url_filter.UNWANTED, *own)).orderBy("page_id").collect()
+    assert [r["verdict"] for r in rows] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
+
+
 def test_main_text_with_and_without_article(spark):
     menu = "<div>Our shop sells the finest hats and gloves since 1901 in town</div>"
     article = "<nav>menu</nav><article><h1>A &amp; B</h1><p><b>one\n two<br>three<p>four<aside>no</aside></article><footer>no</footer>"
