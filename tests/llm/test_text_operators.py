@@ -238,6 +238,16 @@ def test_main_text_with_and_without_article(spark):
     )
 
 
+def test_boilerplate_on_few_pages_of_a_large_host(spark):
+    rng = random.Random(6)
+    some = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    notices = [some(12) for _ in range(30)]  # each on two pages
+    stories = [some(20) for _ in range(2_100)]
+    rows = [(i, "http://big.org/x", f"<p>{notices[i % 30]}<p>{s}" if i < 60 else f"<p>{s}") for i, s in enumerate(stories)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(stories))
+
+
 def test_licence_places(spark):
     texts = [None, "", "Under the MIT License. under, the mit\nlicense", "cc-by-nc 4", "GNU General Public License, version 3", "mit under the license"]
     rows = licences.licence_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PHRASES)
