@@ -248,6 +248,16 @@ def test_boilerplate_on_few_pages_of_a_large_host(spark):
     assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(stories))
 
 
+def test_reprints_without_article_keep_their_text(spark):
+    rng = random.Random(7)
+    some = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    menus, reprinted = [some(15), some(15)], some(60)
+    stories = [reprinted, reprinted, *[some(25) for _ in range(10)]]
+    rows = [(i, "http://news.org/x", f"<p>{menus[i % 2]}<p>{s}<p>day {i}") for i, s in enumerate(stories)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{s}\nday {i}" for i, s in enumerate(stories)}
+
+
 def test_licence_places(spark):
     texts = [None, "", "Under the MIT License. under, the mit\nlicense", "cc-by-nc 4", "GNU General Public License, version 3", "mit under the license"]
     rows = licences.licence_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PHRASES)
