@@ -25,9 +25,9 @@ class Chain:
         get = self.numbers.get
         return np.array([self.weights[[i for f in own if (i := get(f)) is not None]].sum(0) for own in features])
 
-    def decode(self, features: list[list[str]], banned: np.ndarray) -> np.ndarray:
-        """The best sequence of tags (Viterbi), without those banned for a token."""
-        scores = np.where(banned, -np.inf, self.scores(features))
+    def decode(self, features: list[list[str]]) -> np.ndarray:
+        """The best sequence of tags (Viterbi)."""
+        scores = self.scores(features)
         best, back = scores[0].copy(), np.zeros(scores.shape, np.int64)
         best[1] = -np.inf  # nothing starts inside
         for i in range(1, len(scores)):

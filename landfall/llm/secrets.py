@@ -28,16 +28,51 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
 PIECE = re.compile(rb"[A-Za-z0-9+/_.\x80-\xff-]+(?:={1,2}(?![A-Za-z0-9\"' ]))?|[^\sA-Za-z0-9+/_.\x80-\xff-]")
-# A secret has a token with letters and digits, eight characters at least.
+# Unusual tokens: letters and digits mixed, or many letters of both cases.
 OPENER = re.compile(rb"(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{8,}")
+LETTERS = re.compile(rb"(?=[A-Z]*[a-z])(?=[a-z]*[A-Z][A-Za-z]*[A-Z])[A-Za-z]{16,}")
+UNUSUAL = re.compile(rb"(?<![A-Za-z0-9+/_.=-])(?:" + OPENER.pattern + rb"|" + LETTERS.pattern + rb")")
 HINTS = re.compile(rb"pass|pwd|secret|token|key|auth|bearer|credential|private", re.IGNORECASE)
+# Names of secrets; after the weak ones, other values are as common.
+STRONG = re.compile(rb".*(?:passw(?:or)?d|passphrase|pwd|secret|credentials?|bearer|private_?key)", re.IGNORECASE)
+WEAK = re.compile(rb"(?:.*[_.-])?(?:(?:api|access)?key|auth|authorization|pass)|.*token", re.IGNORECASE)
 BEGIN, INSIDE, OUTSIDE = range(3)
 
 SPAN = T.StructType([T.StructField("kind", T.StringType()), long("start"), long("end")])
 
 
-def token_features(pieces: list[bytes], texty: bool) -> list[list[str]]:
-    """For each token its shape, its neighbours and whether the file is mostly prose."""
+def named_values(pieces: list[tuple[int, bytes]]) -> list[str]:
+    """For each token how it is named as a secret: by a strong or weak name, with a
+    sign between them or without; empty if it is not. A value goes on up to its
+    closing quote, or else up to white space."""
+    found = [""] * len(pieces)
+    for i, (_, piece) in enumerate(pieces):
+        name = "strong" if STRONG.fullmatch(piece) else "weak" if WEAK.fullmatch(piece) else ""
+        if not name:
+            continue
+        k, marks = i + 1, b""
+        while k < len(pieces) and pieces[k][1] in (b'"', b"'", b":", b"=", b">"):
+            marks += pieces[k][1]
+            k += 1
+        signed = re.search(rb"[:=]", marks)
+        quote = marks[-1:] if marks[-1:] in (b'"', b"'") and (signed or len(marks) == 1) else b""
+        first = k
+        while k < len(pieces) and pieces[k][1] != quote:
+            if not quote and (pieces[k][1] in (b",", b";", b")", b'"', b"'") or k > first and pieces[k][0] > pieces[k - 1][0] + len(pieces[k - 1][1])):
+                break
+            k += 1
+        if quote and k == len(pieces):  # never closed
+            k = min(first + 1, k)
+        for j in range(first, k):
+            found[j] = found[j] or f"{name} {'sign' if signed else 'next'} {'first' if j == first else 'more'}"
+    return found
+
+
+def token_features(placed: list[tuple[int, bytes]], texty: bool) -> list[list[str]]:
+    """For each token (with its place) its shape, its neighbours, its name and whether
+    the file is mostly prose."""
+    pieces = [p for _, p in placed]
+    values = named_values(placed)
     hints = [bool(HINTS.search(p)) for p in pieces]
     found = []
     for i, piece in enumerate(pieces):
@@ -56,11 +91,14 @@ def token_features(pieces: list[bytes], texty: bool) -> list[list[str]]:
             f"after {after.decode('latin-1') if len(after) == 1 else 'word'} {opens}",
             f"hint {any(hints[max(0, i - 5) : i])} {opens}",
             "hex" if re.fullmatch(rb"[0-9a-fA-F]{16,}", piece) else "mixed",
+            f"value {values[i]}",
+            f"value {values[i]} {min(len(piece), 40).bit_length()}",
+            f"value {values[i]} {shape[:3]} {bool(LETTERS.fullmatch(piece))}",
         ])
     return found
 
 
-def made_lines(n: int = 900, seed: int = 7) -> list[tuple[bytes, bytes]]:
+def made_lines(n: int = 1500, seed: int = 7) -> list[tuple[bytes, bytes]]:
     """Invented training lines, each with the secret that it holds (or nothing)."""
     rng = np.random.default_rng(seed)
     some = lambda letters, a, b: "".join(rng.choice(list(letters), rng.integers(a, b)))
@@ -72,6 +110,18 @@ def made_lines(n: int = 900, seed: int = 7) -> list[tuple[bytes, bytes]]:
         lambda: "ghx_" + some(lower + upper + digits, 24, 37) + "4q",
         lambda: some(lower + upper + digits + "+/", 30, 60) + "9Z",
     )
+    word = lambda: some(lower, 3, 9)
+    # all letters, all digits, short ones, and several words in quotes
+    plain = (
+        lambda: "".join(word().capitalize() for _ in range(rng.integers(2, 6))),
+        lambda: some(digits, 5, 17),
+        lambda: some(lower + upper + digits, 5, 12),
+        lambda: some(lower, 5, 16),
+        lambda: f"{some(lower + upper, 3, 7)}{some('!$@#%', 1, 2)}{some(lower + digits, 2, 6)}",
+        lambda: " ".join(word() for _ in range(rng.integers(3, 6))),
+    )
+    letters = lambda: some(lower + upper, 20, 44)
+    strong = ("pwd", "db_pwd", "bearer", "credential", "client_secret", "passphrase", "password", "private_key")
     names = ("auth", "bearer", "private_key", "credential", "client_secret", "access_key", "pwd", "token", "key")
     harmless = (
         lambda: f"{some(lower, 3, 9)}.{some(digits, 1, 3)}@mail{some(digits, 1, 2)}.example.com",
@@ -85,12 +135,27 @@ def made_lines(n: int = 900, seed: int = 7) -> list[tuple[bytes, bytes]]:
     )
     lines = []
     for i in range(n):
-        if i % 2:
+        kind = rng.integers(3)
+        if i % 2 and kind == 0:
+            secret = plain[rng.integers(len(plain))]()
+            quote = '"' if " " in secret else ('"', "'", "")[rng.integers(3)]
+            sign = (" = ", ": ", "=", '": ')[rng.integers(4 if quote else 3)]
+            line = f"{prose(0, 7)} {strong[rng.integers(len(strong))]}{sign}{quote}{secret}{quote} {prose(0, 7)}"
+        elif i % 2 and kind == 1 and rng.random() < 0.5:
+            secret = letters()
+            line = f"{prose(0, 7)} {names[rng.integers(len(names))]}{(' ', ': ', '=')[rng.integers(3)]}{secret} {prose(0, 7)}"
+        elif i % 2:
             secret = secrets[rng.integers(len(secrets))]()
             name = names[rng.integers(len(names))]
             sign = (" = ", ": ", "=", " ")[rng.integers(4)]
             quote = ('"', "'", "")[rng.integers(3)]
             line = f"{prose(0, 7)} {name}{sign}{quote}{secret}{quote} {prose(0, 7)}"
+        elif kind == 0:  # names of secrets in prose, and before other values
+            secret = ""
+            name = (*strong, *names)[rng.integers(len(strong) + len(names))]
+            weak = ("key", "auth", "pass", "token")[rng.integers(4)]
+            value = (f"{name} {word()}", f"{name}={some(lower + digits, 1, 4)}", f"{weak}: {some(lower, 2, 10)}", f"{name}. {word()}")
+            line = f"{prose(0, 7)} {value[rng.integers(4)]} {prose(0, 7)}"
         else:
             secret = ""
             name = names[rng.integers(len(names))] if rng.random() < 0.2 else some(lower, 2, 9)
@@ -106,7 +171,7 @@ def trained(lines: list[tuple[bytes, bytes]]) -> Chain:
         start = line.find(secret) if secret else len(line)
         end = start + len(secret)
         pieces = [(m.start(), m.group()) for m in PIECE.finditer(line)]
-        features.append(token_features([p for _, p in pieces], i % 4 < 2))
+        features.append(token_features(pieces, i % 4 < 2))
         inside = [a < end and a + len(p) > start for a, p in pieces]
         tags.append([OUTSIDE if not x else INSIDE if k and inside[k - 1] else BEGIN for k, x in enumerate(inside)])
     return Chain.fit(features, tags, 3)
@@ -120,26 +185,19 @@ def default_chain() -> Chain:
 def tagged(text: bytes, chain: Chain) -> list[tuple[int, int]]:
     """Spans that the field tags as secrets, in bytes.
 
-    Only tokens with letters and digits can open a secret, so lines without such a
-    token have none and are not decoded.
+    Lines with neither a word that hints at secrets nor an unusual token are not decoded.
     """
-    if not re.search(rb"[0-9]", text):
-        return []
     spans, at = [], 0
     texty = text.count(b"=") * 50 < len(text.split())
     for line in text.split(b"\n"):
-        if re.search(rb"[0-9]", line):
+        if HINTS.search(line) or UNUSUAL.search(line):
             pieces = [(m.start(), m.group()) for m in PIECE.finditer(line)]
-            opens = np.array([bool(OPENER.fullmatch(p)) for _, p in pieces], bool)
-            if opens.any():
-                banned = np.zeros((len(pieces), 3), bool)
-                banned[:, BEGIN] = ~opens
-                tags = chain.decode(token_features([p for _, p in pieces], texty), banned)
-                for i in np.flatnonzero(tags == BEGIN):
-                    last = i
-                    while last + 1 < len(tags) and tags[last + 1] == INSIDE:
-                        last += 1
-                    spans.append((at + pieces[i][0], at + pieces[last][0] + len(pieces[last][1])))
+            tags = chain.decode(token_features(pieces, texty))
+            for i in np.flatnonzero(tags == BEGIN):
+                last = i
+                while last + 1 < len(tags) and tags[last + 1] == INSIDE:
+                    last += 1
+                spans.append((at + pieces[i][0], at + pieces[last][0] + len(pieces[last][1])))
         at += len(line) + 1
     return spans
 

@@ -164,6 +164,21 @@ def test_secrets_by_pattern_and_by_field():
     assert np.mean(right) > 0.95
 
 
+def test_secrets_of_letters_digits_or_few_characters():
+    chain = secrets.default_chain()
+    made_up = {  # invented for this test
+        "pwd: CorrectHorseBattery": "CorrectHorseBattery",
+        "Authorization: Bearer QwErTyUiOpAsDfGhJkLzXcVb": "QwErTyUiOpAsDfGhJkLzXcVb",
+        "db_pwd = 48213377": "48213377",
+        "pwd=hunt7": "hunt7",
+        'credential: "correct horse battery staple"': "correct horse battery staple",
+    }
+    found = {line: [line[a:b] for a, _, b in secrets.find(line.encode(), chain)] for line in made_up}
+    assert found == {line: [secret] for line, secret in made_up.items()}
+    harmless = ["the key point is that a bearer of news must pass", "key: value", "a password must be changed often"]
+    assert [secrets.find(line.encode(), chain) for line in harmless] == [[], [], []]
+
+
 def test_toxicity_finds_unseen_misspellings():
     rng = random.Random(5)
     texts = [prose(rng, 50) for _ in range(300)]
