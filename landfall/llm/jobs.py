@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
+    byte_bpe,
     decontaminate,
+    hard_negatives,
     licences,
     main_text,
     packing,
@@ -20,6 +22,7 @@ from landfall.llm import (
     simhash,
     toxicity,
     url_filter,
+    word_runs,
 )
 from landfall.llm.common import joined_sha256, read_table
 
@@ -132,3 +135,35 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         joined_sha256(written(known)).alias("base_sha256"),
         F.concat_ws(",", written(F.col("secrets"))).alias("spans"),
     )
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    found = byte_bpe.decode_tokens(byte_bpe.encode_texts(documents(spark, folder)))
+    return found.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Per document, the run with the most repeats, and digests of all runs and of the text without them."""
+    # negative, so that the least is the run with the most repeats, then the earliest
+    ordered = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("repeats"), r["start"], r["period"], r["length"]))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    found = word_runs.collapse_runs(docs).withColumn("best", F.array_min(ordered))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"best.{c}").alias(c) for c in ("start", "length", "period")],
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
