@@ -31,7 +31,7 @@ NONE = np.int32(np.iinfo(np.int32).max)  # the rank of a pair that makes no toke
 LONGEST_ROW = 512  # bytes; longer pieces are merged one by one, from a heap
 CELLS = 1 << 22  # cells of one matrix
 PORTION = 1 << 20  # characters split at once
-MAX_REMEMBERED = 4_000_000  # ids that a worker remembers before it starts afresh
+MAX_REMEMBERED = 1_000_000  # ids that a worker remembers before it starts afresh
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -88,11 +88,23 @@ class Joiner:
         return self.data[place + np.arange(len(place))].tobytes()
 
 
+def tokens_of(ranks: bytes) -> dict[bytes, int]:
+    """The bytes and the id of every token of a rank file."""
+    return {base64.b64decode(token): int(n) for token, n in (line.split() for line in ranks.splitlines() if line)}
+
+
+@lru_cache(maxsize=1)
+def decoder(ranks: bytes) -> Joiner:
+    """Gives the bytes of token ids; one for each Python worker."""
+    token = {n: t for t, n in tokens_of(ranks).items()}
+    return Joiner([token.get(n, b"") for n in range(max(token) + 1)])
+
+
 class ByteBpe:
-    """Encodes and decodes texts by one rank file."""
+    """Encodes texts by one rank file."""
 
     def __init__(self, ranks: bytes) -> None:
-        self.rank = {base64.b64decode(token): int(n) for token, n in (line.split() for line in ranks.splitlines() if line)}
+        self.rank = tokens_of(ranks)
         pairs = [
             (self.rank[token[:i]], self.rank[token[i:]], n)
             for token, n in self.rank.items()
@@ -101,8 +113,6 @@ class ByteBpe:
         ]
         self.pairs = PairRanks(*np.array(pairs, np.int32).reshape(-1, 3).T)
         self.of_byte = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
-        token = {n: t for t, n in self.rank.items()}
-        self.tokens = Joiner([token.get(n, b"") for n in range(max(token) + 1)])
         self.split = regex.compile(PATTERN)
         self.blank = regex.compile(r"(?<=\S)\s")
         self.forget()
@@ -126,7 +136,7 @@ class ByteBpe:
         """The ids of all texts, one after another, and how many each text has."""
         parts = [(i, part) for i, text in enumerate(texts) for part in self.portions(text)]
         found, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
-        for a, b in slices([part for _, part in parts], 4 * PORTION):
+        for a, b in slices([part for _, part in parts], PORTION):
             split = [self.split.findall(part) for _, part in parts[a:b]]
             pieces = [p for own in split for p in own]
             if len(self.ids) > MAX_REMEMBERED:
@@ -219,9 +229,6 @@ class ByteBpe:
                 heappush(open_pairs, (r, before[i], stop))
         return np.array([rank[piece[i : end[i]]] for i in range(n) if end[i]], np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return self.tokens.join(ids)
-
 
 @lru_cache(maxsize=1)
 def bpe_for(ranks: bytes) -> ByteBpe:
@@ -260,12 +267,12 @@ def decode_tokens(tokens: DataFrame, ranks: bytes | None = None) -> DataFrame:
     schema = T.StructType([*tokens.schema, T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = bpe_for(ranks)
+        tokens_as_text = decoder(ranks)
         for batch in batches:
             ids = batch.column(at)
             values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             rows = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-            decoded = pa.array([bpe.decode(values[a:b]) for a, b in rows], pa.binary())
+            decoded = pa.array([tokens_as_text.join(values[a:b]) for a, b in rows], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=schema.names)
 
     return tokens.mapInArrow(run, schema)

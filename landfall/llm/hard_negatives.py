@@ -139,7 +139,7 @@ def nearest(rows: DataFrame, wants: DataFrame, keep: int, same: bool) -> DataFra
     ``rows`` has vec_id, label and vector; ``wants`` has the columns ``WANT``.
     """
     n_rows, n_wants = rows.count(), wants.count()
-    cells = max(ceil(n_rows / ROWS), min(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / 1000)))
+    cells = max(1, ceil(n_rows / ROWS), min(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / 1000)))
     blocks = ceil(n_wants / ANCHORS)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(n, 1))).cast("int")

@@ -32,7 +32,7 @@ def test_token_ids_equal_the_public_library(monkeypatch):
     ids, counts = bpe.encode(texts)
     own = np.split(ids, np.cumsum(counts)[:-1])
     assert [x.tolist() for x in own] == [library.encode_ordinary(t) for t in texts]
-    assert [bpe.decode(x).decode() for x in own] == texts
+    assert [byte_bpe.decoder(byte_bpe.read_ranks()).join(x).decode() for x in own] == texts
 
 
 def test_tokens_of_odd_rows_decode_to_their_texts(odd_docs):
