@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from landfall.functions.numbers import strict_number
+from landfall.functions.numbers import strict_number, truncate_number
 from landfall.schemas import (
     INT_FIELDS,
     LOG_FIELDS,
@@ -16,8 +19,10 @@ from landfall.schemas import (
 
 # Keep null fields as JSON null instead of leaving the key out.
 _ENCODE_OPTIONS = {"ignoreNullFields": "false"}
-# A value that is not a JSON object fails the job, as the streaming decoder did.
-_DECODE_OPTIONS = {"mode": "FAILFAST"}
+# Only JSON itself: no single quotes, no NaN.
+_DECODE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A message value is read as a part of this object, next to a checksum of it.
+_CHECKED_SCHEMA = T.StructType([T.StructField("object", MESSAGE_TEXT_SCHEMA), T.StructField("check", T.StringType())])
 
 
 def encode_action(columns: dict[str, Column] | None = None) -> Column:
@@ -33,26 +38,49 @@ def is_tombstone(value: Column) -> Column:
     return value.isNull() | (F.octet_length(value) == 0)
 
 
-def raw_fields(value: Column) -> Column:
-    """Struct of the 13 declared keys as raw JSON text (numbers keep their digits)."""
-    return F.from_json(value.cast("string"), MESSAGE_TEXT_SCHEMA, _DECODE_OPTIONS)
+def raw_fields(value: Column, strict: bool = False) -> Column:
+    """Struct of the 13 declared keys as raw JSON text (numbers keep their digits); null
+    unless the value is one JSON object in UTF-8. If ``strict``, anything else but a null
+    or empty value fails the job.
+
+    Spark's JSON reader stops at the end of the first object. The value is therefore put
+    into an object of its own, before a checksum, which is only read if nothing but blanks
+    follows the value.
+    """
+    text, check = value.cast("string"), F.md5(value)
+    whole = F.concat(F.lit('{"object":'), text, F.lit(',"check":"'), check, F.lit('"}'))
+    read = F.from_json(whole, _CHECKED_SCHEMA, _DECODE_OPTIONS)
+    # picked by number: Spark would parse the value for each field anew below a condition
+    good = read["object"].isNotNull() & (read["check"] == check) & F.is_valid_utf8(text)
+    place = F.when(good, 1)
+    if strict:
+        place = place.when(~is_tombstone(value), F.raise_error(F.lit("an action message is not one JSON object")).cast("int"))
+    return F.get(F.array(F.lit(None).cast(MESSAGE_TEXT_SCHEMA), read["object"]), place.otherwise(0))
+
+
+def _number_type(name: str) -> str | None:
+    return "bigint" if name in TIME_FIELDS else "int" if name in INT_FIELDS else None
+
+
+def decodes(value: Column) -> Column:
+    """True when :func:`decoded_columns` accepts the message value."""
+    raw = raw_fields(value)
+    numbers = [(raw[name], to) for name in MESSAGE_KEYS if (to := _number_type(name))]
+    return reduce(Column.__and__, [x.isNull() | truncate_number(x, to).isNotNull() for x, to in numbers], raw.isNotNull())
 
 
 def decoded_columns(value: Column) -> list[Column]:
     """The 13 typed action columns of a JSON message value, in log field order.
 
     Keys match by exact name; missing keys and JSON null give null; numbers and
-    numeric text convert to the declared integer type, truncated toward zero; a
-    present value that does not convert fails the job.
+    numeric text convert to the declared integer type, truncated toward zero. Anything
+    but one JSON object, and a present value that does not convert, fails the job;
+    null and empty values give nulls.
     """
-    raw = raw_fields(value)
-    out = []
-    for name in LOG_FIELDS:
-        field = raw.getField(name)
-        if name in TIME_FIELDS:
-            out.append(strict_number(field, "bigint", name).alias(name))
-        elif name in INT_FIELDS:
-            out.append(strict_number(field, "int", name).alias(name))
-        else:
-            out.append(field.alias(name))
-    return out
+    return typed_columns(raw_fields(value, strict=True))
+
+
+def typed_columns(raw: Column) -> list[Column]:
+    """The 13 action columns from a struct of raw fields; a value that does not convert fails the job."""
+    fields = [(raw[name], _number_type(name), name) for name in LOG_FIELDS]
+    return [(strict_number(field, to, name) if to else field).alias(name) for field, to, name in fields]

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.messages import decoded_columns, is_tombstone
-from landfall.functions.numbers import NUMBER, truncate_number
+from landfall.functions.messages import decodes, is_tombstone, raw_fields, typed_columns
 from landfall.functions.times import event_time, partition_dt, partition_hr
 from landfall.schemas import (
     INT_FIELDS,
@@ -30,7 +29,9 @@ def without_tombstones(topic: DataFrame) -> DataFrame:
 def decode_actions(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed action row per non-tombstone message, plus the ``keep`` columns."""
     keep = MESSAGE_KEY if keep is None else keep
-    return without_tombstones(topic).select(*keep, *decoded_columns(F.col("msg_value")))
+    # in two steps, so that a message is parsed once for all its fields
+    raw = without_tombstones(topic).select(*keep, raw_fields(F.col("msg_value"), strict=True).alias("raw_fields"))
+    return raw.select(*keep, *typed_columns(F.col("raw_fields")))
 
 
 def landing_columns(keep: list[str] | None = None) -> list[Column]:
@@ -88,62 +89,50 @@ def validate_messages(topic: DataFrame) -> DataFrame:
 
     Works on the JSON value as a VARIANT, which keeps each value's JSON type, so
     numbers with a fraction or exponent and numeric strings can be told apart
-    from plain integers. The message's own columns are carried along, so
+    from plain integers (it refuses objects that repeat a key; their converted keys are
+    not listed). Malformed is what :func:`decode_actions` refuses. The message's own columns are carried along, so
     malformed messages can be quarantined from the report without a join.
     """
     value = F.col("msg_value")
-    text = value.cast("string")
-    tomb = is_tombstone(value)
+    text, tomb = value.cast("string"), is_tombstone(value)
+    good = decodes(value)
     parsed = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
-    is_object = parsed.isNotNull() & keys.isNotNull()
+    is_object = ~tomb & raw_fields(value).isNotNull()
+    keys = F.when(is_object, F.json_object_keys(text))
     declared = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
     written = F.from_json(text, "map<string,string>")  # a VARIANT holds 5.0 as 5
 
-    converted, bad = [], []
-    for name in MESSAGE_KEYS:
-        item = F.try_variant_get(parsed, f"$.{name}", "variant")
-        kind = F.schema_of_variant(item)
-        present = item.isNotNull() & (kind != F.lit("VOID"))
-        if name in TIME_FIELDS or name in INT_FIELDS:
-            as_text = F.try_variant_get(parsed, f"$.{name}", "string")
-            integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(
-                r"^DECIMAL\(\d+,0\)$"
-            )
-            numeric = integral | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-            fraction = integral & F.coalesce(F.contains(F.try_element_at(written, F.lit(name)), F.lit(".")), F.lit(False))
-            needs_conversion = (kind == "STRING") | (numeric & ~integral) | fraction
-            converted.append(F.when(present & needs_conversion, F.lit(name)))
-            target = "bigint" if name in TIME_FIELDS else "int"
-            numeric_text = (kind == "STRING") & F.trim(as_text).rlike(NUMBER)
-            converts = (numeric | numeric_text) & truncate_number(as_text, target).isNotNull()
-            bad.append(present & ~converts)
-        else:
-            bad.append(present & (kind.startswith("OBJECT") | kind.startswith("ARRAY")))
-    none = F.array().cast("array<string>")
-    missing = F.array_except(declared, F.coalesce(keys, none))
-    unknown = F.array_except(F.coalesce(keys, none), declared)
-    conv = F.filter(F.array(*converted), lambda x: x.isNotNull())
-    any_bad = F.exists(F.array(*bad), lambda x: F.coalesce(x, F.lit(False)))
+    converted = []
+    for name in (*TIME_FIELDS, *INT_FIELDS):
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+        fraction = F.contains(F.try_element_at(written, F.lit(name)), F.lit("."))
+        whole = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+        numeric = whole | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+        converted.append(F.when((kind == "STRING") | (numeric & ~whole) | (whole & fraction), F.lit(name)))
+    of_object = lambda names: F.when(is_object, _sorted_distinct(names)).otherwise(F.array().cast("array<string>"))
     return topic.select(
         *MESSAGE_KEY,
         tomb.alias("tombstone"),
-        F.when(tomb | ~is_object, none).otherwise(_sorted_distinct(missing)).alias("missing_keys"),
-        F.when(tomb | ~is_object, none).otherwise(_sorted_distinct(unknown)).alias("unknown_keys"),
-        F.when(tomb | ~is_object, none).otherwise(_sorted_distinct(conv)).alias("converted_keys"),
-        F.when(tomb, F.lit(False)).otherwise(~is_object | any_bad).alias("malformed"),
+        of_object(F.array_except(declared, keys)).alias("missing_keys"),
+        of_object(F.array_except(keys, declared)).alias("unknown_keys"),
+        of_object(F.filter(F.array(*converted), F.isnotnull)).alias("converted_keys"),
+        (~tomb & ~good).alias("malformed"),
         *[c for c in topic.columns if c not in MESSAGE_KEY],
     )
 
 
+def _is_good(topic: DataFrame) -> Column:
+    return is_tombstone(topic["msg_value"]) | decodes(topic["msg_value"])
+
+
 def well_formed(topic: DataFrame) -> DataFrame:
     """The messages that decode, tombstones included, with the topic's columns."""
-    return validate_messages(topic).filter(~F.col("malformed")).select(topic.columns)
+    return topic.filter(_is_good(topic))
 
 
 def malformed(topic: DataFrame) -> DataFrame:
     """The messages that do not decode, unchanged."""
-    return validate_messages(topic).filter("malformed").select(topic.columns)
+    return topic.filter(~_is_good(topic))
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.messages import decoded_columns, is_tombstone
 from landfall.functions.times import partition_dt, partition_hr
-from landfall.operators.decode import DECODED_MESSAGES_SQL, LANDED_ROWS_SQL, without_tombstones
+from landfall.operators.decode import DECODED_MESSAGES_SQL, LANDED_ROWS_SQL, decode_actions
 
 
 def topic_partition_offsets(topic: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def duplicate_message_report(topic: DataFrame) -> DataFrame:
 
 def event_lateness_by_hour(topic: DataFrame, late_ms: int = 3_600_000) -> DataFrame:
     """Per landed hour: messages, late messages (over ``late_ms``), max lateness, last arrival."""
-    rows = without_tombstones(topic).select("msg_ts", *decoded_columns(F.col("msg_value")))
+    rows = decode_actions(topic, keep=["msg_ts"])
     timed = rows.filter(F.col("action_time").isNotNull()).select(
         partition_dt(F.col("action_time")).alias("dt"),
         partition_hr(F.col("action_time")).alias("hr"),
@@ -76,7 +76,7 @@ def event_lateness_by_hour(topic: DataFrame, late_ms: int = 3_600_000) -> DataFr
 
 def expected_rows_per_hour(topic: DataFrame) -> DataFrame:
     """Rows the ingest should land per (dt, hr), the null partition included."""
-    rows = without_tombstones(topic).select(*decoded_columns(F.col("msg_value")))
+    rows = decode_actions(topic, keep=[])
     return rows.groupBy(
         partition_dt(F.col("action_time")).alias("dt"), partition_hr(F.col("action_time")).alias("hr")
     ).agg(F.count(F.lit(1)).alias("expected"))

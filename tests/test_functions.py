@@ -180,3 +180,47 @@ def test_whole_numbers_written_with_a_fraction_count_as_converted(spark):
     report = validate_messages(spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, msg_value binary"))
     got = {r.msg_offset: (r.converted_keys, r.malformed) for r in report.collect()}
     assert got == {0: (["user_id"], False), 1: ([], False), 2: (["city_id", "user_id"], False)}
+
+
+# Message values made up for the test, and whether each is one JSON object whose values convert.
+ODD_VALUES = {
+    '{"user_id": 5}': True,
+    ' {"user_id": 5} \n': True,
+    '{"user_id": 5, "user_id": 6}': True,
+    '{"user_id": "\\t5"}': True,
+    '{"user_id": null, "other": [1, {"a": "}"}]}': True,
+    '{"search_keyword": "\\",\\"check\\":\\"} NaN"}': True,
+    "{}": True,
+    '{"user_id": 5} trailing': False,
+    '{"user_id": 5}{"user_id": 6}': False,
+    '{"user_id": 5},{"user_id": 6}': False,
+    '{"user_id": 5}}': False,
+    '{"user_id": 5},"check":"x"}': False,
+    '[{"user_id": 5}]': False,
+    "{'user_id': 5}": False,
+    '{"user_id": 5': False,
+    '{"user_id": NaN}': False,
+    '{"user_id": "7d"}': False,
+    '{"user_id": 3000000000}': False,
+    '{"action_time": "yesterday"}': False,
+    "null": False,
+    "5": False,
+    '"text"': False,
+    " ": False,
+}
+
+
+def test_decoding_validation_and_quarantine_agree(spark):
+    from landfall.operators import decode
+
+    values = [(i, v.encode()) for i, v in enumerate(ODD_VALUES)] + [(98, b'{"session_id": "\xff"}'), (99, b""), (100, None)]
+    good = {i for i, fine in enumerate(ODD_VALUES.values()) if fine} | {99, 100}
+    topic = spark.createDataFrame([(0, i, v) for i, v in values], "msg_partition int, msg_offset bigint, msg_value binary")
+    offsets = lambda df: {r["msg_offset"] for r in df.collect()}
+    assert offsets(decode.well_formed(topic)) == good
+    assert offsets(decode.malformed(topic)) == {i for i, _ in values} - good
+    assert offsets(decode.validate_messages(topic).filter("NOT malformed")) == good
+    assert offsets(decode.decode_actions(decode.well_formed(topic))) == good - {99, 100}
+    for bad in decode.malformed(topic).collect():
+        with pytest.raises(Exception, match="not one JSON object|does not convert"):
+            decode.decode_actions(topic.filter(F.col("msg_offset") == bad["msg_offset"])).collect()
