@@ -18,11 +18,13 @@ from landfall.operators import (
     baskets,
     decode,
     dedupe,
+    funnel,
     graph,
     lookups,
     normalize,
     propensity,
     rankings,
+    recommend,
     sessions,
     topic_audit,
     users,
@@ -242,6 +244,14 @@ def paid_category_rules(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.paid_category_rules(landed(spark, folder))
 
 
+def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.ordered_funnel(landed(spark, folder))
+
+
+def recommend_products_to_users(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.recommend_products(landed(spark, folder), 10)
+
+
 def city_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.city_action_counts(landed(spark, folder), tables.read_cities(spark, folder))
 
@@ -441,6 +451,11 @@ def stream_abandoned_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "abandoned_orders")
 
 
+def searches_without_click(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords with their searches and how many of these had no click within ten minutes."""
+    return _report(spark, folder, "searches_without_click")
+
+
 def stream_dedupe_actions(spark: SparkSession, folder: str) -> DataFrame:
     return resent.dedupe_and_land(spark, _topic_stream(spark, folder), new_work_path(spark, "deduped"))
 

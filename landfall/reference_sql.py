@@ -8,7 +8,7 @@ statements themselves live next to the code they describe.
 
 from __future__ import annotations
 
-from landfall.operators import actions, attribution, dedupe, graph, lookups, rankings, sessions, topic_audit, users
+from landfall.operators import actions, attribution, dedupe, funnel, graph, lookups, rankings, recommend, sessions, topic_audit, users
 from landfall.operators.decode import (
     DECODE_ACTION_JSON_SQL,
     DERIVE_DT_HR_SQL,
@@ -16,7 +16,7 @@ from landfall.operators.decode import (
     LANDED_ROWS_SQL,
     PROJECT_LANDING_COLUMNS_SQL,
 )
-from landfall.streaming import aggregates, dedupe as resent, orders
+from landfall.streaming import aggregates, dedupe as resent, orders, searches
 
 
 def over_landed(sql: str, landed_sql: str = LANDED_ROWS_SQL) -> str:
@@ -94,5 +94,8 @@ QUERIES: dict[str, str] = {
     ),
     "stream_hourly_action_counts": over_landed(aggregates.HOURLY_ACTION_COUNTS_SQL),
     "stream_abandoned_orders": over_landed(orders.UNPAID_ORDERS_SQL),
+    "ordered_funnel": over_landed(funnel.ORDERED_FUNNEL_SQL),
+    "recommend_products_to_users": over_landed(recommend.RECOMMEND_PRODUCTS_SQL),
+    "searches_without_click": over_landed(searches.UNANSWERED_SEARCHES_SQL),
     "stream_user_session_windows": over_landed(aggregates.USER_SESSION_WINDOWS_SQL),
 }

@@ -25,6 +25,7 @@ from landfall.operators.actions import kind_counts, valid_id
 from landfall.operators.decode import landed_rows
 from landfall.sinks import filesystem as fsx
 from landfall.streaming.orders import order_events, unpaid_orders
+from landfall.streaming.searches import search_events, unanswered_searches
 
 # Runs are first built per (user, minute): a user busy enough to hold a large
 # share of an hour is still split over many tasks, and the second pass sees at
@@ -168,6 +169,7 @@ REPORTS = {
     "approx_active_users": _distinct_by_hour("user_id", valid_id, "approx_users"),
     "approx_active_sessions": _distinct_by_hour("session_id", F.isnotnull, "approx_sessions"),
     "abandoned_orders": StreamReport(order_events, unpaid_orders),
+    "searches_without_click": StreamReport(search_events, unanswered_searches),
     "user_session_windows": StreamReport(_batch_sessions, merge_runs),
 }
 
