@@ -5,7 +5,10 @@
    mostly share one, so they travel together as one segment.
 2. A task settles equal segments at once: only the first document (by doc_id) of
    each goes on, which keeps passages that many documents share from piling up.
-3. The different segments of a shard get a suffix array with the common prefixes of
+3. All strings of a shard hold the same piece, so two segments can only share one if
+   they agree on half of its other bytes, before or after that piece. Segments that agree
+   with no other document's on either side are done.
+4. The remaining segments of a shard get a suffix array with the common prefixes of
    neighbours. A stack scan over them gives the tree of prefix intervals. An interval
    whose occurrences follow different bytes is a maximal repeat, and each of its
    occurrences outside the first document is marked.
@@ -34,7 +37,9 @@ PIECE = 8  # bytes in a hashed piece
 ROUNDS = 4
 SUFFIXES = 60_000  # suffixes sorted at once, whole shards apart
 
-SEGMENTS = "shard long, doc long, version int, start int, size int, segment binary"
+PORTION = (1 << 24) - 64  # bytes of a text that are cut at once; places in it fit into 24 bits
+
+SEGMENTS = "shard long, doc long, version int, start int, size int, segment binary, piece int"
 SPANS = "doc long, version int, start int, end int"
 
 
@@ -48,9 +53,18 @@ def slide(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shard, start and end of each segment: all strings of ``length`` bytes that
-    start in a run with one shard."""
+def segments(text: bytes, length: int) -> np.ndarray:
+    """Rows shard, start, end and place of the least piece, with a column per segment: all
+    strings of ``length`` bytes that start in a run with one least piece."""
+    parts = []
+    for low in range(0, len(text) - length + 1, PORTION):
+        part = cut_portion(text[low : low + PORTION + length - 1], length)
+        part[1:3] += low
+        parts.append(part)
+    return np.concatenate(parts, 1)
+
+
+def cut_portion(text: bytes, length: int) -> np.ndarray:
     data = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         data = data[:-step] | data[step:] << np.uint64(8 * step)
@@ -61,7 +75,8 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     least = slide(mixed >> np.uint64(24) << np.uint64(24) | place, length - PIECE + 1)
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.append(first[1:], len(least)) - 1
-    return (least[first] >> np.uint64(24)).astype(np.int64), first, last + length
+    place = (least[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    return np.stack([(least[first] >> np.uint64(24)).astype(np.int64), first, last + length, place - first])
 
 
 def settled(segment: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -81,21 +96,20 @@ def cut(docs: DataFrame, length: int, part: int, parts: int) -> DataFrame:
         for batch in batches:
             texts, ids, versions = text_bytes(batch.column(2)), batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for a, b in slices(texts):
-                columns: list[list[np.ndarray]] = [[], [], [], [], []]
+                columns: list[list[np.ndarray]] = [[], [], [], [], [], []]
                 pieces: list[bytes] = []
                 for i in range(a, b):
                     if len(texts[i]) < length:
                         continue
-                    shard, start, end = segments(texts[i], length)
-                    own = shard % parts == part
-                    shard, start, end = shard[own], start[own], end[own]
+                    found = segments(texts[i], length)
+                    shard, start, end, piece = found[:, found[0] % parts == part]
                     pieces += [texts[i][x:y] for x, y in zip(start.tolist(), end.tolist())]
                     many = np.ones(len(shard), np.int64)
-                    for column, values in zip(columns, (shard, ids[i] * many, versions[i] * many, start, end - start)):
+                    for column, values in zip(columns, (shard, ids[i] * many, versions[i] * many, start, end - start, piece)):
                         column.append(values)
                 if not pieces:
                     continue
-                shard, doc, version, start, size = map(np.concatenate, columns)
+                shard, doc, version, start, size, piece = map(np.concatenate, columns)
                 segment = pa.array(pieces, pa.binary())
                 code, first, _ = settled(segment, doc)
                 done = doc > first[code]
@@ -106,8 +120,9 @@ def cut(docs: DataFrame, length: int, part: int, parts: int) -> DataFrame:
                         pa.array(doc),
                         *(pa.array(x.astype(np.int32)) for x in (version, start, size)),
                         pc.if_else(pa.array(done), pa.scalar(None, pa.binary()), segment),
+                        pa.array(piece.astype(np.int32)),
                     ],
-                    names=["shard", "doc", "version", "start", "size", "segment"],
+                    names=["shard", "doc", "version", "start", "size", "segment", "piece"],
                 )
 
     return docs.mapInArrow(run, SEGMENTS)
@@ -192,11 +207,30 @@ def compare(texts: list[bytes], first: np.ndarray, length: int) -> np.ndarray:
     return np.stack([text, start - base[text], end - base[text]], 1)
 
 
+def may_share(texts: list[bytes], piece: np.ndarray, shard: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """Which segments could share a string of ``length`` bytes with another document's in their shard."""
+    half = (length - PIECE + 1) // 2
+    places = piece.tolist()
+    before = [t[max(0, p - half) : p] for t, p in zip(texts, places)]
+    after = [t[p + PIECE : p + PIECE + half] for t, p in zip(texts, places)]
+    found = np.zeros(len(texts), bool)
+    for side in (before, after):
+        coded = pa.array(side, pa.binary()).dictionary_encode()
+        whole = np.fromiter(map(len, side), np.int64, len(side)) == half
+        order = np.lexsort((coded.indices.to_numpy(), shard))
+        code, group, doc = coded.indices.to_numpy()[order], shard[order], first[order]
+        starts = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (group[1:] != group[:-1])]))
+        many = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+        found[order] |= np.repeat(many, np.diff(np.append(starts, len(order)))) & whole[order]
+    return found
+
+
 def spans_of(rows: pa.Table, length: int) -> pa.RecordBatch:
     """The repeated spans in whole shards of segments."""
     done = rows.column(5).is_null().to_numpy()
     open_rows = rows.filter(pa.array(~done)).combine_chunks()
     shard, doc, version, start, size = (open_rows.column(i).to_numpy() for i in range(5))
+    piece = open_rows.column(6).to_numpy()
     parts = [[rows.column(i).to_numpy()[done] for i in (1, 2, 3)] + [(rows.column(3).to_numpy() + rows.column(4).to_numpy())[done]]]
     if len(shard):
         segment = open_rows.column(5)
@@ -205,11 +239,16 @@ def spans_of(rows: pa.Table, length: int) -> pa.RecordBatch:
         parts.append([doc[later], version[later], start[later], (start + size)[later]])
         of = np.empty(len(first), np.int64)
         of[code] = shard
+        place = np.empty(len(first), np.int64)
+        place[code] = piece
         own, many = np.unique(of, return_counts=True)
         mixed = np.flatnonzero(many[np.searchsorted(own, of)] > 1)
         mixed = mixed[np.argsort(of[mixed], kind="stable")]
         found = []
         texts = distinct.take(pa.array(mixed)).to_pylist()
+        if texts:
+            likely = np.flatnonzero(may_share(texts, place[mixed], of[mixed], first[mixed], length))
+            mixed, texts = mixed[likely], [texts[i] for i in likely.tolist()]
         bounds = np.flatnonzero(np.concatenate([[True], of[mixed][1:] != of[mixed][:-1], [True]])) if len(mixed) else []
         suffixes = np.concatenate([[0], np.cumsum([len(t) - length + 1 for t in texts])])
         low = 0
