@@ -24,7 +24,7 @@ from landfall.llm import (
     url_filter,
     word_runs,
 )
-from landfall.llm.common import joined_sha256, read_table
+from landfall.llm.common import joined_sha256, read_table, saved
 
 SITE_RULES = tuple(
     url_filter.Rule(text, verdict)
@@ -139,7 +139,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
-    found = byte_bpe.decode_tokens(byte_bpe.encode_texts(documents(spark, folder)))
+    # as a table of its own, so that encoding and decoding never run side by side in a task
+    found = byte_bpe.decode_tokens(saved(byte_bpe.encode_texts(documents(spark, folder)), "tokens"))
     return found.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
