@@ -5,15 +5,23 @@ Markup debris, shouted or scrambled text and unknown scripts break into short
 pieces or raw bytes, and repetitive text uses few different tokens. Each language
 has its own bands for characters per token, the share of byte-fallback tokens and
 the entropy of the token distribution; a text outside a band is rejected.
+
+Texts in other scripts than Latin are measured with a vocabulary for many languages and
+have a band per script, whatever language they are said to be in.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
+from landfall.llm.byte_bpe import PATTERN, read_ranks, tokens_of
 from landfall.llm.common import boolean, double, keep_texts, long, map_texts
 from landfall.llm.tokens import read_vocabulary, tokens_for
 
@@ -41,6 +49,31 @@ BANDS = {
     "": Band(1.0, 12.0, 0.3, 0.5),
 }
 
+# By script, measured on ordinary prose and on the same letters in random order. Of other
+# scripts the vocabulary knows too few words to tell the two apart.
+SCRIPTS = {
+    "Greek": Band(1.55, 12.0, 1.0, 0.3),
+    "Hebrew": Band(1.6, 12.0, 1.0, 0.3),
+    "Arabic": Band(1.6, 12.0, 1.0, 0.3),
+    "Cyrillic": Band(1.8, 12.0, 1.0, 0.3),
+    "Hangul": Band(1.1, 12.0, 1.0, 0.3),
+    "": Band(0.2, 12.0, 1.0, 0.3),
+}
+LETTERS = {script: regex.compile(rf"\p{{{script}}}+") for script in SCRIPTS if script}
+WIDE = 1.4  # bytes a character from which on a text is not mainly in Latin letters
+
+
+@lru_cache(maxsize=1)
+def wide_vocabulary(ranks: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("wide", pat_str=PATTERN, mergeable_ranks=tokens_of(ranks), special_tokens={})
+
+
+def script_of(text: str) -> str:
+    """The script of at least half of a text's characters; empty for all but those with a band."""
+    share = {name: sum(map(len, letters.findall(text))) for name, letters in LETTERS.items()}
+    most = max(share, key=share.get)
+    return most if 2 * share[most] >= len(text) else ""
+
 
 def repeated_words(words: list[list[bytes]]) -> np.ndarray:
     """Per text, the words inside 5-word windows that occur in it twice or more.
@@ -82,7 +115,9 @@ def fertility(texts: list[bytes], chars: np.ndarray, vocabulary: bytes) -> tuple
     return chars / n, byte_share, np.maximum(entropy, 0)
 
 
-def measure(texts: list[bytes], langs: list[str | None], vocabulary: bytes, bands: dict[str, Band]) -> list[np.ndarray]:
+def measure(
+    texts: list[bytes], langs: list[str | None], vocabulary: bytes, bands: dict[str, Band], wide: bytes | None = None
+) -> list[np.ndarray]:
     """The columns of ``quality_report`` for some texts."""
     words = [t.split() for t in texts]
     of = lambda f, of: np.fromiter(map(f, of), np.int64, len(texts))
@@ -93,9 +128,14 @@ def measure(texts: list[bytes], langs: list[str | None], vocabulary: bytes, band
     n_dup_lines = of(lambda x: len(x) - len(set(x)), lines)
     n_repeat = repeated_words(words)
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > 20 * n_words)
-    per_token, byte_share, entropy = fertility(texts, of(lambda t: len(t.decode("utf-8", "replace")), texts), vocabulary)
+    chars = of(lambda t: len(t.decode("utf-8", "replace")), texts)
+    per_token, byte_share, entropy = fertility(texts, chars, vocabulary)
     n_tokens = np.maximum(of(len, texts), 2) / np.maximum(per_token, 1e-9)
     band = [bands.get(x or "", bands[""]) for x in langs]
+    for i in np.flatnonzero(of(len, texts) > WIDE * chars):
+        text = texts[i].decode("utf-8", "replace")
+        band[i] = SCRIPTS[script_of(text)]
+        per_token[i] = len(text) / len(wide_vocabulary(wide or read_wide_ranks()).encode_ordinary(text))
     low, high, most_bytes, least = (np.array([getattr(b, k) for b in band]) for k in Band.__dataclass_fields__)
     fits = (per_token >= low) & (per_token <= high) & (byte_share <= most_bytes)
     fits &= entropy >= least * np.log2(np.clip(n_tokens, 2, 1024))
@@ -110,17 +150,22 @@ FIELDS = [
 ]
 
 
+def read_wide_ranks() -> bytes:
+    """The byte-level vocabulary for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def quality_report(docs: DataFrame, vocabulary: str | None = None, bands: dict[str, Band] = BANDS) -> DataFrame:
     """One row per document with its counts, its fertility and the verdict ``kept``.
 
     ``docs`` has doc_id, text and lang. Null texts count as empty, and texts of
     fewer than ten words fail. Repeated rows get a row each.
     """
-    model = read_vocabulary(vocabulary)
-    return map_texts(docs, lambda t, lang: measure(t, lang, model, bands), FIELDS, ["doc_id"], ["text", "lang"])
+    model, wide = read_vocabulary(vocabulary), read_wide_ranks()
+    return map_texts(docs, lambda t, lang: measure(t, lang, model, bands, wide), FIELDS, ["doc_id"], ["text", "lang"])
 
 
 def keep_good(docs: DataFrame, vocabulary: str | None = None, bands: dict[str, Band] = BANDS) -> DataFrame:
     """The rows of ``docs`` that the rules accept, with all their columns."""
-    model = read_vocabulary(vocabulary)
-    return keep_texts(docs, lambda t, lang: measure(t, lang, model, bands)[6], ["text", "lang"])
+    model, wide = read_vocabulary(vocabulary), read_wide_ranks()
+    return keep_texts(docs, lambda t, lang: measure(t, lang, model, bands, wide)[6], ["text", "lang"])

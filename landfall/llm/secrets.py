@@ -36,8 +36,13 @@ HINTS = re.compile(rb"pass|pwd|secret|token|key|auth|bearer|credential|private",
 # Names of secrets; after the weak ones, other values are as common.
 STRONG = re.compile(rb".*(?:passw(?:or)?d|passphrase|pwd|secret|credentials?|bearer|private_?key)", re.IGNORECASE)
 WEAK = re.compile(rb"(?:.*[_.-])?(?:(?:api|access)?key|auth|authorization|pass)|.*token", re.IGNORECASE)
+# What stands for a value or a type in code.
+CONSTANT = re.compile(rb"none|null|nil|true|false|undefined|str|string|bytes|text|int|bool|char|object|any|self|this|optional|required", re.IGNORECASE)
 BEGIN, INSIDE, OUTSIDE = range(3)
 
+# Signs around names in code, but hardly around a secret.
+CODE_SIGNS = (b"(", b")", b"[", b"]", b"{", b"}", b"$", b"<", b">")
+
 SPAN = T.StructType([T.StructField("kind", T.StringType()), long("start"), long("end")])
 
 
@@ -94,11 +99,15 @@ def token_features(placed: list[tuple[int, bytes]], texty: bool) -> list[list[st
             f"value {values[i]}",
             f"value {values[i]} {min(len(piece), 40).bit_length()}",
             f"value {values[i]} {shape[:3]} {bool(LETTERS.fullmatch(piece))}",
+            f"code {bool(CONSTANT.fullmatch(piece))}",
+            f"value {values[i]} before {after.decode('latin-1') if after in CODE_SIGNS else '-'}",
+            f"value {values[i]} after {before.decode('latin-1') if before in CODE_SIGNS else '-'}",
+            f"names {bool(values[i])} {b'.' in piece.strip(b'.') and not digits} {b'_' in piece and not digits}",
         ])
     return found
 
 
-def made_lines(n: int = 1500, seed: int = 7) -> list[tuple[bytes, bytes]]:
+def made_lines(n: int = 2000, seed: int = 7) -> list[tuple[bytes, bytes]]:
     """Invented training lines, each with the secret that it holds (or nothing)."""
     rng = np.random.default_rng(seed)
     some = lambda letters, a, b: "".join(rng.choice(list(letters), rng.integers(a, b)))
@@ -133,10 +142,34 @@ def made_lines(n: int = 1500, seed: int = 7) -> list[tuple[bytes, bytes]]:
         lambda: f"{some(lower, 5, 9)}{some(digits, 1, 3)}",
         lambda: some(lower, 3, 12),
     )
+    named = lambda: (*strong, *names)[rng.integers(len(strong) + len(names))]
+    constants = ("None", "null", "True", "false", "string", "str", "undefined", "nil", "self", "bool")
+    values = (  # what code puts where a secret could stand
+        lambda: constants[rng.integers(len(constants))],
+        lambda: f"{word()}.{word()}({word() if rng.random() < 0.5 else ''})",
+        lambda: f"{word()}({word()}, {some(digits, 1, 5)})",
+        lambda: f"{word()}_{word()}({word()})",
+        lambda: f"{word()}.{word()}.{word()}",
+        lambda: f"self.{word()}_{word()}",
+        lambda: f"{word()}.{some(lower, 3, 8)}[{word()}]",
+        lambda: f"rsa.{word()}({some(digits, 4, 5)}",
+        lambda: "${" + some(upper, 4, 12) + "}",
+        lambda: f"<{word()}>",
+    )
+    code = (
+        lambda: f"{named()}{(' = ', '=', ': ')[rng.integers(3)]}{values[rng.integers(len(values))]()}",
+        lambda: f"{named()}{(' = ', '=', ': ')[rng.integers(3)]}{values[rng.integers(len(values))]()}",
+        lambda: f"{word()}_{named()}s({word()}{(')', ', ' + word() + ')')[rng.integers(2)]}",
+        lambda: f"if ({named()} {('==', '!=', 'is')[rng.integers(3)]} {constants[rng.integers(len(constants))]})",
+        lambda: f"def {word()}({named()}: {constants[rng.integers(len(constants))]}, {word()}):",
+        lambda: f"{word()}({named()}={word()}.{word()})",
+    )
     lines = []
     for i in range(n):
-        kind = rng.integers(3)
-        if i % 2 and kind == 0:
+        kind = rng.integers(4)
+        if not i % 2 and kind == 3:
+            secret, line = "", code[rng.integers(len(code))]()
+        elif i % 2 and kind in (0, 3):
             secret = plain[rng.integers(len(plain))]()
             quote = '"' if " " in secret else ('"', "'", "")[rng.integers(3)]
             sign = (" = ", ": ", "=", '": ')[rng.integers(4 if quote else 3)]
@@ -197,7 +230,8 @@ def tagged(text: bytes, chain: Chain) -> list[tuple[int, int]]:
                 last = i
                 while last + 1 < len(tags) and tags[last + 1] == INSIDE:
                     last += 1
-                spans.append((at + pieces[i][0], at + pieces[last][0] + len(pieces[last][1])))
+                if last > i or not CONSTANT.fullmatch(pieces[i][1]):
+                    spans.append((at + pieces[i][0], at + pieces[last][0] + len(pieces[last][1])))
         at += len(line) + 1
     return spans
 

@@ -285,3 +285,47 @@ def test_digest_of_no_spans_is_that_of_the_empty_string(spark):
 
     empty = spark.range(1).select(joined_sha256(F.array().cast("array<string>"))).first()[0]
     assert empty == hashlib.sha256(b"").hexdigest()
+
+
+# Lines of code and secrets made up for the test.
+CODE_LINES = (
+    "pwd = os.getcwd()", "creds = load_credentials(path)", "key = rsa.generate(2048)", "credential = None", "pwd: string", "if (pwd == null)",
+    "def login(user, password):",
+)
+SECRET_LINES = {
+    "pwd: CorrectHorseBattery": "CorrectHorseBattery",
+    "db_pwd = hunter2x": "hunter2x",
+    "bearer dGhpc0lzQVRva2VuWm9v1x": "dGhpc0lzQVRva2VuWm9v1x",
+    "passphrase: 'correct horse battery staple'": "correct horse battery staple",
+}
+
+
+def test_code_is_no_secret():
+    found = lambda line: [line.encode()[a:b].decode() for a, b in secrets.tagged(line.encode(), secrets.default_chain())]
+    assert {line: found(line) for line in CODE_LINES} == {line: [] for line in CODE_LINES}
+    assert {line: found(line) for line in SECRET_LINES} == {line: [secret] for line, secret in SECRET_LINES.items()}
+
+
+# Plain sentences written for the test: a fisher goes out to sea.
+PROSE = {
+    "Greek": "Το πρωί ο ψαράς κατέβηκε στο λιμάνι και ετοίμασε τη βάρκα του. Η θάλασσα ήταν ήρεμη και ο ουρανός καθαρός.",
+    "Hebrew": "בבוקר ירד הדייג אל הנמל והכין את הסירה שלו. הים היה שקט והשמיים היו בהירים, אבל רוח קרירה נשבה מן ההרים.",
+    "Arabic": "في الصباح نزل الصياد إلى الميناء وجهز قاربه. كان البحر هادئا والسماء صافية، لكن ريحا باردة كانت تهب من الجبال.",
+    "Cyrillic": "Утром рыбак спустился в гавань и приготовил свою лодку. Море было спокойным, а небо ясным, но с гор дул ветер.",
+    "Hangul": "아침에 어부는 항구로 내려가서 배를 준비했다. 바다는 잔잔했고 하늘은 맑았지만 산에서 시원한 바람이 불어왔다.",
+    "Hindi": "सुबह मछुआरा बंदरगाह पर गया और उसने अपनी नाव तैयार की। समुद्र शांत था और आसमान साफ था।",
+    "Tamil": "காலையில் மீனவர் துறைமுகத்திற்குச் சென்று தனது படகைத் தயார் செய்தார். கடல் அமைதியாக இருந்தது, வானம் தெளிவாக இருந்தது.",
+    "Georgian": "დილით მეთევზე ნავსადგურში ჩავიდა და თავისი ნავი მოამზადა. ზღვა მშვიდი იყო და ცა მოწმენდილი.",
+    "Bengali": "সকালে জেলে বন্দরে গিয়ে তার নৌকা প্রস্তুত করল। সমুদ্র শান্ত ছিল এবং আকাশ পরিষ্কার ছিল।",
+    "Armenian": "Առավոտյան ձկնորսը իջավ նավահանգիստ և պատրաստեց իր նավակը։ Ծովը հանգիստ էր, իսկ երկինքը՝ պարզ։",
+}
+
+
+def test_prose_in_other_scripts_is_kept(spark):
+    rng = random.Random(4)
+    mixed = {name: " ".join("".join(rng.sample(w, len(w))) for w in text.split()) for name, text in PROSE.items()}
+    rows = [(i, text, "xx") for i, text in enumerate([*PROSE.values(), *mixed.values()])]
+    kept = {r["doc_id"]: r["kept"] for r in quality.quality_report(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
+    assert all(kept[i] for i in range(len(PROSE)))
+    for i, name in enumerate(PROSE):  # letters in random order, where the vocabulary knows the script's words
+        assert name not in ("Greek", "Hebrew", "Arabic", "Cyrillic") or not kept[len(PROSE) + i], name
