@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 NONE = np.int32(np.iinfo(np.int32).max)  # the rank of a pair that makes no token
 LONGEST_ROW = 512  # bytes; longer pieces are merged one by one, from a heap
-CELLS = 1 << 22  # cells of one matrix
+CELLS = 1 << 18  # cells of one matrix
 PORTION = 1 << 20  # characters split at once
 MAX_REMEMBERED = 1_000_000  # ids that a worker remembers before it starts afresh
 
