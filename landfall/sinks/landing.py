@@ -15,9 +15,11 @@ import math
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.schemas import LANDED_COLUMNS, LANDED_SCHEMA
 from landfall.sinks import filesystem as fsx
@@ -25,10 +27,10 @@ from landfall.sinks import filesystem as fsx
 TARGET_FILE_BYTES = 100 * 1024 * 1024
 # Parquet bytes per landed row, used to turn a byte target into a row cap.
 # Large files of this data model measure 20-23 bytes per row (session ids and
-# sparse text compress well); 24 keeps files just under the target. Rows with
-# long keywords are bigger; compaction then uses each partition's actual
-# bytes per row.
+# sparse text compress well); 24 keeps files just under the target.
 BYTES_PER_ROW = 24
+# The texts of a row that has more than this count in full, as if they did not compress.
+USUAL_TEXT_BYTES = 200
 # Rows are dealt to the writers of an hour by hash, so one may get a little more than its share.
 FILE_SLACK = 1.05
 MARKER = "_SUCCESS"
@@ -105,11 +107,15 @@ def write_landed(
 ) -> None:
     """Write landed rows under ``root/dt=/hr=`` and mark the partitions written.
 
-    The rows of each hour are counted first: an hour gets a writer task per
-    ``target_file_bytes``, so a busy hour is spread and its files are still few.
+    The rows of each hour are counted first, and the bytes of unusually long texts with
+    them: an hour gets a writer task per ``target_file_bytes``, so a busy hour is spread
+    and its files are still few.
     """
-    counts = landed.groupBy("dt", "hr").count().orderBy("dt", "hr").collect()
-    sizes = [(r["dt"], r["hr"], r["count"] * bytes_per_row) for r in counts]
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in LANDED_SCHEMA if f.dataType == T.StringType()]
+    text = reduce(Column.__add__, texts)
+    long_text = F.when(text > USUAL_TEXT_BYTES, text).otherwise(0)
+    counts = landed.groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"), F.sum(long_text).alias("long"))
+    sizes = [(r["dt"], r["hr"], r["rows"] * bytes_per_row + r["long"]) for r in counts.orderBy("dt", "hr").collect()]
     cap = math.ceil(rows_per_file(target_file_bytes, bytes_per_row) * FILE_SLACK)
     _write_partitions(landed, sizes, root, mode, target_file_bytes, F.xxhash64(*LANDED_COLUMNS), maxRecordsPerFile=cap)
 
@@ -151,17 +157,26 @@ def data_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The landed rows, each with its file's name and its place in the file."""
+    """The landed rows, each with its file's name and its place in the file.
+
+    Once partitions have been rewritten, the live files are picked from the listing, so
+    that files which a version replaced are not opened.
+    """
     root = root.rstrip("/")
     columns = [*LANDED_COLUMNS, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
     reader = spark.read.schema(LANDED_SCHEMA)
-    stored = reader.parquet(root).select(columns)
-    versions = live_versions(spark, root)
-    if not versions:
-        return stored
-    rows = f"{root}/{VERSIONS}/rows"
-    newer = reader.option("basePath", rows).parquet(*[f"{rows}/version={v}" for v in versions])
-    return _not_replaced(spark, root, versions, stored.unionByName(newer.select(columns)))
+    if not live_versions(spark, root):
+        return reader.parquet(root).select(columns)
+    rewritten = f"/{VERSIONS}/rows/"
+    live = [r["path"] for r in data_files(spark, root).select("path").collect()]
+    parts = []
+    for base, paths in (
+        (root, [p for p in live if rewritten not in p]),
+        (f"{root}{rewritten}", [p for p in live if rewritten in p]),
+    ):
+        if paths:
+            parts.append(spark.read.schema(LANDED_SCHEMA).option("basePath", base).parquet(*paths).select(columns))
+    return reduce(DataFrame.unionByName, parts) if parts else reader.parquet(root).select(columns).limit(0)
 
 
 def mark_partition_values(spark: SparkSession, root: str, partitions: list[tuple[str | None, str | None]]) -> None:

@@ -111,3 +111,27 @@ def test_file_age_report_matches_file_stats(spark, sf001):
     stats = {(r.dt, r.hr): r.files for r in jobs.sink_bounded_files(spark, sf001).collect()}
     assert set(ages) == set(stats)
     assert all(ages[k].files == stats[k] and ages[k].first_commit <= ages[k].last_commit for k in ages)
+
+
+def test_reads_after_compaction_open_live_files_only(spark, sf001):
+    root = new_work_path(spark, "t-live-files")
+    hours = F.when(F.col("user_id") % 5 == 0, "07").otherwise("08")
+    landed = jobs.landed(spark, sf001).withColumns({"dt": F.lit("2024-05-03"), "hr": hours})
+    landing.write_landed(landed, root, target_file_bytes=4096, bytes_per_row=128)
+    before, rows = len(landing.read_landed(spark, root).inputFiles()), landing.read_landed(spark, root).count()
+    landing.compact_partitions(spark, root)
+    after = landing.read_landed(spark, root)
+    assert len(after.inputFiles()) == landing.data_files(spark, root).count() < before
+    assert after.count() == rows and after.filter("hr = '07'").count() == landed.filter("hr = '07'").count()
+
+
+def test_files_of_long_texts_keep_their_bound(spark):
+    target = 300_000
+    # texts that do not compress, a hundred times as long as usual ones
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.md5(F.concat_ws("-", "id", i))), "")
+    df = spark.range(1500).withColumns({"search_keyword": text, "dt": F.lit("2024-05-01"), "hr": F.lit("05")})
+    missing = [F.lit(None).cast(landing.LANDED_SCHEMA[c].dataType).alias(c) for c in landing.LANDED_COLUMNS if c not in df.columns]
+    root = new_work_path(spark, "t-long-texts")
+    landing.write_landed(df.select("*", *missing).select(landing.LANDED_COLUMNS), root, target_file_bytes=target)
+    stats = landing.partition_file_stats(spark, root).first()
+    assert stats["rows"] == 1500 and stats["files"] > 3 and stats["max_file_bytes"] <= 1.1 * target
