@@ -1,8 +1,8 @@
 """Purchase propensity of sessions: will a session end in a payment?
 
-Features come only from a session's rows before its first payment (all rows
-when it has none): searches, clicks, orders, distinct clicked products, the
-share of clicks on self-operated products, and the time span. A logistic
+Features come from a session's first three minutes, payments apart: searches,
+clicks, orders, distinct clicked products, the share of clicks on self-operated
+products, and the time span. A logistic
 regression (Spark MLlib, trained distributed) is fitted on a seeded split of
 the sessions and scores every session.
 """
@@ -19,19 +19,25 @@ from pyspark.sql import functions as F
 from landfall.operators.actions import is_click, is_order, is_pay, is_search, valid_id
 from landfall.settings import maybe_broadcast
 
+WATCH_MS = 180_000
 FEATURES = ["searches", "clicks", "orders", "products", "self_share", "span_min", "log_actions"]
 
 
-def session_features(landed: DataFrame, products: DataFrame) -> DataFrame:
-    """Per session: label ``paid`` and the features of its rows before the first payment."""
+def session_features(landed: DataFrame, products: DataFrame, watch_ms: int = WATCH_MS) -> DataFrame:
+    """Per session: label ``paid``, whether that was ``decided`` while watched, and the features.
+
+    All sessions are watched for the same time from their first action on, whether they
+    pay later or not, so that how much is known of a session does not give the answer away.
+    """
     rows = landed.filter(F.col("session_id").isNotNull())
-    first_pay = rows.filter(is_pay()).groupBy("session_id").agg(
-        F.min(F.coalesce("action_time_ms", F.lit(0))).alias("pay_ms")
+    time = F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))
+    sessions = rows.groupBy("session_id").agg(
+        F.min(time).alias("start_ms"), F.min(F.when(is_pay(), time)).alias("pay_ms"), F.bool_or(is_pay()).alias("paid")
     )
     seller = products.select(F.col("product_id").cast("int").alias("click_product_id"), "seller_type")
     before = (
-        rows.join(first_pay, "session_id", "left")
-        .filter(F.col("pay_ms").isNull() | (F.coalesce("action_time_ms", F.lit(0)) < F.col("pay_ms")))
+        rows.join(sessions.select("session_id", "start_ms"), "session_id")
+        .filter((time < F.col("start_ms") + watch_ms) & ~is_pay())
         .join(maybe_broadcast(seller), "click_product_id", "left")
     )
     feats = before.groupBy("session_id").agg(
@@ -44,12 +50,11 @@ def session_features(landed: DataFrame, products: DataFrame) -> DataFrame:
         F.min(F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))).alias("t0"),
         F.max(F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))).alias("t1"),
     )
-    sessions = rows.select("session_id").distinct()
-    labelled = sessions.join(first_pay.select("session_id", F.lit(1.0).alias("paid")), "session_id", "left")
-    out = labelled.join(feats, "session_id", "left").fillna(0, subset=["actions", "searches", "clicks", "orders", "products", "self_clicks"])
+    out = sessions.join(feats, "session_id", "left").fillna(0, subset=["actions", "searches", "clicks", "orders", "products", "self_clicks"])
     return out.select(
         "session_id",
-        F.coalesce("paid", F.lit(0.0)).alias("paid"),
+        F.col("paid").cast("double").alias("paid"),
+        F.coalesce(F.col("pay_ms") < F.col("start_ms") + watch_ms, F.lit(False)).alias("decided"),
         *[F.col(c).cast("double").alias(c) for c in ("searches", "clicks", "orders", "products")],
         F.when(F.col("clicks") > 0, F.col("self_clicks") / F.col("clicks")).otherwise(0.0).alias("self_share"),
         F.coalesce((F.col("t1") - F.col("t0")) / 60000.0, F.lit(0.0)).alias("span_min"),
@@ -58,8 +63,11 @@ def session_features(landed: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def train_propensity_model(features: DataFrame, train_fraction: float = 0.8, seed: int = 7):
-    """Fit scaler + logistic regression on a seeded split; returns (model, test rows)."""
-    train, test = features.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
+    """Fit scaler + logistic regression on a seeded split; returns (model, test rows).
+
+    Sessions that paid while they were watched are in neither part.
+    """
+    train, test = features.filter("NOT decided").randomSplit([train_fraction, 1 - train_fraction], seed=seed)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),

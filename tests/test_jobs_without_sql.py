@@ -157,6 +157,8 @@ def test_propensity_beats_chance_on_held_out_sessions(spark, data_dir, which):
     model, test = propensity.train_propensity_model(feats)
     auc = BinaryClassificationEvaluator(labelCol="paid").evaluate(model.transform(test))
     assert auc > 0.6
+    # a session that paid later is known for as long as others, so none is without a trace
+    assert feats.filter("NOT decided AND log_actions = 0 AND paid = 1").count() == 0
     scored = jobs.session_purchase_propensity(spark, folder)
     assert scored.filter("propensity < 0 or propensity > 1").count() == 0
 
