@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.messages import decoded_columns, is_tombstone
 from landfall.functions.times import partition_dt, partition_hr
-from landfall.operators.decode import DECODED_MESSAGES_SQL, LANDED_ROWS_SQL, decode_actions
+from landfall.operators.decode import DECODED_MESSAGES_SQL, LANDED_ROWS_SQL, decode_actions, without_tombstones
 
 
 def topic_partition_offsets(topic: DataFrame) -> DataFrame:
