@@ -154,6 +154,24 @@ def test_benchmark_words_match_all_windows():
         assert {p for m in matches[k] for p in range(m["first_word"], m["first_word"] + m["n_words"])} == hit
 
 
+def test_benchmark_in_parts_gives_the_same_matches(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(None if i % 9 == 0 else f"i{i % 40}", " ".join(rng.choices(WORDS, k=rng.randint(1, 30)))) for i in range(60)]
+    texts = [" ".join(rng.choices(WORDS, k=90) + rng.choice(items)[1].split() * (i % 2)) for i in range(40)]
+    docs = spark.createDataFrame([*enumerate([*texts, None, ""]), (0, texts[0]), (1, texts[5])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+
+    def found():
+        rows = decontaminate.benchmark_matches(docs, benchmark).collect()
+        clean = decontaminate.keep_clean(docs, benchmark).collect()
+        return sorted((r[0], r[1], r[2], r[3], sorted(map(str, r[4]))) for r in rows), sorted(clean, key=str)
+
+    whole = found()
+    monkeypatch.setattr(decontaminate, "PART_BYTES", 2_000)
+    assert found() == whole
+    assert any(None in row[3] for row in whole[0]) and 0 < len(whole[1]) < docs.count()
+
+
 def test_secrets_by_pattern_and_by_field():
     chain = secrets.default_chain()
     text = 'é API_KEY: "abc-123" token=ab AKIA' + "A1" * 9 + " " + "0f" * 12 + " plain words 2024-05-01"
