@@ -80,11 +80,13 @@ GAMBLING = (
 )
 PILLS = (
     *patterns("host", "*viagra* *levitra* *kamagra* *tadalafil* *sildenafil* cialis pills"),
-    *patterns("any", "buy cheap discount generic order online", "cialis drugs meds pills steroids tramadol viagra xanax"),
+    *patterns("any", "buy cheap discount generic order online", "cialis pills steroids tramadol viagra xanax"),
+    *patterns("host", "buy cheap discount generic order online", "drugs meds"),
     *patterns("any", "diet weight-loss enhancement", "pills"),
 )
 ADULT = (
-    *patterns("host", "*porn* *hentai* *camgirl* *xvideo* *milf* xxx nsfw sex nudes escorts"),
+    *patterns("host", "*porn *porno *pornos *hentai* *camgirl* *xvideo* milf milfs xxx nsfw sex nudes escorts"),
+    *patterns("host", "*porn", "flix* hub* movie* pics* sex* site* star* tube* vid* xxx*"),
     *patterns("any", "adult sex xxx nude", "x xxx cam cams chat clips dating movies photos pics tube video videos webcams"),
     *patterns("path", "porn porno xxx hentai"),
 )
@@ -94,7 +96,7 @@ LINK_FARMS = (
     *patterns("any", "buy cheap free", "backlinks followers traffic"),
 )
 TRACKERS = (
-    *patterns("host", "*adserver* *doubleclick* *clicktrack* ads adserv adservice popads tracker"),
+    *patterns("host", "*adserver* *doubleclick* *clicktrack* ads adserv adservice popads"),
     *patterns("any", "ad ads banner click pixel", "click exchange network serve server serving syndication track tracker tracking"),
 )
 # Unwanted sites and pages by kind; ``read_rules`` takes further ones from a table.

@@ -250,8 +250,8 @@ def test_url_rules(spark):
 
 
 def test_url_patterns_fit_kinds_of_sites(spark):
-    unwanted = ["www.casino-win.org", "bestcasino24.com", "x.org/Online_Poker/1", "buyviagra.net", "free-porn.tv", "link-farm.io", "adserver.x.com"]
-    wanted = ["news.org/casino-fire", "specialist.com", "essex.ac.uk", "betterhomes.com", "adstock.org/tracks", "farm.org/links", "my-bets.org/own"]
+    unwanted = ["www.casino-win.org", "bestcasino24.com", "x.org/Online_Poker/1", "buyviagra.net", "free-porn.tv", "bestpornhub.net", "link-farm.io", "adserver.x.com"]
+    wanted = ["news.org/casino-fire", "specialist.com", "essex.ac.uk", "betterhomes.com", "visitmilford.com", "www.pornic.fr", "tracker.debian.org", "health.org/order-drugs-online", "adstock.org/tracks", "farm.org/links", "my-bets.org/own"]
     pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(unwanted + wanted)], "page_id long, url string")
     own = url_filter.read_rules(spark.createDataFrame([("own", "allow", "path")], "text string, verdict string, place string"))
     rows = url_filter.judge_urls(pages, (*SITE[1:], *url_filter.UNWANTED, *own)).orderBy("page_id").collect()
@@ -271,6 +271,38 @@ def test_main_text_with_and_without_article(spark):
     )
 
 
+ARTICLE = "<article><h1>T</h1><p>one two</p></article>"
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f'<div class="site no-sidebar"><nav>m</nav>{ARTICLE}</div>', "T\none two"),
+        (f'<div class="sidebar"><p>m</p>{ARTICLE}</div>', "T\none two"),
+        (f"<form><nav>m</nav>{ARTICLE}<input></form>", "T\none two"),
+        (f"{ARTICLE}<aside><article>a teaser that is longer than the article</article></aside>", "T\none two"),
+        ('<article><div class="entry has-comments">a</div><div class="comments"><article>c</article></div></article>', "a"),
+        ('<p>a story<div class="comments"><article>c</article><article>another long comment</article></div>', "a story"),
+        ('<form><div class="menu">m</div><h1>Head</h1><p>body</p></form>', "Head\nbody"),
+        ("<form><label>name</label></form><p>x", "x"),
+    ],
+)
+def test_elements_around_the_article(html, text):
+    own, others, has_article = main_text.page_blocks(html)
+    assert "\n".join(own if has_article else others) == text
+
+
+def test_pages_of_odd_tables(spark):
+    rng = random.Random(9)
+    long_page = prose(rng, 200_000)
+    rows = [(1, None, f"<article>{long_page}</article>"), (2, "x", "<"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = pages.withColumn("text", F.lit(1)).withColumn("blocks", F.lit(2)).withColumn("host", F.lit("h"))
+    assert sorted((r["text"] for r in main_text.main_text(pages).collect()), key=len) == ["", "<", long_page]
+    assert main_text.main_text(pages.limit(0)).collect() == []
+    assert url_filter.judge_urls(pages.limit(0), url_filter.UNWANTED).collect() == []
+
+
 def test_boilerplate_on_few_pages_of_a_large_host(spark):
     rng = random.Random(6)
     some = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
