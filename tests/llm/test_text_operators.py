@@ -330,6 +330,46 @@ def test_licence_places(spark):
     assert found == [(0, [], []), (0, [], []), (8, [0, 4], ["mit"]), (4, [0], ["cc-by-nc"]), (6, [], ["gpl-3"]), (4, [], [])]
 
 
+def test_places_of_phrases_match_a_search(spark):
+    rng = random.Random(10)
+    pool = "under the mit license cc by nc , -".split()
+    texts = [" ".join(rng.choices(pool, k=rng.randint(0, 400))).upper() for _ in range(60)]
+    rows = licences.licence_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), PHRASES)
+    want = []
+    for text in texts:
+        words = re.findall("[a-z0-9]+", text.lower())
+        at = lambda phrase: [i for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
+        want.append((len(words), sorted(i for p in PHRASES for i in at(p.words))))
+    assert [(r["n_words"], r["starts"]) for r in rows.orderBy("doc_id").collect()] == want
+
+
+NOTICES = {
+    """This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""": ["gpl-3"],
+    """you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+ License as published by the Free Software Foundation""": ["lgpl"],
+    """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.""": ["mpl-2"],
+    """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:""": ["bsd"],
+    "// SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2"],
+}
+
+
+def test_usual_notices_get_labels_also_with_a_changed_word(spark):
+    changed = {n.replace("terms", "rules").replace("conditions", "terms"): x for n, x in NOTICES.items()}
+    plain = {"The general public may use the free software version of either license.": [], "We redistribute forms in source order.": []}
+    cases = [*NOTICES.items(), *changed.items(), *plain.items()]
+    rows = [(i, f"x {text} y") for i, (text, _) in enumerate(cases)]
+    found = licences.licence_labels(spark.createDataFrame(rows, "doc_id long, text string"), PHRASES).orderBy("doc_id").collect()
+    assert [(text, r["labels"]) for (text, _), r in zip(cases, found)] == cases
+    assert all((r["score"] > 0.8) == bool(r["labels"]) and r["score"] <= 1 for r in found)
+
+
 def test_digest_of_no_spans_is_that_of_the_empty_string(spark):
     from landfall.llm.common import joined_sha256
 
