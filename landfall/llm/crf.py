@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +21,19 @@ class Chain:
     weights: np.ndarray
     moves: np.ndarray
 
-    def scores(self, features: list[list[str]]) -> np.ndarray:
-        """Score of each tag for each token; unknown features count nothing."""
+    def scores(self, features: Iterable[list[str]]) -> np.ndarray:
+        """Score of each tag for each token; unknown features count nothing.
+
+        One token's features are held at a time, so long sequences need little memory.
+        """
         get = self.numbers.get
-        return np.array([self.weights[[i for f in own if (i := get(f)) is not None]].sum(0) for own in features])
+        found = (self.weights[[i for f in own if (i := get(f)) is not None]].sum(0) for own in features)
+        return np.fromiter(found, np.dtype((float, self.weights.shape[1])))
 
-    def decode(self, features: list[list[str]]) -> np.ndarray:
+    def decode(self, features: Iterable[list[str]]) -> np.ndarray:
         """The best sequence of tags (Viterbi)."""
         scores = self.scores(features)
-        best, back = scores[0].copy(), np.zeros(scores.shape, np.int64)
+        best, back = scores[0].copy(), np.zeros(scores.shape, np.int8)
         best[1] = -np.inf  # nothing starts inside
         for i in range(1, len(scores)):
             ways = best[:, None] + self.moves

@@ -10,6 +10,7 @@ templates.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -73,13 +74,12 @@ def named_values(pieces: list[tuple[int, bytes]]) -> list[str]:
     return found
 
 
-def token_features(placed: list[tuple[int, bytes]], texty: bool) -> list[list[str]]:
+def token_features(placed: list[tuple[int, bytes]], texty: bool) -> Iterator[list[str]]:
     """For each token (with its place) its shape, its neighbours, its name and whether
     the file is mostly prose."""
     pieces = [p for _, p in placed]
     values = named_values(placed)
     hints = [bool(HINTS.search(p)) for p in pieces]
-    found = []
     for i, piece in enumerate(pieces):
         digits = sum(48 <= c < 58 for c in piece)
         kinds = (digits > 0, piece != piece.lower(), piece != piece.upper(), b"." in piece, not piece.isalnum())
@@ -87,7 +87,7 @@ def token_features(placed: list[tuple[int, bytes]], texty: bool) -> list[list[st
         turns = len(re.findall(rb"[A-Za-z][0-9]|[0-9][A-Za-z]", piece))  # letters and digits mixed
         opens = bool(OPENER.fullmatch(piece))
         before, after = (pieces[i - 1] if i else b""), (pieces[i + 1] if i + 1 < len(pieces) else b"")
-        found.append([
+        yield [
             f"shape {shape}",
             f"size {min(len(piece), 40).bit_length()}",
             f"turns {min(turns, 4)}",
@@ -103,8 +103,7 @@ def token_features(placed: list[tuple[int, bytes]], texty: bool) -> list[list[st
             f"value {values[i]} before {after.decode('latin-1') if after in CODE_SIGNS else '-'}",
             f"value {values[i]} after {before.decode('latin-1') if before in CODE_SIGNS else '-'}",
             f"names {bool(values[i])} {b'.' in piece.strip(b'.') and not digits} {b'_' in piece and not digits}",
-        ])
-    return found
+        ]
 
 
 def made_lines(n: int = 2000, seed: int = 7) -> list[tuple[bytes, bytes]]:
@@ -204,7 +203,7 @@ def trained(lines: list[tuple[bytes, bytes]]) -> Chain:
         start = line.find(secret) if secret else len(line)
         end = start + len(secret)
         pieces = [(m.start(), m.group()) for m in PIECE.finditer(line)]
-        features.append(token_features(pieces, i % 4 < 2))
+        features.append(list(token_features(pieces, i % 4 < 2)))
         inside = [a < end and a + len(p) > start for a, p in pieces]
         tags.append([OUTSIDE if not x else INSIDE if k and inside[k - 1] else BEGIN for k, x in enumerate(inside)])
     return Chain.fit(features, tags, 3)

@@ -169,47 +169,51 @@ def shards_of(codes: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
-
-    Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
-    component_id is the smallest doc_id that links reach. Texts without words
-    (null ones too) have fingerprint zero and are linked like any other. Null
-    doc_ids get a row but name no group. ``max_bits`` can be up to 4.
-    """
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row per document: doc_id, a hash of its text, its fingerprint (``code``), and
+    ``first``, the smallest doc_id and hash of its group."""
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must lie between 0 and 4")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     prints = saved(
-        map_texts(docs, lambda texts: [[fingerprint(t, shingle_words) for t in texts]], [long("code")], ["doc_id"]),
+        map_texts(texts, lambda own: [[fingerprint(t, shingle_words) for t in own]], [long("code")], ["doc_id", "text_hash"]),
         "fingerprints",
     )
-    codes = saved(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
+    named_row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    codes = saved(prints.groupBy("code").agg(F.min(named_row).alias("first")), "codes")
     shards = shards_of(codes, max_bits).repartition("shard").sortWithinPartitions("shard")
     groups = join_groups(find_links(shards, max_bits))
     named = codes.join(groups, codes["code"] == groups["node"], "left").select(
-        "code", "first_id", F.coalesce("root", "code").alias("root")
+        "code", "first", F.coalesce("root", "code").alias("root")
     )
-    roots = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_code = named.join(roots, "root").select("code", "component_id")
-    return prints.join(of_code, "code").select(
-        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"
+    roots = named.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(named.drop("first").join(roots, "root").select("code", "first"), "code")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
+
+    Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
+    component_id is the smallest doc_id that links reach. Texts without words
+    (null ones too) have fingerprint zero and are linked like any other. Null
+    doc_ids get a row but name no group. ``max_bits`` can be up to 4.
+    """
+    return grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with only the first document (by doc_id) of each group, all columns kept.
 
-    A row that repeats another's doc_id and text goes too. Rows without a doc_id
-    cannot be named as part of a group and stay.
+    Where several texts share a doc_id, each is judged on its own. A row that repeats
+    another's doc_id and text goes too. Rows without a doc_id cannot be named as part of
+    a group and stay.
     """
-    marked = near_duplicates(docs, shingle_words, max_bits)
-    gone = marked.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = saved(
-        marked.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
-        "repeated_ids",
-    )
-    twice = kept.join(repeated, "doc_id", "left_semi").select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        twice.dropDuplicates(["doc_id", "text"])
-    )
+    marked = grouped(docs, shingle_words, max_bits).filter("doc_id IS NOT NULL")
+    named = marked.select(F.col("doc_id").alias("id_of"), F.col("text_hash").alias("hash_of"), (F.struct("doc_id", "text_hash") == F.col("first")).alias("stays"))
+    same = (docs["doc_id"] == F.col("id_of")) & (F.xxhash64(docs["text"]) == F.col("hash_of"))
+    kept = docs.join(named.filter("NOT stays").select("id_of", "hash_of").distinct(), same, "left_anti")
+    repeated = saved(named.filter("stays").groupBy("id_of", "hash_of").count().filter("count > 1").drop("count"), "repeated_rows")
+    twice = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(twice)

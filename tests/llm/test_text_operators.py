@@ -102,6 +102,15 @@ def test_fingerprints_and_groups_match_all_pairs(spark, monkeypatch):
     assert [(r["fingerprint"], r["component_id"]) for r in found] == [(f"{p:016x}", g) for p, g in zip(prints, group)]
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(11)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, c.upper()), (None, a)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted(((r["doc_id"], (r["text"] or "").lower()) for r in kept), key=str)
+    assert found == sorted([(1, a), (2, b), (3, c), (None, a)], key=str)
+
+
 def test_removed_repeats_match_all_windows(spark):
     rng = random.Random(3)
     passages = ["".join(rng.choice("abc \n") for _ in range(rng.randint(30, 200))) for _ in range(20)]
