@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall import jobs
 from landfall.operators import graph, propensity, sessions
-from landfall.operators.decode import validate_messages
+from landfall.operators.decode import malformed, validate_messages, well_formed
 from landfall.schemas import LOG_FIELDS
 from landfall.sources import tables
 
@@ -89,6 +89,13 @@ def test_validate_messages_flags_odd_values(spark):
     assert out[4].tombstone and not out[4].malformed
 
 
+def test_messages_are_parsed_once_whatever_is_asked_of_their_fields(spark, sf001):
+    topic = jobs.topic(spark, sf001)
+    landed = jobs.landed(spark, sf001).filter("session_id IS NOT NULL AND dt = '2024-05-10'")
+    for rows in (landed, malformed(topic), well_formed(topic)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_approx_daily_users_within_two_percent(spark, sf001):
     exact = {r.dt: r.users for r in jobs.daily_active_users(spark, sf001).collect()}
     approx = {r.dt: r.approx_users for r in jobs.approx_daily_active_users(spark, sf001).collect()}
