@@ -322,6 +322,23 @@ def test_boilerplate_on_few_pages_of_a_large_host(spark):
     assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(stories))
 
 
+@pytest.mark.parametrize("suffixes", [50, 10**6])
+def test_suffix_arrays_number_equal_runs_alike(spark, monkeypatch, suffixes):
+    monkeypatch.setattr(main_text, "SUFFIXES", suffixes)
+    rng = random.Random(8)
+    shared = [prose(rng, 15) for _ in range(6)] + ["so " * 20]
+    pages = [(f"h{i % 2}", i, [prose(rng, rng.randint(1, 9)), *rng.sample(shared, 3)]) for i in range(30)]
+    pages.append(("h0", 30, ["seven words are too few for one"]))
+    number = {(r["content"], r["at"]): r["run"] for r in main_text.word_runs(spark.createDataFrame(pages, "host string, content long, blocks array<string>")).collect()}
+    want = {}
+    for host, content, blocks in pages:
+        words = " ".join(blocks).split(" ")
+        want |= {(content, i): (host, *words[i : i + 8]) for i in range(len(words) - 7)}
+    assert number.keys() == want.keys()
+    pairs = {(number[k], want[k]) for k in want}
+    assert len(pairs) == len(set(number.values())) == len(set(want.values()))
+
+
 def test_reprints_without_article_keep_their_text(spark):
     rng = random.Random(7)
     some = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
