@@ -135,3 +135,19 @@ def test_files_of_long_texts_keep_their_bound(spark):
     landing.write_landed(df.select("*", *missing).select(landing.LANDED_COLUMNS), root, target_file_bytes=target)
     stats = landing.partition_file_stats(spark, root).first()
     assert stats["rows"] == 1500 and stats["files"] > 3 and stats["max_file_bytes"] <= 1.1 * target
+
+
+def test_a_busier_topic_has_no_more_small_files_to_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SMALL_FILES", 10, raising=False)
+    value = F.to_json(F.struct(F.lit(1_714_550_400_000).alias("action_time"), F.col("id").alias("user_id"))).cast("binary")
+    columns = {"msg_partition": F.lit(0), "msg_offset": F.col("id"), "msg_value": value}
+    spark.range(2_000).withColumns(columns).drop("id").write.parquet(str(tmp_path / "action_messages.parquet"))
+    compact, files = landing.compact_partitions, []
+
+    def counted(spark, root):
+        files.append(landing.data_files(spark, root).count())
+        return compact(spark, root)
+
+    monkeypatch.setattr(landing, "compact_partitions", counted)
+    assert jobs.compact_landed_partitions(spark, str(tmp_path)).select("user_id").distinct().count() == 2_000
+    assert 5 <= files[0] <= 25 and files[1] == 1
