@@ -29,26 +29,33 @@ def session_features(landed: DataFrame, products: DataFrame, watch_ms: int = WAT
     All sessions are watched for the same time from their first action on, whether they
     pay later or not, so that how much is known of a session does not give the answer away.
     """
-    rows = landed.filter(F.col("session_id").isNotNull())
-    time = F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))
+    kinds = {"search": is_search(), "click": is_click(), "order": is_order(), "pay": is_pay()}
+    time = F.col("time")
+    # read twice below, so decoded once and kept
+    rows = landed.filter(F.col("session_id").isNotNull()).select(
+        "session_id",
+        "click_product_id",
+        F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms")).alias("time"),
+        *[kind.alias(name) for name, kind in kinds.items()],
+    ).checkpoint()
     sessions = rows.groupBy("session_id").agg(
-        F.min(time).alias("start_ms"), F.min(F.when(is_pay(), time)).alias("pay_ms"), F.bool_or(is_pay()).alias("paid")
+        F.min(time).alias("start_ms"), F.min(F.when(F.col("pay"), time)).alias("pay_ms"), F.bool_or("pay").alias("paid")
     )
     seller = products.select(F.col("product_id").cast("int").alias("click_product_id"), "seller_type")
     before = (
         rows.join(sessions.select("session_id", "start_ms"), "session_id")
-        .filter((time < F.col("start_ms") + watch_ms) & ~is_pay())
+        .filter((time < F.col("start_ms") + watch_ms) & ~F.col("pay"))
         .join(maybe_broadcast(seller), "click_product_id", "left")
     )
     feats = before.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("actions"),
-        F.count_if(is_search()).alias("searches"),
-        F.count_if(is_click()).alias("clicks"),
-        F.count_if(is_order()).alias("orders"),
+        F.count_if("search").alias("searches"),
+        F.count_if("click").alias("clicks"),
+        F.count_if("order").alias("orders"),
         F.count_distinct(F.when(valid_id(F.col("click_product_id")), F.col("click_product_id"))).alias("products"),
         F.count_if(F.col("seller_type") == "self_operated").alias("self_clicks"),
-        F.min(F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))).alias("t0"),
-        F.max(F.when(F.col("action_time_ms") >= 0, F.col("action_time_ms"))).alias("t1"),
+        F.min("time").alias("t0"),
+        F.max("time").alias("t1"),
     )
     out = sessions.join(feats, "session_id", "left").fillna(0, subset=["actions", "searches", "clicks", "orders", "products", "self_clicks"])
     return out.select(
@@ -80,7 +87,7 @@ def train_propensity_model(features: DataFrame, train_fraction: float = 0.8, see
 
 def session_purchase_propensity(landed: DataFrame, products: DataFrame) -> DataFrame:
     """Every session with its features, whether it paid, and the model's payment probability."""
-    feats = session_features(landed, products)
+    feats = session_features(landed, products).checkpoint()  # training goes over them several times
     model, _ = train_propensity_model(feats)
     scored = model.transform(feats)
     return scored.select(

@@ -174,3 +174,8 @@ def test_bounded_files_report(spark, sf001):
     stats = jobs.sink_bounded_files(spark, sf001).collect()
     assert sum(r.rows for r in stats) == jobs.landed(spark, sf001).count()
     assert all(r.files == 1 and r.max_file_bytes < 110 * 1024 * 1024 for r in stats)
+
+
+def test_session_features_start_from_kept_rows(spark, sf001):
+    feats = propensity.session_features(jobs.landed(spark, sf001), tables.read_products(spark, sf001))
+    assert "from_json(" not in feats._jdf.queryExecution().optimizedPlan().toString()
