@@ -269,7 +269,12 @@ def replace_day(spark: SparkSession, landed_day: DataFrame, root: str, day: str,
     """
     root = root.rstrip("/")
     files = data_files(spark, root).filter(F.col("dt") == day)
-    _publish(spark, root, files, lambda _, folder: write_landed(landed_day.filter(F.col("dt") == day), folder, **write_args))
+    # kept, since it is counted before it is written, and the source may be far larger than a day
+    rows = landed_day.filter(F.col("dt") == day).persist()
+    try:
+        _publish(spark, root, files, lambda _, folder: write_landed(rows, folder, **write_args))
+    finally:
+        rows.unpersist()
 
 
 def partitions_to_compact(files: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> list[tuple]:

@@ -78,6 +78,25 @@ def test_replace_day_twice_and_compaction_keep_rows(spark, sf001):
     assert all(m.marked for m in landing.partition_markers(spark, root).collect())
 
 
+def test_replacing_a_day_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def session(i):
+        computed.add(1)
+        return f"s{i}"
+
+    df = spark.range(200).withColumns({"dt": F.lit("2024-05-01"), "hr": F.lit("05"), "session_id": session("id")})
+    missing = [F.lit(None).cast(landing.LANDED_SCHEMA[c].dataType).alias(c) for c in landing.LANDED_COLUMNS if c not in df.columns]
+    rows = df.select("*", *missing).select(landing.LANDED_COLUMNS)
+    root = new_work_path(spark, "t-once")
+    landing.write_landed(rows, root)
+    before = computed.value
+    landing.replace_day(spark, rows, root, "2024-05-01")
+    assert computed.value - before == 200
+    assert landing.read_landed(spark, root).select("session_id").distinct().count() == 200 == landing.read_landed(spark, root).count()
+
+
 def test_hour_range_prunes_partitions(spark, sf001):
     root = new_work_path(spark, "t-range")
     landing.write_landed(jobs.landed(spark, sf001), root)
